@@ -60,3 +60,33 @@ def page_cap_hits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicate_response_landings(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.duplicate_response_landings(feed_responses(spark, base_dir))
+
+
+# Reference SQL (DuckDB).
+SELECT_SLICE_RESPONSES_SQL = """
+SELECT since, until, min(response_id) FILTER (WHERE http_status = 200) AS response_id,
+       count(*) AS attempts, count(*) FILTER (WHERE http_status IS DISTINCT FROM 200) AS failures,
+       arg_min(requested_at, response_id) FILTER (WHERE http_status = 200) AS requested_at
+FROM feed_responses GROUP BY since, until
+HAVING count(*) FILTER (WHERE http_status = 200) > 0"""
+
+FETCH_ATTEMPT_SUMMARY_SQL = """
+SELECT CAST(date_trunc('day', requested_at AT TIME ZONE 'UTC') AS DATE) AS day, http_status,
+       count(*) AS attempts, count(DISTINCT struct_pack(s := since, u := until)) AS slices
+FROM feed_responses GROUP BY ALL"""
+
+FEED_SLICE_COVERAGE_SQL = """
+WITH sl AS (SELECT since, until, bool_or(http_status = 200) AS ok FROM feed_responses GROUP BY since, until),
+r AS (SELECT *, max(until) OVER (ORDER BY since, until ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+      FROM sl)
+SELECT since, until, 'gap' AS kind, reach AS gap_from, since AS gap_to FROM r WHERE since > reach
+UNION ALL
+SELECT since, until, 'overlap', since, least(until, reach) FROM r WHERE since < reach
+UNION ALL
+SELECT since, until, 'failed', since, until FROM sl WHERE NOT coalesce(ok, FALSE)"""
+
+DUPLICATE_RESPONSE_LANDINGS_SQL = """
+SELECT since, until, count(*) AS copies, min(response_id) AS first_response_id,
+       max(response_id) AS last_response_id
+FROM feed_responses WHERE http_status = 200 AND body IS NOT NULL
+GROUP BY since, until, body HAVING count(*) >= 2"""

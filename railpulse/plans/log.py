@@ -24,3 +24,23 @@ def log_partition_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def redelivered_log_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.redelivered_log_records(log_records(spark, base_dir))
+
+
+# Reference SQL (DuckDB).
+DROP_NULL_RECORDS_SQL = """
+SELECT "partition", "offset", "key", "value" FROM log_records WHERE "key" IS NOT NULL AND "value" IS NOT NULL"""
+
+LOG_PARTITION_SUMMARY_SQL = """
+WITH s AS (SELECT *, max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset"
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+           FROM log_records)
+SELECT "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+       count(*) FILTER (WHERE "value" IS NULL) AS tombstones, count(*) FILTER (WHERE "key" IS NULL) AS null_keys,
+       min("timestamp") AS min_timestamp, max("timestamp") AS max_timestamp,
+       count(*) FILTER (WHERE "timestamp" < seen) AS out_of_order
+FROM s GROUP BY "partition" """
+
+REDELIVERED_LOG_RECORDS_SQL = """
+SELECT "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS copies
+FROM log_records WHERE "key" IS NOT NULL AND "value" IS NOT NULL
+GROUP BY "partition", "key", "value" HAVING count(*) >= 2"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railpulse.operators import explode as X
 from railpulse.operators.stats import statistic
+from railpulse.plans.sql_common import NOW_TEXT, STOP_ENTRIES_CTE, UTC_DAY_START
 from railpulse.plans.unique_log import accepted_versions
 
 
@@ -39,3 +40,76 @@ def explode_stop_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def explode_stop_trains(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.explode_stop_trains(accepted_versions(spark, base_dir))
+
+
+# Reference SQL (DuckDB) for the statistics and stop-entry views.
+
+
+def _stat_sql(source: str, keys: dict[str, str], latest: dict[str, str], order: str, columns: list[str],
+              daily: bool = False, where: str = "TRUE") -> str:
+    group = [f"{src} AS {out}" for out, src in keys.items()]
+    if daily:
+        group.insert(0, UTC_DAY_START.format(c="ingest_ts") + " AS window_start")
+    pick = ", ".join(f"{out} := {src}" for out, src in latest.items())
+    last = f", arg_max(struct_pack({pick}), {order}) AS l" if latest else ""
+    names = [g.split(" AS ")[-1] for g in group]
+    inner = (f"SELECT {', '.join(group)}, count(*) AS number_disruption{last} "
+             f"FROM {source} WHERE {where} GROUP BY ALL")
+    outer = []
+    for c in columns:
+        if c == "window_end":
+            outer.append("window_start + INTERVAL 1 DAY AS window_end")
+        elif c == "updated":
+            outer.append(f"{NOW_TEXT} AS updated")
+        elif c in latest:
+            outer.append(f"l.{c} AS {c}")
+        else:
+            outer.append(c)
+    assert all(n in columns for n in names)
+    return f"WITH {STOP_ENTRIES_CTE}\nSELECT {', '.join(outer)} FROM ({inner}) q"
+
+
+_STOP_ORDER = "(seq::HUGEINT * 100000 + stop_pos)"
+_VERSION_ORDER = "seq"
+_STOP_LATEST = {"name": "stop_name", "latitude": "latitude", "longitude": "longitude"}
+
+STOP_STATS_SQL = _stat_sql("entries", {"id": "stop_id"}, _STOP_LATEST, _STOP_ORDER,
+                           ["id", "name", "latitude", "longitude", "number_disruption", "updated"])
+TRAIN_STATS_SQL = _stat_sql("accepted", {"id": "train.id"}, {"name": "train.name"}, _VERSION_ORDER,
+                            ["id", "name", "number_disruption", "updated"])
+CAUSE_STATS_SQL = _stat_sql("accepted", {"text": "message"}, {}, _VERSION_ORDER,
+                            ["text", "number_disruption", "updated"], where="message IS NOT NULL")
+STOP_CAUSE_STATS_SQL = _stat_sql(
+    "entries", {"name": "stop_name", "text": "message"},
+    {"id": "stop_id", "latitude": "latitude", "longitude": "longitude"}, _STOP_ORDER,
+    ["id", "name", "latitude", "longitude", "text", "number_disruption", "updated"])
+STOP_TRAIN_STATS_SQL = _stat_sql(
+    "entries", {"name": "stop_name", "train_name": "train_name"},
+    {"id": "stop_id", "latitude": "latitude", "longitude": "longitude", "train_id": "train_id"}, _STOP_ORDER,
+    ["id", "name", "latitude", "longitude", "train_id", "train_name", "number_disruption", "updated"])
+TRAIN_CAUSE_STATS_SQL = _stat_sql(
+    "accepted", {"train_name": "train.name", "text": "message"}, {"train_id": "train.id"}, _VERSION_ORDER,
+    ["train_id", "train_name", "text", "number_disruption", "updated"])
+STOP_TRAIN_CAUSE_STATS_SQL = _stat_sql(
+    "entries", {"name": "stop_name", "train_name": "train_name", "text": "message"},
+    {"id": "stop_id", "latitude": "latitude", "longitude": "longitude", "train_id": "train_id"}, _STOP_ORDER,
+    ["id", "name", "latitude", "longitude", "text", "train_id", "train_name", "number_disruption", "updated"])
+STOP_STATS_DAILY_SQL = _stat_sql(
+    "entries", {"id": "stop_id"}, _STOP_LATEST, _STOP_ORDER,
+    ["window_start", "window_end", "id", "name", "latitude", "longitude", "number_disruption", "updated"],
+    daily=True)
+TRAIN_STATS_DAILY_SQL = _stat_sql(
+    "accepted", {"id": "train.id"}, {"name": "train.name"}, _VERSION_ORDER,
+    ["window_start", "window_end", "id", "name", "number_disruption", "updated"], daily=True)
+CAUSE_STATS_DAILY_SQL = _stat_sql(
+    "accepted", {"text": "message"}, {}, _VERSION_ORDER,
+    ["window_start", "window_end", "text", "number_disruption", "updated"], daily=True,
+    where="message IS NOT NULL")
+
+EXPLODE_STOPS_SQL = f"""WITH {STOP_ENTRIES_CTE}
+SELECT seq, stop_pos, stop_id, stop_name, latitude, longitude FROM entries"""
+EXPLODE_STOP_MESSAGES_SQL = f"""WITH {STOP_ENTRIES_CTE}
+SELECT seq, stop_pos, disruption_id, stop_id, stop_name, latitude, longitude, updated_at, message FROM entries"""
+EXPLODE_STOP_TRAINS_SQL = f"""WITH {STOP_ENTRIES_CTE}
+SELECT seq, stop_pos, disruption_id, stop_id, stop_name, latitude, longitude, updated_at, message,
+       train_id, train_name FROM entries"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railpulse.operators import versions as V
+from railpulse.plans.sql_common import ACCEPTED_VERSIONS_CTE
 from railpulse.sources.tables import disruption_log
 
 
@@ -31,3 +32,33 @@ def current_disruptions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def require_message(spark: SparkSession, base_dir: str) -> DataFrame:
     return V.require_message(accepted_versions(spark, base_dir)).select("seq", "id", "message")
+
+
+# Reference SQL (DuckDB).
+KEEP_NEWER_VERSIONS_SQL = f"WITH {ACCEPTED_VERSIONS_CTE}\nSELECT * FROM accepted"
+
+VERSION_VERDICTS_SQL = f"""WITH {ACCEPTED_VERSIONS_CTE}
+SELECT seq, id, reason IN ('first', 'newer') AS passed, reason FROM verdicts
+UNION ALL
+SELECT seq, id, FALSE AS passed, 'null_id' AS reason FROM disruption_log WHERE id IS NULL"""
+
+BLOCKED_DISRUPTION_IDS_SQL = """
+SELECT id, min(seq) AS first_seq, arg_min(struct_pack(u := updated_at), seq).u AS first_updated_at,
+       count(*) - 1 AS blocked_rows
+FROM disruption_log WHERE id IS NOT NULL
+GROUP BY id
+HAVING NOT coalesce(arg_min(struct_pack(ok := regexp_full_match(updated_at, '[0-9]{8}T[0-9]{6}')
+                                   AND try_strptime(updated_at, '%Y%m%dT%H%M%S') IS NOT NULL), seq).ok, FALSE)"""
+
+DISRUPTION_VERSION_HISTORY_SQL = f"""WITH {ACCEPTED_VERSIONS_CTE}
+SELECT id, count(*) AS received, count(*) FILTER (WHERE reason IN ('first', 'newer')) AS accepted,
+       arg_min(struct_pack(u := updated_at), seq) FILTER (WHERE reason IN ('first', 'newer')).u AS first_updated_at,
+       arg_max(struct_pack(u := updated_at), seq) FILTER (WHERE reason IN ('first', 'newer')).u AS last_updated_at,
+       min(ingest_ts) AS first_ingest_ts, max(ingest_ts) AS last_ingest_ts
+FROM verdicts GROUP BY id"""
+
+REQUIRE_MESSAGE_SQL = f"""WITH {ACCEPTED_VERSIONS_CTE}
+SELECT seq, id, message FROM accepted WHERE message IS NOT NULL"""
+
+CURRENT_DISRUPTIONS_SQL = f"""WITH {ACCEPTED_VERSIONS_CTE}
+SELECT * FROM accepted QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1"""
