@@ -124,3 +124,85 @@ def statistic(versions: DataFrame, name: str, updated: Column | None = None) ->
     """One of the ten statistics from accepted versions."""
     spec = STATS[name]
     return count_with_latest(grain_rows(versions, spec.grain), spec, updated)
+
+
+LONG_COLUMNS = ("statistic", "window_start", "window_end", "id", "name", "latitude", "longitude", "text",
+                "train_id", "train_name", "number_disruption", "updated")
+_LONG_TYPES = {"window_start": "timestamp", "window_end": "timestamp", "number_disruption": "bigint"}
+
+
+def long_form(tables: dict[str, DataFrame]) -> DataFrame:
+    """Union of published statistic tables, one ``statistic`` column naming each."""
+    parts = []
+    for name, df in tables.items():
+        cols = [F.lit(name).alias("statistic")]
+        for c in LONG_COLUMNS[1:]:
+            cols.append(F.col(c) if c in df.columns else F.lit(None).cast(_LONG_TYPES.get(c, "string")).alias(c))
+        parts.append(df.select(*cols))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# Grouping sets of each grain, in the order of the statistics they produce.
+_GRAIN_SETS = {
+    "stop": {"stop_stats": ("stop_id",), "stop_cause_stats": ("stop_name", "message"),
+             "stop_train_stats": ("stop_name", "train_name"),
+             "stop_train_cause_stats": ("stop_name", "train_name", "message"),
+             "stop_stats_daily": ("window_start", "stop_id")},
+    "version": {"train_stats": ("train_id",), "cause_stats": ("message",),
+                "train_cause_stats": ("train_name", "message"),
+                "train_stats_daily": ("window_start", "train_id"),
+                "cause_stats_daily": ("window_start", "message")},
+}
+_GRAIN_LATEST = {
+    "stop": ("stop_id", "stop_name", "latitude", "longitude", "train_id", "train_name"),
+    "version": ("train_id", "train_name"),
+}
+
+
+def all_stats(versions: DataFrame, updated: Column | None = None) -> DataFrame:
+    """All ten statistics from one read of the unique log, one aggregate per grain.
+
+    Each grain is one ``GROUPING SETS`` aggregate (one shuffle, partial aggregation on
+    the map side); ``grouping_id`` tells the sets apart, so a real null key is never
+    confused with a column left out of a set.  Returns the long form.
+    """
+    from railpulse.functions.times import utc_day_start
+
+    updated = updated if updated is not None else processing_time_text()
+    tables = {}
+    for grain, sets in _GRAIN_SETS.items():
+        rows = grain_rows(versions, grain).withColumn("window_start", utc_day_start("ingest_ts"))
+        columns = sorted({c for s in sets.values() for c in s})
+        order = F.struct("seq", "stop_pos") if grain == "stop" else F.col("seq")
+        latest = F.struct(*_GRAIN_LATEST[grain])
+        agg = (rows.groupingSets([list(s) for s in sets.values()], *columns)
+               .agg(F.count(F.lit(1)).alias("number_disruption"),
+                    F.max_by(latest, order).alias("_latest"),
+                    F.grouping_id(*columns).alias("_gid")))
+        for name, keys in sets.items():
+            gid = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in keys)
+            spec = STATS[name]
+            part = agg.filter(F.col("_gid") == gid)
+            if spec.require_message:
+                part = part.filter(F.col("message").isNotNull())
+            cols = []
+            for c in spec.columns:
+                if c == "window_start":
+                    cols.append(F.col("window_start"))
+                elif c == "window_end":
+                    cols.append((F.col("window_start") + F.expr("INTERVAL 1 DAY")).alias("window_end"))
+                elif c == "updated":
+                    cols.append(updated.alias("updated"))
+                elif c == "number_disruption":
+                    cols.append(F.col(c))
+                elif c in {out for out, _ in spec.keys}:
+                    src = next(s for o, s in spec.keys if o == c)
+                    cols.append(F.col(src).alias(c))
+                else:
+                    src = dict(spec.latest)[c]
+                    cols.append(F.col(f"_latest.{src}").alias(c))
+            tables[name] = part.select(*cols)
+    return long_form({name: tables[name] for name in STATS})

@@ -113,3 +113,9 @@ SELECT seq, stop_pos, disruption_id, stop_id, stop_name, latitude, longitude, up
 EXPLODE_STOP_TRAINS_SQL = f"""WITH {STOP_ENTRIES_CTE}
 SELECT seq, stop_pos, disruption_id, stop_id, stop_name, latitude, longitude, updated_at, message,
        train_id, train_name FROM entries"""
+
+
+def all_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All ten statistics from one read of the unique log, in long form."""
+    from railpulse.operators.stats import all_stats as compute
+    return compute(accepted_versions(spark, base_dir))
