@@ -1,0 +1 @@
+"""Sinks: JSON documents for a search index, Avro datasets."""
