@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from railpulse.functions import delays as D
 from railpulse.functions.times import utc_day
-from railpulse.operators.explode import stop_entries
+from railpulse.operators.explode import stop_entries, stop_values
 
 
 def arrival_departure_delays(versions: DataFrame) -> DataFrame:
@@ -23,11 +23,9 @@ def arrival_departure_delays(versions: DataFrame) -> DataFrame:
         D.departure_delay(F.col("times"), "clock").alias("departure_delay"))
 
 
-def stop_delays(versions: DataFrame, mode: str = "clock") -> DataFrame:
-    """One delay per stop entry, in ``clock`` or ``elapsed`` mode."""
-    return stop_entries(versions).select(
-        "seq", F.col("disruption_id").alias("id"), "stop_pos", "stop_id",
-        D.stop_delay(F.col("times"), mode).alias("delay"))
+def stop_delays(versions: DataFrame, mode: str = "clock", *extra: str) -> DataFrame:
+    """One delay per stop entry, in ``clock`` or ``elapsed`` mode (plus ``extra`` version columns)."""
+    return stop_values(versions, lambda s: D.stop_delay(s["times"], mode), "delay", *extra)
 
 
 def delay_report(versions: DataFrame, mode: str = "clock") -> DataFrame:
@@ -64,7 +62,7 @@ def stop_delay_summary(versions: DataFrame) -> DataFrame:
 
 def cause_delay_summary(versions: DataFrame) -> DataFrame:
     """Per message: delayed stop entries with their mean and maximum corrected delay."""
-    e = stop_entries(versions).select("message", D.stop_delay(F.col("times"), "elapsed").alias("delay"))
+    e = stop_delays(versions, "elapsed", "message")
     return (e.filter(F.col("delay").isNotNull())
             .groupBy(F.col("message").alias("text"))
             .agg(F.count(F.lit(1)).alias("entries"), F.avg("delay").alias("mean_delay"),

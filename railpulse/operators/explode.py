@@ -17,7 +17,12 @@ ENTRY_COLUMNS = ["seq", "stop_pos", "disruption_id", "stop_id", "stop_name", "la
 
 
 def stop_entries(versions: DataFrame) -> DataFrame:
-    """All stop entries of the given versions, with the version's fields beside them."""
+    """All stop entries of the given versions, with the version's fields beside them.
+
+    ``times`` is carried when the stops still hold it (see ``narrow_stops``).
+    """
+    stop_fields = versions.schema["stops"].dataType.elementType.fieldNames()
+    times = [F.col("stop.times").alias("times")] if "times" in stop_fields else []
     return (versions
             .select("seq", "ingest_ts", F.col("id").alias("disruption_id"), "updated_at", "message",
                     F.col("train.id").alias("train_id"), F.col("train.name").alias("train_name"),
@@ -25,8 +30,7 @@ def stop_entries(versions: DataFrame) -> DataFrame:
             .select("seq", "stop_pos", "disruption_id",
                     F.col("stop.id").alias("stop_id"), F.col("stop.name").alias("stop_name"),
                     F.col("stop.latitude").alias("latitude"), F.col("stop.longitude").alias("longitude"),
-                    "updated_at", "message", "train_id", "train_name", "ingest_ts",
-                    F.col("stop.times").alias("times")))
+                    "updated_at", "message", "train_id", "train_name", "ingest_ts", *times))
 
 
 def explode_stops(versions: DataFrame) -> DataFrame:
@@ -51,3 +55,29 @@ def version_rows(versions: DataFrame) -> DataFrame:
     """One flat row per version: the input of train and cause statistics."""
     return versions.select("seq", "ingest_ts", F.col("id").alias("disruption_id"), "updated_at", "message",
                            F.col("train.id").alias("train_id"), F.col("train.name").alias("train_name"))
+
+
+STOP_IDENTITY = ("id", "name", "latitude", "longitude")
+
+
+def narrow_stops(df: DataFrame, fields: tuple[str, ...] | list[str] = STOP_IDENTITY) -> DataFrame:
+    """Keep only ``fields`` of each stop.
+
+    Catalyst cannot prune nested fields through the version filter's shuffle; done
+    before it, the scan reads only these fields and the shuffle carries only them.
+    """
+    zipped = F.arrays_zip(*[F.col(f"stops.{f}").alias(f) for f in fields])
+    return df.withColumn("stops", zipped)
+
+
+def stop_values(versions: DataFrame, value, name: str, *extra: str) -> DataFrame:
+    """One row per stop entry with a value computed from the stop (e.g. its delay).
+
+    The value is computed inside the stop array before exploding, so a later filter
+    on it does not evaluate it again.  Columns: seq, id, stop_pos, stop_id, ``name``
+    and the ``extra`` version columns.
+    """
+    pairs = F.transform("stops", lambda s: F.struct(s["id"].alias("stop_id"), value(s).alias(name)))
+    return (versions.select("seq", "id", *extra, F.posexplode(pairs).alias("stop_pos", "_p"))
+            .select("seq", "id", "stop_pos", F.col("_p.stop_id").alias("stop_id"), F.col(f"_p.{name}").alias(name),
+                    *extra))

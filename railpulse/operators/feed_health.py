@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.functions.times import parse_updated_at, utc_day
-from railpulse.operators.scan import DEFAULT_ROWS_PER_BLOCK, prefix_aggregate
+from railpulse.operators.scan import prefix_aggregate
 from railpulse.schemas import FEED_PAGE_RAW
 
 
@@ -32,7 +32,7 @@ def chosen_responses(responses: DataFrame) -> DataFrame:
     return responses.join(chosen, "response_id", "left_semi")
 
 
-def feed_slice_coverage(responses: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+def feed_slice_coverage(responses: DataFrame, rows_per_block: int | None = None) -> DataFrame:
     """Gaps, overlaps and never-successful slices of the polled period.
 
     ``reach`` (the furthest ``until`` of earlier slices) is a prefix maximum over

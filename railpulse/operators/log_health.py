@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.operators.feed_health import exact_repeats
-from railpulse.operators.scan import DEFAULT_ROWS_PER_BLOCK, prefix_aggregate
+from railpulse.operators.scan import prefix_aggregate
 
 
-def log_partition_summary(records: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+def log_partition_summary(records: DataFrame, rows_per_block: int | None = None) -> DataFrame:
     """Per partition: records, offsets, tombstones, null keys, timestamps, out-of-order records.
 
     A record is out of order when its timestamp is earlier than the greatest timestamp

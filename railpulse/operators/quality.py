@@ -9,7 +9,7 @@ from railpulse.functions import delays as D
 from railpulse.functions.text import fold_text, is_coordinate
 from railpulse.functions.times import utc_day
 from railpulse.operators.explode import explode_stops
-from railpulse.operators.scan import DEFAULT_ROWS_PER_BLOCK, prefix_aggregate
+from railpulse.operators.scan import prefix_aggregate
 from railpulse.operators.versions import current_disruptions
 
 
@@ -84,7 +84,7 @@ def segment_stats(versions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("number_disruption"))
 
 
-def late_rows_report(versions: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+def late_rows_report(versions: DataFrame, rows_per_block: int | None = None) -> DataFrame:
     """Accepted versions whose ingest day is before a day already seen earlier in arrival order."""
     scanned = prefix_aggregate(versions.select("seq", "id", "ingest_ts"), [], ["seq"], "ingest_ts",
                                "max", "_seen_ts", inclusive=False, rows_per_block=rows_per_block)

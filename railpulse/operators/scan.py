@@ -18,20 +18,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BLOCK = 4_000_000
+# Stored input per block when the size is taken from the input files (compressed
+# columnar bytes; a block of this much input sorts comfortably in one task).
+DEFAULT_BYTES_PER_BLOCK = 256 * 1024 * 1024
 BLOCK = "_blk"
 
 
+def input_bytes(df: DataFrame) -> int | None:
+    """Total size of the files a DataFrame reads, or None when it reads no files."""
+    files = df.inputFiles()
+    if not files:
+        return None
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
+def block_count(df: DataFrame, rows_per_block: int | None) -> int:
+    """Blocks needed: from input file sizes when known, otherwise from a row count."""
+    if rows_per_block is None:
+        size = input_bytes(df)
+        if size is not None:
+            return max(1, math.ceil(size / DEFAULT_BYTES_PER_BLOCK))
+        rows_per_block = DEFAULT_ROWS_PER_BLOCK
+    return max(1, math.ceil(df.count() / max(1, rows_per_block)))
+
+
 def with_order_blocks(df: DataFrame, order_col: str = "seq",
-                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> tuple[DataFrame, int]:
+                      rows_per_block: int | None = None) -> tuple[DataFrame, int]:
     """Add ``_blk``, a block number that never decreases along ``order_col``.
 
     Block bounds are approximate quantiles of ``order_col`` (one small aggregate),
-    so blocks hold about ``rows_per_block`` rows even when the column is unevenly
-    spread.  Returns the frame and the number of blocks; with one block the column
-    is the constant 0 and callers may use a plain window instead.
+    so blocks hold about the same number of rows even when the column is unevenly
+    spread.  The block count comes from the input size (``rows_per_block=None``)
+    or from a row count.  Returns the frame and the number of blocks; with one
+    block the column is the constant 0 and callers may use a plain window instead.
     """
-    rows = df.count()
-    blocks = max(1, math.ceil(rows / max(1, rows_per_block)))
+    blocks = block_count(df, rows_per_block)
     if blocks == 1:
         return df.withColumn(BLOCK, F.lit(0)), 1
     probs = [i / blocks for i in range(1, blocks)]
@@ -50,7 +78,7 @@ def with_order_blocks(df: DataFrame, order_col: str = "seq",
 
 
 def prefix_aggregate(df: DataFrame, keys: list[str], order: list[str], value, how: str, out: str,
-                     inclusive: bool, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                     inclusive: bool, rows_per_block: int | None = None) -> DataFrame:
     """Add ``out``: the running ``max`` or ``sum`` of ``value`` per key along ``order``.
 
     ``inclusive`` includes the current row; otherwise only earlier rows count (null

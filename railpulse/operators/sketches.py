@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from railpulse.functions import delays as D
 from railpulse.functions.times import utc_day
-from railpulse.operators.explode import stop_entries
+from railpulse.operators.explode import stop_entries, stop_values
 
 # HyperLogLog++ relative standard deviation: 1% gives a 3% bound at three sigmas.
 DISTINCT_RSD = 0.01
@@ -36,9 +36,8 @@ def approx_distinct_disruptions_daily(log: DataFrame) -> DataFrame:
 
 def approx_delay_quantiles_by_stop(versions: DataFrame) -> DataFrame:
     """Median and 90th percentile of the corrected delay per stop (one of its values)."""
-    d = (stop_entries(versions)
-         .select("stop_id", D.stop_delay(F.col("times"), "elapsed").alias("delay"))
-         .filter(F.col("delay").isNotNull()))
+    d = stop_values(versions, lambda s: D.stop_delay(s["times"], "elapsed"), "delay").filter(
+        F.col("delay").isNotNull())
     q = F.percentile_approx("delay", [0.5, 0.9], QUANTILE_ACCURACY)
     return (d.groupBy("stop_id")
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))

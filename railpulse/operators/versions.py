@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railpulse.functions.times import parse_updated_at
-from railpulse.operators.scan import BLOCK, DEFAULT_ROWS_PER_BLOCK, with_order_blocks
+from railpulse.operators.scan import BLOCK, with_order_blocks
 
 PASSING_REASONS = ("first", "newer")
 _TS = "_version_ts"
@@ -34,7 +34,7 @@ def _reason(first_seq, first_valid, prev_max) -> F.Column:
             .otherwise(F.lit("older")))
 
 
-def mark_versions(log: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+def mark_versions(log: DataFrame, rows_per_block: int | None = None) -> DataFrame:
     """Rows of ``log`` with a non-null id, plus ``reason`` and ``passed``.
 
     ``reason`` is one of first, blocked, malformed, newer, equal, older.
@@ -69,12 +69,12 @@ def mark_versions(log: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK)
             .drop(_TS, BLOCK))
 
 
-def keep_newer_versions(log: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+def keep_newer_versions(log: DataFrame, rows_per_block: int | None = None) -> DataFrame:
     """The accepted versions (the unique log), with the columns of ``log``."""
     return mark_versions(log, rows_per_block).filter("passed").select(*log.columns)
 
 
-def version_verdicts(log: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+def version_verdicts(log: DataFrame, rows_per_block: int | None = None) -> DataFrame:
     """One row per log row: seq, id, passed and the reason of the decision."""
     keyed = mark_versions(log.select("seq", "id", "updated_at"), rows_per_block)
     null_ids = (log.filter(F.col("id").isNull())
@@ -107,7 +107,7 @@ def blocked_disruption_ids(log: DataFrame) -> DataFrame:
                     (F.col("_n") - 1).alias("blocked_rows")))
 
 
-def disruption_version_history(log: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+def disruption_version_history(log: DataFrame, rows_per_block: int | None = None) -> DataFrame:
     """Per id: versions received and accepted, accepted update-time span, ingest span."""
     marked = mark_versions(log.select("seq", "id", "updated_at", "ingest_ts"), rows_per_block)
     accepted_seq = F.when(F.col("passed"), F.col("seq"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.operators.explode import explode_stops
+from railpulse.operators.explode import STOP_IDENTITY, explode_stops
 from railpulse.operators.graph import connected_components, stationary_rank
 from railpulse.operators.quality import segment_rows, segment_stats
 from railpulse.plans.unique_log import accepted_versions
@@ -15,7 +15,7 @@ from railpulse.session import checkpoint_root
 def stop_link_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every stop id with the least stop id reachable through segments, and the part's size."""
     checkpoint_root(spark)
-    versions = accepted_versions(spark, base_dir)
+    versions = accepted_versions(spark, base_dir, STOP_IDENTITY)
     nodes = explode_stops(versions).filter(F.col("stop_id").isNotNull()).select(F.col("stop_id").alias("node"))
     pairs = segment_rows(versions).select(F.col("from_stop").alias("u"), F.col("to_stop").alias("v")).distinct()
     return connected_components(nodes, pairs).select(F.col("node").alias("stop_id"), "component", "size")
@@ -24,7 +24,7 @@ def stop_link_components(spark: SparkSession, base_dir: str) -> DataFrame:
 def stop_network_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stationary rank of stops over segments weighted by their disruption counts."""
     checkpoint_root(spark)
-    seg = segment_stats(accepted_versions(spark, base_dir))
+    seg = segment_stats(accepted_versions(spark, base_dir, STOP_IDENTITY))
     edges = seg.select(F.col("from_stop").alias("src"), F.col("to_stop").alias("dst"),
                        F.col("number_disruption").cast("double").alias("weight"))
     return stationary_rank(edges).select(F.col("node").alias("stop_id"), "rank")

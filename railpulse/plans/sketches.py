@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railpulse.operators import sketches as K
+from railpulse.operators.explode import STOP_IDENTITY
 from railpulse.plans.unique_log import accepted_versions
 from railpulse.sources.tables import disruption_log
 
 
 def approx_distinct_trains_per_stop_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    return K.approx_distinct_trains_per_stop_daily(accepted_versions(spark, base_dir))
+    return K.approx_distinct_trains_per_stop_daily(accepted_versions(spark, base_dir, STOP_IDENTITY))
 
 
 def approx_distinct_disruptions_daily(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railpulse.operators import explode as X
-from railpulse.operators.stats import statistic
+from railpulse.operators.stats import STATS, statistic
 from railpulse.plans.sql_common import NOW_TEXT, STOP_ENTRIES_CTE, UTC_DAY_START
 from railpulse.plans.unique_log import accepted_versions
 
 
 def _stat(name: str):
+    fields = X.STOP_IDENTITY if STATS[name].grain == "stop" else None
+
     def run(spark: SparkSession, base_dir: str) -> DataFrame:
-        return statistic(accepted_versions(spark, base_dir), name)
+        return statistic(accepted_versions(spark, base_dir, fields), name)
     run.__name__ = name
     run.__doc__ = f"The {name.replace('_', ' ')} statistic over the accepted versions."
     return run
@@ -31,15 +33,15 @@ cause_stats_daily = _stat("cause_stats_daily")
 
 
 def explode_stops(spark: SparkSession, base_dir: str) -> DataFrame:
-    return X.explode_stops(accepted_versions(spark, base_dir))
+    return X.explode_stops(accepted_versions(spark, base_dir, X.STOP_IDENTITY))
 
 
 def explode_stop_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return X.explode_stop_messages(accepted_versions(spark, base_dir))
+    return X.explode_stop_messages(accepted_versions(spark, base_dir, X.STOP_IDENTITY))
 
 
 def explode_stop_trains(spark: SparkSession, base_dir: str) -> DataFrame:
-    return X.explode_stop_trains(accepted_versions(spark, base_dir))
+    return X.explode_stop_trains(accepted_versions(spark, base_dir, X.STOP_IDENTITY))
 
 
 # Reference SQL (DuckDB) for the statistics and stop-entry views.
@@ -118,4 +120,4 @@ SELECT seq, stop_pos, disruption_id, stop_id, stop_name, latitude, longitude, up
 def all_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """All ten statistics from one read of the unique log, in long form."""
     from railpulse.operators.stats import all_stats as compute
-    return compute(accepted_versions(spark, base_dir))
+    return compute(accepted_versions(spark, base_dir, X.STOP_IDENTITY))

@@ -5,13 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railpulse.operators import versions as V
+from railpulse.operators.explode import narrow_stops
 from railpulse.plans.sql_common import ACCEPTED_VERSIONS_CTE
 from railpulse.sources.tables import disruption_log
 
 
-def accepted_versions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The unique log: accepted versions of the raw log."""
-    return V.keep_newer_versions(disruption_log(spark, base_dir))
+def accepted_versions(spark: SparkSession, base_dir: str, stop_fields: tuple[str, ...] | None = None) -> DataFrame:
+    """The unique log: accepted versions of the raw log.
+
+    ``stop_fields`` keeps only those fields of each stop, so that the scan and the
+    version filter's shuffle carry nothing a query does not read.
+    """
+    log = disruption_log(spark, base_dir)
+    if stop_fields is not None:
+        log = narrow_stops(log, stop_fields)
+    return V.keep_newer_versions(log)
 
 
 def version_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
