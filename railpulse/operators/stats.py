@@ -167,7 +167,8 @@ def all_stats(versions: DataFrame, updated: Column | None = None) -> DataFrame:
 
     Each grain is one ``GROUPING SETS`` aggregate (one shuffle, partial aggregation on
     the map side); ``grouping_id`` tells the sets apart, so a real null key is never
-    confused with a column left out of a set.  Returns the long form.
+    confused with a column left out of a set.  Pass a materialised unique log (a
+    written table or a checkpoint), since each grain reads it.  Returns the long form.
     """
     from railpulse.functions.times import utc_day_start
 
@@ -178,10 +179,13 @@ def all_stats(versions: DataFrame, updated: Column | None = None) -> DataFrame:
         columns = sorted({c for s in sets.values() for c in s})
         order = F.struct("seq", "stop_pos") if grain == "stop" else F.col("seq")
         latest = F.struct(*_GRAIN_LATEST[grain])
+        # The aggregate is small (one row per key and set); checkpoint it so the ten
+        # outputs split one computation instead of each recomputing it.
         agg = (rows.groupingSets([list(s) for s in sets.values()], *columns)
                .agg(F.count(F.lit(1)).alias("number_disruption"),
                     F.max_by(latest, order).alias("_latest"),
-                    F.grouping_id(*columns).alias("_gid")))
+                    F.grouping_id(*columns).alias("_gid"))
+               .checkpoint())
         for name, keys in sets.items():
             gid = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in keys)
             spec = STATS[name]

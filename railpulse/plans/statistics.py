@@ -8,6 +8,7 @@ from railpulse.operators import explode as X
 from railpulse.operators.stats import STATS, statistic
 from railpulse.plans.sql_common import NOW_TEXT, STOP_ENTRIES_CTE, UTC_DAY_START
 from railpulse.plans.unique_log import accepted_versions
+from railpulse.session import checkpoint_root
 
 
 def _stat(name: str):
@@ -120,4 +121,5 @@ SELECT seq, stop_pos, disruption_id, stop_id, stop_name, latitude, longitude, up
 def all_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """All ten statistics from one read of the unique log, in long form."""
     from railpulse.operators.stats import all_stats as compute
-    return compute(accepted_versions(spark, base_dir, X.STOP_IDENTITY))
+    checkpoint_root(spark)
+    return compute(accepted_versions(spark, base_dir, X.STOP_IDENTITY).checkpoint())
