@@ -210,3 +210,20 @@ def all_stats(versions: DataFrame, updated: Column | None = None) -> DataFrame:
                     cols.append(F.col(f"_latest.{src}").alias(c))
             tables[name] = part.select(*cols)
     return long_form({name: tables[name] for name in STATS})
+
+
+def stop_stats_changelog(versions: DataFrame, rows_per_block: int | None = None) -> DataFrame:
+    """The stop statistic's update stream: each stop entry with its stop's running count.
+
+    ``number_disruption`` counts the entries of the same stop id up to and including
+    this one in (seq, stop_pos) order.  The running count is a blocked prefix sum, so
+    a stop named in a large share of the entries is spread over many tasks.
+    """
+    from railpulse.operators.explode import explode_stops
+    from railpulse.operators.scan import prefix_aggregate
+
+    entries = explode_stops(versions)
+    counted = prefix_aggregate(entries, ["stop_id"], ["seq", "stop_pos"], F.lit(1), "sum", "number_disruption",
+                               inclusive=True, rows_per_block=rows_per_block)
+    return counted.select("seq", "stop_pos", F.col("stop_id").alias("id"), F.col("stop_name").alias("name"),
+                          "latitude", "longitude", F.col("number_disruption").cast("long"))

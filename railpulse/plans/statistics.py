@@ -123,3 +123,16 @@ def all_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     from railpulse.operators.stats import all_stats as compute
     checkpoint_root(spark)
     return compute(accepted_versions(spark, base_dir, X.STOP_IDENTITY).checkpoint())
+
+
+def stats_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The update stream of the stop statistic, one row per stop entry."""
+    from railpulse.operators.stats import stop_stats_changelog
+    return stop_stats_changelog(accepted_versions(spark, base_dir, X.STOP_IDENTITY))
+
+
+STATS_CHANGELOG_SQL = f"""WITH {STOP_ENTRIES_CTE}
+SELECT seq, stop_pos, stop_id AS id, stop_name AS name, latitude, longitude,
+       count(*) OVER (PARTITION BY stop_id ORDER BY seq, stop_pos
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS number_disruption
+FROM entries"""

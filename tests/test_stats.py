@@ -77,3 +77,15 @@ def test_one_read_form_equals_ten_queries(spark, sf_small):
     one = S.all_stats(versions, fixed)
     ten = S.long_form({n: S.statistic(versions, n, fixed) for n in S.STATS})
     assert one.exceptAll(ten).count() == 0 and ten.exceptAll(one).count() == 0
+
+
+def test_changelog_blocked_equals_single_and_ends_at_stat(spark, sf_small):
+    versions = keep_newer_versions(disruption_log(spark, sf_small))
+    whole = S.stop_stats_changelog(versions)
+    for rows in (50, 333):
+        assert whole.exceptAll(S.stop_stats_changelog(versions, rows_per_block=rows)).count() == 0
+    last = (whole.groupBy("id").agg(F.max_by(F.struct("number_disruption", "name", "latitude", "longitude"),
+                                             F.struct("seq", "stop_pos")).alias("l"))
+            .select("id", "l.name", "l.latitude", "l.longitude", "l.number_disruption"))
+    stat = S.statistic(versions, "stop_stats").drop("updated")
+    assert last.select(*stat.columns).exceptAll(stat).count() == 0
