@@ -24,6 +24,11 @@ DEFAULT_BYTES_PER_BLOCK = 256 * 1024 * 1024
 BLOCK = "_blk"
 
 
+# Above this many input files, sizes are read per folder (one call each) instead of
+# per file; a folder may then count a few files the query does not read.
+PER_FILE_LIMIT = 1000
+
+
 def input_bytes(df: DataFrame) -> int | None:
     """Total size of the files a DataFrame reads, or None when it reads no files."""
     files = df.inputFiles()
@@ -32,11 +37,15 @@ def input_bytes(df: DataFrame) -> int | None:
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
+
+    def size(p: str, folder: bool) -> int:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        return int(fs.getContentSummary(path).getLength() if folder else fs.getFileStatus(path).getLen())
+
+    if len(files) <= PER_FILE_LIMIT:
+        return sum(size(f, False) for f in files)
+    return sum(size(folder, True) for folder in {f.rsplit("/", 1)[0] for f in files})
 
 
 def block_count(df: DataFrame, rows_per_block: int | None) -> int:

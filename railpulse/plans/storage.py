@@ -24,3 +24,10 @@ def log_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     path = scratch_path(spark, "log_sink")
     write_log(raw_log_records(disruption_log(spark, base_dir).filter("id IS NOT NULL")), path)
     return raw_log_from_records(spark.read.parquet(path))
+
+
+def rekey(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stop-cause statistic as records keyed by (stop name, message), for a keyed sink."""
+    from railpulse.plans.statistics import stop_cause_stats
+    from railpulse.sinks.log import keyed_records
+    return keyed_records(stop_cause_stats(spark, base_dir), ["name", "text"], "stop-cause-stats")

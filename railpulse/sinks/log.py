@@ -48,3 +48,13 @@ def write_log(records: DataFrame, path_or_servers: str, fmt: str = "parquet", mo
         records.write.format("kafka").option("kafka.bootstrap.servers", path_or_servers).save()
     else:
         records.write.format(fmt).mode(mode).save(path_or_servers)
+
+
+def rekey(df: DataFrame, key_cols: list[str]) -> DataFrame:
+    """Replace the record key with a struct of ``key_cols`` (before a keyed sink)."""
+    return df.withColumn("key", F.struct(*key_cols))
+
+
+def keyed_records(df: DataFrame, key_cols: list[str], topic: str) -> DataFrame:
+    """Rows of an output as key/value records keyed by ``key_cols`` (all columns in the value)."""
+    return to_log_records(df, key_cols, df.columns, topic)

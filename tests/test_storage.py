@@ -72,3 +72,14 @@ def test_feed_source_stream_covers_adjoining_slices(spark):
     assert by_slice == {("20240304T000000", "20240304T000200"): [200],
                         ("20240304T000200", "20240304T000400"): [None, None],
                         ("20240304T000400", "20240304T000600"): [200]}
+
+
+def test_keyed_records_carry_the_composite_key(spark, sf_small):
+    import json as _json
+    from railpulse.plans import storage, statistics
+    recs = storage.rekey(spark, sf_small).collect()
+    stats = statistics.stop_cause_stats(spark, sf_small).count()
+    assert len(recs) == stats
+    keys = [_json.loads(bytes(r.key).decode()) for r in recs]
+    assert all(set(k) == {"name", "text"} for k in keys)
+    assert len({(k["name"], k["text"]) for k in keys}) == stats
