@@ -90,3 +90,89 @@ SELECT since, until, count(*) AS copies, min(response_id) AS first_response_id,
        max(response_id) AS last_response_id
 FROM feed_responses WHERE http_status = 200 AND body IS NOT NULL
 GROUP BY since, until, body HAVING count(*) >= 2"""
+
+# Status-200 pages whose body is a JSON object with a disruptions array, and their elements.
+_PAGES_CTE = """
+pages AS (
+  SELECT response_id, since, until, body FROM feed_responses
+  WHERE http_status = 200
+    AND coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT'
+                      AND json_type(body, '$.disruptions') = 'ARRAY' END, FALSE)),
+elements AS (
+  SELECT response_id, CAST(pos AS INTEGER) AS pos, json_extract(body, '$.disruptions[' || pos || ']') AS e
+  FROM (SELECT response_id, body,
+               unnest(range(CAST(json_array_length(body, '$.disruptions') AS BIGINT))) AS pos FROM pages)),
+checked AS (
+  SELECT response_id, pos, e,
+         CASE WHEN coalesce(json_type(e, '$.severity'), 'NULL') = 'NULL' THEN 'missing_severity'
+              WHEN coalesce(json_array_length(e, '$.impacted_objects'), 0) = 0 THEN 'no_impacted_object'
+              WHEN coalesce(json_type(e, '$.impacted_objects[0].pt_object.trip'), 'NULL') = 'NULL'
+                THEN 'missing_trip'
+              WHEN EXISTS (SELECT 1 FROM range(CAST(coalesce(json_array_length(e,
+                             '$.impacted_objects[0].impacted_stops'), 0) AS BIGINT)) r(i)
+                           WHERE coalesce(json_type(e, '$.impacted_objects[0].impacted_stops[' || r.i
+                                          || '].stop_point.coord'), 'NULL') = 'NULL')
+                THEN 'missing_coord' END AS reason
+  FROM elements),
+normalized AS (
+  SELECT response_id, pos, e,
+         json_extract_string(e, '$.messages[0].text') AS message FROM checked WHERE reason IS NULL),
+stops AS (
+  SELECT response_id, pos, CAST(i AS INTEGER) AS stop_pos,
+         json_extract(e, '$.impacted_objects[0].impacted_stops[' || i || ']') AS s
+  FROM (SELECT response_id, pos, e,
+               unnest(range(CAST(coalesce(json_array_length(e, '$.impacted_objects[0].impacted_stops'), 0)
+                                 AS BIGINT))) AS i
+        FROM normalized WHERE message IS NOT NULL))"""
+
+UNNEST_PAGES_SQL = f"""WITH {_PAGES_CTE}
+SELECT response_id, pos, CAST(e AS VARCHAR) AS element FROM elements"""
+
+PAGE_CAP_HITS_SQL = f"""WITH {_PAGES_CTE},
+sized AS (SELECT response_id, since, until, CAST(json_array_length(body, '$.disruptions') AS INTEGER) AS items,
+                 TRY_CAST(json_extract_string(body, '$.pagination.total_result') AS BIGINT) AS total_result
+          FROM pages)
+SELECT * FROM sized WHERE items >= 500 OR total_result > items"""
+
+FEED_REJECTS_SQL = f"""WITH {_PAGES_CTE}
+SELECT response_id, CAST(NULL AS INTEGER) AS pos, 'body_not_json' AS reason
+FROM feed_responses WHERE http_status = 200 AND response_id NOT IN (SELECT response_id FROM pages)
+UNION ALL
+SELECT response_id, pos, reason FROM checked WHERE reason IS NOT NULL"""
+
+EXTRACT_TRAIN_SQL = f"""WITH {_PAGES_CTE}
+SELECT response_id, pos, json_extract_string(e, '$.impacted_objects[0].pt_object.trip.id') AS train_id,
+       json_extract_string(e, '$.impacted_objects[0].pt_object.trip.name') AS train_name,
+       CAST(NULL AS VARCHAR) AS train_type,
+       json_extract_string(e, '$.impacted_objects[0].pt_object.trip.name') AS display_name
+FROM normalized"""
+
+NORMALIZE_STOPS_SQL = f"""WITH {_PAGES_CTE}
+SELECT response_id, pos, stop_pos, json_extract_string(s, '$.stop_point.id') AS stop_id,
+       json_extract_string(s, '$.stop_point.name') AS stop_name,
+       json_extract_string(s, '$.stop_point.coord.lat') AS latitude,
+       json_extract_string(s, '$.stop_point.coord.lon') AS longitude
+FROM stops"""
+
+
+def _stop_times_sql(chained: bool) -> str:
+    bd = "json_extract_string(s, '$.base_departure_time')"
+    ba = "json_extract_string(s, '$.base_arrival_time')"
+    nd = "json_extract_string(s, '$.amended_departure_time')"
+    na = "json_extract_string(s, '$.amended_arrival_time')"
+    if chained:
+        ba = f"CASE WHEN {bd} IS NOT NULL THEN {ba} END"
+        nd = f"CASE WHEN ({ba}) IS NOT NULL THEN {nd} END"
+        na = f"CASE WHEN ({nd}) IS NOT NULL THEN {na} END"
+    return f"""WITH {_PAGES_CTE}
+SELECT response_id, pos, stop_pos, {bd} AS base_departure_time, {ba} AS base_arrival_time,
+       {nd} AS new_departure_time, {na} AS new_arrival_time,
+       json_extract_string(s, '$.departure_status') AS departure_status,
+       json_extract_string(s, '$.arrival_status') AS arrival_status,
+       json_extract_string(s, '$.cause') AS cause,
+       CASE json_extract_string(s, '$.is_detour') WHEN 'true' THEN TRUE WHEN 'false' THEN FALSE END AS is_detour
+FROM stops"""
+
+
+EXTRACT_STOP_TIMES_SQL = _stop_times_sql(True)
+EXTRACT_STOP_TIMES_INDEPENDENT_SQL = _stop_times_sql(False)

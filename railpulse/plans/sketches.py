@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railpulse.operators import sketches as K
+from railpulse.plans.sql_common import ACCEPTED_VERSIONS_CTE
 from railpulse.operators.explode import STOP_IDENTITY
 from railpulse.plans.unique_log import accepted_versions
 from railpulse.sources.tables import disruption_log
@@ -24,3 +25,10 @@ def approx_delay_quantiles_by_stop(spark: SparkSession, base_dir: str) -> DataFr
 
 def heavy_hitter_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return K.heavy_hitter_messages(accepted_versions(spark, base_dir))
+
+
+# Reference SQL (DuckDB) for the one exact member of this family.
+HEAVY_HITTER_MESSAGES_SQL = f"""WITH {ACCEPTED_VERSIONS_CTE},
+m AS (SELECT message, count(*) AS versions FROM accepted WHERE message IS NOT NULL GROUP BY message)
+SELECT message AS text, CAST(versions AS DOUBLE) AS versions FROM m
+WHERE versions >= 0.01 * (SELECT count(*) FROM accepted WHERE message IS NOT NULL)"""

@@ -80,21 +80,33 @@ def canon(v):
     return v
 
 
-def spark_rows(df, drop=("updated",)):
+def json_value(text):
+    """JSON text in a canonical form (key order and white space removed)."""
+    if text is None:
+        return None
+    import json
+    return json.dumps(json.loads(text), sort_keys=True)
+
+
+def _row(values, cols, json_cols):
+    return tuple(json_value(v) if c in json_cols else canon(v) for c, v in zip(cols, values))
+
+
+def spark_rows(df, drop=("updated",), json_cols=()):
     cols = [c for c in df.columns if c not in drop]
-    return cols, Counter(tuple(canon(x) for x in r) for r in df.select(*cols).collect())
+    return cols, Counter(_row(r, cols, json_cols) for r in df.select(*cols).collect())
 
 
-def duck_rows(con, sql, cols):
+def duck_rows(con, sql, cols, json_cols=()):
     rel = con.execute(sql)
     names = [d[0] for d in rel.description]
     idx = [names.index(c) for c in cols]
-    return Counter(tuple(canon(row[i]) for i in idx) for row in rel.fetchall())
+    return Counter(_row([row[i] for i in idx], cols, json_cols) for row in rel.fetchall())
 
 
-def assert_same(df, con, sql, drop=("updated",)):
-    cols, got = spark_rows(df, drop)
-    want = duck_rows(con, sql, cols)
+def assert_same(df, con, sql, drop=("updated",), json_cols=()):
+    cols, got = spark_rows(df, drop, json_cols)
+    want = duck_rows(con, sql, cols, json_cols)
     missing = want - got
     extra = got - want
     assert not missing and not extra, (
