@@ -27,6 +27,8 @@ from railpulse.functions.times import parse_updated_at
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MICROS = "_version_micros"
+# Set in the worker when state expiry is on (see ``keep_newer_versions_stream``).
+_EXPIRE_MS: dict[str, int] = {}
 STATE_SCHEMA = T.StructType([
     T.StructField("first_valid", T.BooleanType()),
     T.StructField("newest", T.LongType()),
@@ -57,6 +59,9 @@ def passing_mask(micros: np.ndarray, first_seen: bool, first_valid: bool,
 
 
 def _filter_id(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if state.hasTimedOut:
+        state.remove()
+        return
     parts = [c for c in chunks if len(c)]
     if not parts:
         return
@@ -69,15 +74,35 @@ def _filter_id(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterat
     else:
         mask, first_valid, newest = passing_mask(micros, False, False, np.nan)
     state.update((bool(first_valid), None if np.isnan(newest) else int(newest)))
+    if _EXPIRE_MS.get("value"):
+        last_ms = int(pd.Timestamp(pdf["ingest_ts"].max()).value // 1_000_000)
+        state.setTimeoutTimestamp(last_ms + _EXPIRE_MS["value"])
     out = pdf[mask].drop(columns=[_MICROS])
     if len(out):
         yield out
 
 
-def keep_newer_versions_stream(stream: DataFrame) -> DataFrame:
-    """Accepted versions of a raw-log stream (append output, one state per id)."""
+def keep_newer_versions_stream(stream: DataFrame, expire_after_ms: int | None = None) -> DataFrame:
+    """Accepted versions of a raw-log stream (append output, one state per id).
+
+    ``expire_after_ms`` (off by default) drops the state of an id once the ingest-time
+    watermark passes its last version by that much; a later version of an expired
+    id then counts as a first version again, so only set it when ids are not reused
+    after a quiet period.  Expiry follows event time, so results do not depend on
+    when micro-batches run; with it on, rows arriving more than the expiry later
+    than the newest ingest time seen are left out, as their state would be gone.
+    """
     schema = T.StructType([f for f in stream.schema.fields])
     keyed = (stream.filter(F.col("id").isNotNull())
              .withColumn(_MICROS, F.unix_micros(parse_updated_at("updated_at"))))
-    return keyed.groupBy("id").applyInPandasWithState(
-        _filter_id, schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    func = _filter_id
+    timeout = GroupStateTimeout.NoTimeout
+    if expire_after_ms:
+        limit = int(expire_after_ms)
+
+        def func(key, chunks, state):
+            _EXPIRE_MS["value"] = limit
+            yield from _filter_id(key, chunks, state)
+        timeout = GroupStateTimeout.EventTimeTimeout
+        keyed = keyed.withWatermark("ingest_ts", f"{limit} milliseconds")
+    return keyed.groupBy("id").applyInPandasWithState(func, schema, STATE_SCHEMA, "append", timeout)

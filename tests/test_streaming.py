@@ -84,3 +84,36 @@ def test_upsert_replay_is_a_no_op(spark, sf_small):
     assert same(current_table(spark, root, "stop_stats", F.lit("t")), expected)
     assert same(current_table(spark, root, "cause_stats_daily", F.lit("t")),
                 statistic(accepted, "cause_stats_daily", F.lit("t")))
+
+
+def test_late_rows_leave_daily_windows_but_not_totals(spark):
+    import datetime as dt
+    from tests.builders import UTC, log_frame, version
+    # One made-up train, one version per micro-batch (the late-data example).
+    times = [dt.datetime(2019, 7, 1, 23, 59, 59, tzinfo=UTC), dt.datetime(2019, 7, 2, 0, 0, 1, tzinfo=UTC),
+             dt.datetime(2019, 7, 1, 12, 0, 0, tzinfo=UTC), dt.datetime(2019, 7, 1, 13, 0, 0, tzinfo=UTC)]
+    root = scratch_path(spark, "test_late")
+    for i, t in enumerate(times):
+        row = version(i + 1, f"D{i}", "20190701T100000", ingest=t)
+        log_frame(spark, [row]).coalesce(1).write.mode("append").parquet(f"{root}/raw")
+    J.run_to_end(J.start_daily_changes(spark, f"{root}/raw", f"{root}/changes", f"{root}/cp",
+                                       "train_stats_daily", lateness="0 seconds"))
+    final = {(r.window_start.day, r.id): r.number_disruption
+             for r in latest_per_key(spark, f"{root}/changes", ["window_start", "id"]).collect()}
+    assert final == {(1, "T1"): 2, (2, "T1"): 1}
+    J.run_to_end(J.start_unique_log(spark, f"{root}/raw", f"{root}/unique", f"{root}/cp2"))
+    assert spark.read.parquet(f"{root}/unique").count() == 4
+
+
+def test_state_expiry_is_off_by_default_and_optional(spark, sf_small):
+    log = disruption_log(spark, sf_small)
+    root = scratch_path(spark, "test_expiry")
+    replay_into_folder(log, f"{root}/raw", 2)
+    stream = J.read_log_stream(spark, f"{root}/raw")
+    from railpulse.streaming.versions import keep_newer_versions_stream
+    # Forty days: longer than the data, so no state expires and the result is the batch one.
+    q = (keep_newer_versions_stream(stream, expire_after_ms=40 * 86_400_000).writeStream.format("parquet")
+         .option("path", f"{root}/out").option("checkpointLocation", f"{root}/cp")
+         .trigger(availableNow=True).start())
+    J.run_to_end(q)
+    assert same(spark.read.parquet(f"{root}/out"), keep_newer_versions(log))
