@@ -163,12 +163,18 @@ _GRAIN_LATEST = {
 
 
 def all_stats(versions: DataFrame, updated: Column | None = None) -> DataFrame:
+    """All ten statistics in long form; see ``stat_tables``."""
+    return long_form(stat_tables(versions, updated))
+
+
+def stat_tables(versions: DataFrame, updated: Column | None = None) -> dict[str, DataFrame]:
     """All ten statistics from one read of the unique log, one aggregate per grain.
 
     Each grain is one ``GROUPING SETS`` aggregate (one shuffle, partial aggregation on
     the map side); ``grouping_id`` tells the sets apart, so a real null key is never
     confused with a column left out of a set.  Pass a materialised unique log (a
-    written table or a checkpoint), since each grain reads it.  Returns the long form.
+    written table or a checkpoint), since each grain reads it.  Returns the ten
+    published tables by name.
     """
     from railpulse.functions.times import utc_day_start
 
@@ -209,7 +215,7 @@ def all_stats(versions: DataFrame, updated: Column | None = None) -> DataFrame:
                     src = dict(spec.latest)[c]
                     cols.append(F.col(f"_latest.{src}").alias(c))
             tables[name] = part.select(*cols)
-    return long_form({name: tables[name] for name in STATS})
+    return {name: tables[name] for name in STATS}
 
 
 def stop_stats_changelog(versions: DataFrame, rows_per_block: int | None = None) -> DataFrame:

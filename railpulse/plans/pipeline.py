@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from railpulse.operators.delays import delay_report
 from railpulse.operators.feed_health import chosen_responses
-from railpulse.operators.stats import STATS, statistic
+from railpulse.operators.stats import STATS, stat_tables
 from railpulse.operators.versions import keep_newer_versions
 from railpulse.session import scratch_path
 from railpulse.sinks.documents import update_documents, version_documents, write_bulk
@@ -38,16 +38,19 @@ def _key_columns(name: str) -> list[str]:
 
 
 def export_documents(spark: SparkSession, unique: DataFrame, out: str, batch_id: int = 0) -> DataFrame:
-    """Write the twelve document sets of one batch; returns (index, path) rows."""
+    """Write the twelve document sets of one batch; returns (index, path) rows.
+
+    ``unique`` should be a written table: the statistics read it once per grain.
+    """
     written = []
     written.append((INDEXES["unique"], write_bulk(version_documents(unique, INDEXES["unique"]),
                                                   f"{out}/{INDEXES['unique']}", INDEXES["unique"], batch_id)))
     report = delay_report(unique)
     written.append((INDEXES["delays"], write_bulk(update_documents(report, INDEXES["delays"], batch_id, ["seq"]),
                                                   f"{out}/{INDEXES['delays']}", INDEXES["delays"], batch_id)))
-    for name in STATS:
+    for name, table in stat_tables(unique).items():
         index = INDEXES[name]
-        docs = update_documents(statistic(unique, name), index, batch_id, _key_columns(name))
+        docs = update_documents(table, index, batch_id, _key_columns(name))
         written.append((index, write_bulk(docs, f"{out}/{index}", index, batch_id)))
     return spark.createDataFrame(written, "index string, path string")
 
@@ -80,8 +83,8 @@ def end_to_end_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     keep_newer_versions(spark.read.parquet(f"{root}/raw")).write.parquet(f"{root}/unique")
     unique = spark.read.parquet(f"{root}/unique")
     delay_report(unique).write.parquet(f"{root}/delays")
-    for name in STATS:
-        statistic(unique, name).write.parquet(f"{root}/stats/{name}")
+    for name, table in stat_tables(unique).items():
+        table.write.parquet(f"{root}/stats/{name}")
     export_documents(spark, unique, f"{root}/documents")
     tables = [("raw_log", f"{root}/raw"), ("unique_log", f"{root}/unique"), ("delay_report", f"{root}/delays")]
     tables += [(name, f"{root}/stats/{name}") for name in STATS]
