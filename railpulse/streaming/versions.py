@@ -27,6 +27,7 @@ from railpulse.functions.times import parse_updated_at
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MICROS = "_version_micros"
+_PAYLOAD = "_record"
 # Set in the worker when state expiry is on (see ``keep_newer_versions_stream``).
 _EXPIRE_MS: dict[str, int] = {}
 STATE_SCHEMA = T.StructType([
@@ -65,8 +66,12 @@ def _filter_id(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterat
     parts = [c for c in chunks if len(c)]
     if not parts:
         return
-    pdf = pd.concat(parts, ignore_index=True).sort_values("seq", kind="stable")
-    micros = pdf[_MICROS].astype("float64").to_numpy()
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    seq = pdf["seq"].to_numpy()
+    order = None if len(seq) < 2 or bool(np.all(seq[1:] >= seq[:-1])) else np.argsort(seq, kind="stable")
+    micros = pdf[_MICROS].to_numpy(dtype="float64", na_value=np.nan)
+    if order is not None:
+        micros = micros[order]
     if state.exists:
         first_valid, newest = state.get
         newest = np.nan if newest is None else float(newest)
@@ -77,9 +82,9 @@ def _filter_id(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterat
     if _EXPIRE_MS.get("value"):
         last_ms = int(pd.Timestamp(pdf["ingest_ts"].max()).value // 1_000_000)
         state.setTimeoutTimestamp(last_ms + _EXPIRE_MS["value"])
-    out = pdf[mask].drop(columns=[_MICROS])
-    if len(out):
-        yield out
+    rows = np.flatnonzero(mask)
+    if len(rows):
+        yield pdf.iloc[rows if order is None else order[rows]]
 
 
 def keep_newer_versions_stream(stream: DataFrame, expire_after_ms: int | None = None) -> DataFrame:
@@ -92,9 +97,16 @@ def keep_newer_versions_stream(stream: DataFrame, expire_after_ms: int | None =
     when micro-batches run; with it on, rows arriving more than the expiry later
     than the newest ingest time seen are left out, as their state would be gone.
     """
-    schema = T.StructType([f for f in stream.schema.fields])
+    # Only id, seq and the version time matter to the state; the rest of the record
+    # travels as one JSON text, so Python never builds the nested stop structures.
+    rest = [f for f in stream.schema.fields if f.name not in ("id", "seq", "ingest_ts")]
+    packed = T.StructType([T.StructField("id", T.StringType()), T.StructField("seq", T.LongType()),
+                           T.StructField("ingest_ts", T.TimestampType()), T.StructField(_PAYLOAD, T.StringType()),
+                           T.StructField(_MICROS, T.LongType())])
     keyed = (stream.filter(F.col("id").isNotNull())
-             .withColumn(_MICROS, F.unix_micros(parse_updated_at("updated_at"))))
+             .select("id", "seq", "ingest_ts",
+                     F.to_json(F.struct(*[f.name for f in rest]), {"ignoreNullFields": "false"}).alias(_PAYLOAD),
+                     F.unix_micros(parse_updated_at("updated_at")).alias(_MICROS)))
     func = _filter_id
     timeout = GroupStateTimeout.NoTimeout
     if expire_after_ms:
@@ -105,4 +117,7 @@ def keep_newer_versions_stream(stream: DataFrame, expire_after_ms: int | None =
             yield from _filter_id(key, chunks, state)
         timeout = GroupStateTimeout.EventTimeTimeout
         keyed = keyed.withWatermark("ingest_ts", f"{limit} milliseconds")
-    return keyed.groupBy("id").applyInPandasWithState(func, schema, STATE_SCHEMA, "append", timeout)
+    accepted = keyed.groupBy("id").applyInPandasWithState(func, packed, STATE_SCHEMA, "append", timeout)
+    record = F.from_json(_PAYLOAD, T.StructType(rest))
+    return accepted.select(*[F.col(f.name) if f.name in ("id", "seq", "ingest_ts") else record[f.name].alias(f.name)
+                             for f in stream.schema.fields])
