@@ -2,7 +2,7 @@
 
 Two modes:
 
-* ``clock`` reproduces the feed's delay job: hour 12 reads as 0, whole minutes are cut
+* ``clock`` is the arithmetic of the published delay report: hour 12 reads as 0, whole minutes are cut
   toward zero and then reduced by the signed remainder of 60, so 75 minutes gives 15
   and a delay across midnight comes out negative.  A pair with a missing time counts
   as 0; a complete pair with a time that is not six digits is null (unparseable).

@@ -37,7 +37,7 @@ def stop_time_seconds(c: Column | str, twelve_hour_clock: bool) -> Column:
     """Seconds of the day of a six-digit time (caller checks the shape first).
 
     With ``twelve_hour_clock`` hour 12 counts as 0 and other hours as written,
-    which is how the feed's delay job read its times.
+    which is how the published delay report reads its times.
     """
     c = col_(c)
     hour = F.substring(c, 1, 2).cast("int")

@@ -47,7 +47,7 @@ def malformed_stop_times(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.malformed_stop_times(disruption_log(spark, base_dir))
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB); tests compare each query with it.
 ARRIVAL_DEPARTURE_DELAYS_SQL = f"""WITH {STOP_ENTRIES_CTE}
 SELECT seq, disruption_id AS id, stop_pos, stop_id,
        {clock_pair('times.base_arrival_time', 'times.new_arrival_time')} AS arrival_delay,

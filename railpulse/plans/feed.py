@@ -62,7 +62,7 @@ def duplicate_response_landings(spark: SparkSession, base_dir: str) -> DataFrame
     return H.duplicate_response_landings(feed_responses(spark, base_dir))
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB); tests compare each query with it.
 SELECT_SLICE_RESPONSES_SQL = """
 SELECT since, until, min(response_id) FILTER (WHERE http_status = 200) AS response_id,
        count(*) AS attempts, count(*) FILTER (WHERE http_status IS DISTINCT FROM 200) AS failures,

@@ -26,7 +26,7 @@ def redelivered_log_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.redelivered_log_records(log_records(spark, base_dir))
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB); tests compare each query with it.
 DROP_NULL_RECORDS_SQL = """
 SELECT "partition", "offset", "key", "value" FROM log_records WHERE "key" IS NOT NULL AND "value" IS NOT NULL"""
 

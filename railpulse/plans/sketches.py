@@ -27,7 +27,7 @@ def heavy_hitter_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return K.heavy_hitter_messages(accepted_versions(spark, base_dir))
 
 
-# Reference SQL (DuckDB) for the one exact member of this family.
+# Equivalent SQL (DuckDB) for the one exact member of this family; tests compare the two.
 HEAVY_HITTER_MESSAGES_SQL = f"""WITH {ACCEPTED_VERSIONS_CTE},
 m AS (SELECT message, count(*) AS versions FROM accepted WHERE message IS NOT NULL GROUP BY message)
 SELECT message AS text, CAST(versions AS DOUBLE) AS versions FROM m

@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL that tests run in DuckDB beside the Spark queries.
+"""Shared pieces of the equivalent SQL that tests run in DuckDB beside the Spark queries.
 
 Each query module states, next to its plan, a SQL text computing the same result
 over views named like the stored tables.  The pieces below are the common steps.

@@ -45,7 +45,7 @@ def explode_stop_trains(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.explode_stop_trains(accepted_versions(spark, base_dir, X.STOP_IDENTITY))
 
 
-# Reference SQL (DuckDB) for the statistics and stop-entry views.
+# Equivalent SQL (DuckDB) for the statistics and stop-entry views; tests compare the two.
 
 
 def _stat_sql(source: str, keys: dict[str, str], latest: dict[str, str], order: str, columns: list[str],

@@ -42,7 +42,7 @@ def require_message(spark: SparkSession, base_dir: str) -> DataFrame:
     return V.require_message(accepted_versions(spark, base_dir)).select("seq", "id", "message")
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB); tests compare each query with it.
 KEEP_NEWER_VERSIONS_SQL = f"WITH {ACCEPTED_VERSIONS_CTE}\nSELECT * FROM accepted"
 
 VERSION_VERDICTS_SQL = f"""WITH {ACCEPTED_VERSIONS_CTE}

@@ -7,8 +7,8 @@ elements are then mapped field by field to the disruption record:
 * name and priority come from ``severity``; priority is kept as text whether the
   feed sends a number or a string;
 * message is the text of the first message; only the first impacted object is read;
-* when the first message (or its text) is missing, the record has no stops, since the
-  feed reader read message and stops together;
+* message and stop list are read together: when the first message (or its text) is
+  missing, the record has no stops either;
 * the four stop times are read in the order base departure, base arrival, amended
   departure, amended arrival, and the first missing one empties the later ones
   (``independent_times=True`` reads each on its own).
@@ -112,8 +112,8 @@ def normalize_disruptions(responses: DataFrame, independent_times: bool = False)
     priority = e["severity"]["priority"]
     no_stops = F.array().cast(T.ArrayType(FEED_STOP))
     listed = F.coalesce(first_object["impacted_stops"], no_stops)
-    # The feed reader read the first message and the stop list together, so a
-    # missing message also leaves the record without stops.
+    # Message and stop list are read together: a missing message also leaves the
+    # record without stops.
     stops = F.when(message.isNull(), no_stops).otherwise(listed)
 
     def stop(s: Column) -> Column:
