@@ -117,3 +117,28 @@ def test_state_expiry_is_off_by_default_and_optional(spark, sf_small):
          .trigger(availableNow=True).start())
     J.run_to_end(q)
     assert same(spark.read.parquet(f"{root}/out"), keep_newer_versions(log))
+
+
+@pytest.mark.parametrize("files,per_trigger", [(1, 1), (4, 1), (6, 3)])
+def test_state_table_filter_equals_batch(spark, sf_small, files, per_trigger):
+    from railpulse.streaming.state_table import start_unique_log_tables
+    log = disruption_log(spark, sf_small)
+    root = scratch_path(spark, "test_state_table")
+    replay_into_folder(log, f"{root}/raw", files)
+    J.run_to_end(start_unique_log_tables(spark, f"{root}/raw", f"{root}/unique", f"{root}/state", f"{root}/cp",
+                                         files_per_trigger=per_trigger))
+    assert same(spark.read.parquet(f"{root}/unique").drop("batch_id"), keep_newer_versions(log))
+
+
+def test_state_table_batch_replay_is_a_no_op(spark, sf_small):
+    from railpulse.streaming.state_table import filter_batch
+    log = disruption_log(spark, sf_small)
+    root = scratch_path(spark, "test_state_replay")
+    first, second = log.filter(F.col("seq") < 170_980_000_000_000_000), log.filter(
+        F.col("seq") >= 170_980_000_000_000_000)
+    a = filter_batch(spark, first, 0, root).collect()
+    b1 = filter_batch(spark, second, 1, root).collect()
+    b2 = filter_batch(spark, second, 1, root).collect()
+    assert sorted(b1) == sorted(b2)
+    got = spark.createDataFrame(a + b1, log.schema)
+    assert same(got, keep_newer_versions(log))
