@@ -44,19 +44,63 @@ def merge(previous: DataFrame | None, batch_delta: DataFrame, spec: StatSpec) ->
     return both.groupBy(*keys).agg(*aggs)
 
 
+def deltas(versions_batch: DataFrame, names: list[str]) -> tuple[dict[str, DataFrame], list[DataFrame]]:
+    """Deltas of several statistics from one grouping-sets aggregate per grain.
+
+    Returns the deltas by name and the aggregates to release after use.
+    """
+    from railpulse.functions.times import utc_day_start
+    from railpulse.operators.stats import _GRAIN_LATEST, _GRAIN_SETS
+
+    out, held = {}, []
+    for grain, sets in _GRAIN_SETS.items():
+        wanted = {n: k for n, k in sets.items() if n in names}
+        if not wanted:
+            continue
+        start = utc_day_start("ingest_ts")
+        rows = grain_rows(versions_batch, grain).withColumn(
+            "window_start", start).withColumn(
+            "_window", F.struct(start.alias("start"), (start + F.expr("INTERVAL 1 DAY")).alias("end")))
+        columns = sorted({c for k in wanted.values() for c in k} | ({"_window"} if any(
+            STATS[n].daily for n in wanted) else set()))
+        columns = [c for c in columns if c != "window_start"]
+        sets_cols = [[("_window" if c == "window_start" else c) for c in k] for k in wanted.values()]
+        order = F.struct("seq", "stop_pos") if grain == "stop" else F.struct("seq")
+        agg = (rows.groupingSets(sets_cols, *columns)
+               .agg(F.count(F.lit(1)).alias(COUNT), F.max(order).alias("_order"),
+                    F.max_by(F.struct(*_GRAIN_LATEST[grain]), order).alias("_lat"),
+                    F.grouping_id(*columns).alias("_gid"))
+               .persist())
+        held.append(agg)
+        for (name, keys), cols in zip(wanted.items(), sets_cols):
+            spec = STATS[name]
+            gid = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in cols)
+            part = agg.filter(F.col("_gid") == gid)
+            if spec.require_message:
+                part = part.filter(F.col("message").isNotNull())
+            select = (["_window"] if spec.daily else []) + [F.col(src).alias(o) for o, src in spec.keys]
+            select += [COUNT, "_order"]
+            if spec.latest:
+                select.append(F.struct(*[F.col(f"_lat.{src}").alias(o) for o, src in spec.latest]).alias("_latest"))
+            out[name] = part.select(*select)
+    return out, held
+
+
 def upsert_batch(spark: SparkSession, versions_batch: DataFrame, batch_id: int, folder: str,
                  names: list[str]) -> None:
     """Merge one micro-batch of accepted versions into the stored tables ``names``."""
-    grains = {}
-    for name in names:
-        spec = STATS[name]
-        if spec.grain not in grains:
-            grains[spec.grain] = grain_rows(versions_batch, spec.grain)
-        table = f"{folder}/{name}"
-        prev_path = latest_version_before(spark, table, batch_id)
-        previous = spark.read.parquet(prev_path) if prev_path else None
-        merged = merge(previous, delta(grains[spec.grain], spec), spec)
-        merged.write.mode("overwrite").parquet(f"{table}/{version_folder(batch_id)}")
+    batch_deltas, held = deltas(versions_batch, names)
+    try:
+        for name in names:
+            spec = STATS[name]
+            table = f"{folder}/{name}"
+            prev_path = latest_version_before(spark, table, batch_id)
+            previous = spark.read.parquet(prev_path) if prev_path else None
+            merged = merge(previous, batch_deltas[name], spec)
+            merged.write.mode("overwrite").parquet(f"{table}/{version_folder(batch_id)}")
+    finally:
+        for agg in held:
+            agg.unpersist()
 
 
 def current_table(spark: SparkSession, folder: str, name: str, updated: Column | None = None) -> DataFrame:

@@ -142,3 +142,14 @@ def test_state_table_batch_replay_is_a_no_op(spark, sf_small):
     assert sorted(b1) == sorted(b2)
     got = spark.createDataFrame(a + b1, log.schema)
     assert same(got, keep_newer_versions(log))
+
+
+def test_upsert_of_all_ten_statistics(spark, sf_small):
+    accepted = keep_newer_versions(disruption_log(spark, sf_small))
+    root = scratch_path(spark, "test_upsert_all")
+    names = list(STATS)
+    cut = F.col("seq") < 170_990_000_000_000_000
+    upsert_batch(spark, accepted.filter(cut), 0, root, names)
+    upsert_batch(spark, accepted.filter(~cut), 1, root, names)
+    for name in names:
+        assert same(current_table(spark, root, name, F.lit("t")), statistic(accepted, name, F.lit("t"))), name
