@@ -15,7 +15,7 @@ from railpulse.operators.delays import delay_report
 from railpulse.operators.feed_health import chosen_responses
 from railpulse.operators.stats import STATS, stat_tables
 from railpulse.operators.versions import keep_newer_versions
-from railpulse.session import scratch_path
+from railpulse.session import checkpoint_root, scratch_path
 from railpulse.sinks.documents import update_documents, version_documents, write_bulk
 from railpulse.sources.feed_pages import normalize_disruptions, to_raw_log
 from railpulse.sources.tables import disruption_log, feed_responses
@@ -98,6 +98,14 @@ def end_to_end_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.unionByName(docs)
 
 
-def document_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One search document per accepted version of the stored raw log."""
-    return version_documents(keep_newer_versions(disruption_log(spark, base_dir)), INDEXES["unique"])
+def document_export(spark: SparkSession, base_dir: str, batch_id: int = 0) -> DataFrame:
+    """One search document per accepted version of the stored raw log, written as bulk NDJSON.
+
+    The documents are checkpointed once, written under ``batch=<batch_id>`` of a fresh
+    export folder, and returned.
+    """
+    checkpoint_root(spark)
+    docs = version_documents(keep_newer_versions(disruption_log(spark, base_dir)), INDEXES["unique"]).checkpoint()
+    root = scratch_path(spark, "document_export")
+    write_bulk(docs.select("doc_id", "body"), f"{root}/{INDEXES['unique']}", INDEXES["unique"], batch_id)
+    return docs
