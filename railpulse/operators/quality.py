@@ -84,10 +84,12 @@ def segment_stats(versions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("number_disruption"))
 
 
-def late_rows_report(versions: DataFrame, rows_per_block: int | None = None) -> DataFrame:
+def late_rows_report(versions: DataFrame, rows_per_block: int | None = None,
+                     bounds_from: DataFrame | None = None) -> DataFrame:
     """Accepted versions whose ingest day is before a day already seen earlier in arrival order."""
     scanned = prefix_aggregate(versions.select("seq", "id", "ingest_ts"), [], ["seq"], "ingest_ts",
-                               "max", "_seen_ts", inclusive=False, rows_per_block=rows_per_block)
+                               "max", "_seen_ts", inclusive=False, rows_per_block=rows_per_block,
+                               bounds_from=bounds_from)
     own, seen = utc_day("ingest_ts"), utc_day("_seen_ts")
     return (scanned.filter(own < seen)
             .select("seq", "id", "ingest_ts", seen.alias("seen_day"),

@@ -58,8 +58,8 @@ def block_count(df: DataFrame, rows_per_block: int | None) -> int:
     return max(1, math.ceil(df.count() / max(1, rows_per_block)))
 
 
-def with_order_blocks(df: DataFrame, order_col: str = "seq",
-                      rows_per_block: int | None = None) -> tuple[DataFrame, int]:
+def with_order_blocks(df: DataFrame, order_col: str = "seq", rows_per_block: int | None = None,
+                      bounds_from: DataFrame | None = None) -> tuple[DataFrame, int]:
     """Add ``_blk``, a block number that never decreases along ``order_col``.
 
     Block bounds are approximate quantiles of ``order_col`` (one small aggregate),
@@ -67,13 +67,18 @@ def with_order_blocks(df: DataFrame, order_col: str = "seq",
     spread.  The block count comes from the input size (``rows_per_block=None``)
     or from a row count.  Returns the frame and the number of blocks; with one
     block the column is the constant 0 and callers may use a plain window instead.
+
+    ``bounds_from`` is a cheaper frame with the same ``order_col`` (say the stored log
+    under a frame derived from it); bounds then come from it, which only changes
+    how evenly rows spread over blocks, never the result.
     """
     blocks = block_count(df, rows_per_block)
     if blocks == 1:
         return df.withColumn(BLOCK, F.lit(0)), 1
     probs = [i / blocks for i in range(1, blocks)]
     accuracy = max(10_000, 20 * blocks)
-    bounds = df.agg(F.percentile_approx(order_col, probs, accuracy).alias("b")).first()["b"]
+    source = bounds_from if bounds_from is not None else df
+    bounds = source.agg(F.percentile_approx(order_col, probs, accuracy).alias("b")).first()["b"]
     splits = sorted({float(b) for b in (bounds or []) if b is not None})
     splits = [-math.inf, *splits, math.inf]
     if len(splits) < 3:
@@ -87,21 +92,23 @@ def with_order_blocks(df: DataFrame, order_col: str = "seq",
 
 
 def prefix_aggregate(df: DataFrame, keys: list[str], order: list[str], value, how: str, out: str,
-                     inclusive: bool, rows_per_block: int | None = None) -> DataFrame:
+                     inclusive: bool, rows_per_block: int | None = None,
+                     bounds_from: DataFrame | None = None) -> DataFrame:
     """Add ``out``: the running ``max`` or ``sum`` of ``value`` per key along ``order``.
 
     ``inclusive`` includes the current row; otherwise only earlier rows count (null
     for the first row under ``max``, 0 under ``sum``).  Null keys form their own
     group.  The first ``order`` column defines the blocks, so rows that tie on it
     share a block.  With no keys the scan runs over the whole frame, still in
-    bounded blocks.
+    bounded blocks.  ``bounds_from`` as in ``with_order_blocks``.
     """
     from pyspark.sql import Window
 
     agg = {"max": F.max, "sum": F.sum}[how]
     end = Window.currentRow if inclusive else -1
     value = F.col(value) if isinstance(value, str) else value
-    blocked, blocks = with_order_blocks(df.withColumn("_scan_value", value), order[0], rows_per_block)
+    blocked, blocks = with_order_blocks(df.withColumn("_scan_value", value), order[0], rows_per_block,
+                                        bounds_from)
     if blocks == 1:
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
         running = agg("_scan_value").over(w)

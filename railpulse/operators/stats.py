@@ -218,7 +218,8 @@ def stat_tables(versions: DataFrame, updated: Column | None = None) -> dict[str,
     return {name: tables[name] for name in STATS}
 
 
-def stop_stats_changelog(versions: DataFrame, rows_per_block: int | None = None) -> DataFrame:
+def stop_stats_changelog(versions: DataFrame, rows_per_block: int | None = None,
+                         bounds_from: DataFrame | None = None) -> DataFrame:
     """The stop statistic's update stream: each stop entry with its stop's running count.
 
     ``number_disruption`` counts the entries of the same stop id up to and including
@@ -230,6 +231,6 @@ def stop_stats_changelog(versions: DataFrame, rows_per_block: int | None = None)
 
     entries = explode_stops(versions)
     counted = prefix_aggregate(entries, ["stop_id"], ["seq", "stop_pos"], F.lit(1), "sum", "number_disruption",
-                               inclusive=True, rows_per_block=rows_per_block)
+                               inclusive=True, rows_per_block=rows_per_block, bounds_from=bounds_from)
     return counted.select("seq", "stop_pos", F.col("stop_id").alias("id"), F.col("stop_name").alias("name"),
                           "latitude", "longitude", F.col("number_disruption").cast("long"))

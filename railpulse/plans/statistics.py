@@ -128,7 +128,9 @@ def all_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def stats_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     """The update stream of the stop statistic, one row per stop entry."""
     from railpulse.operators.stats import stop_stats_changelog
-    return stop_stats_changelog(accepted_versions(spark, base_dir, X.STOP_IDENTITY))
+    from railpulse.sources.tables import disruption_log
+    return stop_stats_changelog(accepted_versions(spark, base_dir, X.STOP_IDENTITY),
+                                bounds_from=disruption_log(spark, base_dir))
 
 
 STATS_CHANGELOG_SQL = f"""WITH {STOP_ENTRIES_CTE}

@@ -89,3 +89,11 @@ def test_changelog_blocked_equals_single_and_ends_at_stat(spark, sf_small):
             .select("id", "l.name", "l.latitude", "l.longitude", "l.number_disruption"))
     stat = S.statistic(versions, "stop_stats").drop("updated")
     assert last.select(*stat.columns).exceptAll(stat).count() == 0
+
+
+def test_changelog_bounds_from_the_log_change_nothing(spark, sf_small):
+    log = disruption_log(spark, sf_small)
+    versions = keep_newer_versions(log)
+    whole = S.stop_stats_changelog(versions)
+    split = S.stop_stats_changelog(versions, rows_per_block=200, bounds_from=log)
+    assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
