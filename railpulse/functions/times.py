@@ -23,9 +23,19 @@ def col_(c: Column | str) -> Column:
 
 
 def parse_updated_at(c: Column | str) -> Column:
-    """Version time as TIMESTAMP; null when null or malformed."""
+    """Version time as TIMESTAMP read in UTC whatever the session zone; null when null or malformed.
+
+    The fields are cut from the fixed-width text and assembled with
+    ``try_make_timestamp``, which rejects impossible dates and times (day 32,
+    hour 25, 30 February).
+    """
     c = col_(c)
-    return F.when(c.rlike(UPDATED_AT_SHAPE), F.try_to_timestamp(c, F.lit(UPDATED_AT_PATTERN)))
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(c, start, length).cast("int")
+    ts = F.try_make_timestamp(part(1, 4), part(5, 2), part(7, 2), part(10, 2), part(12, 2), part(14, 2),
+                              F.lit("UTC"))
+    return F.when(c.rlike(UPDATED_AT_SHAPE), ts)
 
 
 def is_stop_time(c: Column | str) -> Column:
