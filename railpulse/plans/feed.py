@@ -10,30 +10,37 @@ from railpulse.sources.tables import feed_responses
 
 
 def unnest_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per disruption element of every successful page, as JSON text."""
     return P.unnest_pages(feed_responses(spark, base_dir))
 
 
 def normalize_disruptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed elements mapped to disruption records (rejects left out)."""
     return P.normalize_disruptions(feed_responses(spark, base_dir)).drop("since", "until", "requested_at")
 
 
 def extract_train(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The train of every normalised feed record."""
     return P.extract_train(P.normalize_disruptions(feed_responses(spark, base_dir)))
 
 
 def normalize_stops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per stop of every normalised feed record, with identity and coordinates."""
     return P.normalize_stops(P.normalize_disruptions(feed_responses(spark, base_dir)))
 
 
 def extract_stop_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Times, statuses and cause of every feed stop, missing times chained."""
     return P.extract_stop_times(P.normalize_disruptions(feed_responses(spark, base_dir)))
 
 
 def extract_stop_times_independent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Times, statuses and cause of every feed stop, each time read on its own."""
     return P.extract_stop_times(P.normalize_disruptions(feed_responses(spark, base_dir), independent_times=True))
 
 
 def feed_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Successful responses and elements that cannot be normalised, with a reason."""
     return P.feed_rejects(feed_responses(spark, base_dir))
 
 
@@ -43,22 +50,27 @@ def admit_disruptions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def select_slice_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per fetched slice: the first successful attempt, attempts and failures."""
     return H.select_slice_responses(feed_responses(spark, base_dir))
 
 
 def feed_slice_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gaps, overlaps and never-successful slices of the polled period."""
     return H.feed_slice_coverage(feed_responses(spark, base_dir))
 
 
 def fetch_attempt_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attempts and distinct slices per UTC day of request and HTTP status."""
     return H.fetch_attempt_summary(feed_responses(spark, base_dir))
 
 
 def page_cap_hits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pages that reached the request limit or report more results than they hold."""
     return H.page_cap_hits(feed_responses(spark, base_dir))
 
 
 def duplicate_response_landings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Responses landed more than once for one slice with identical bodies."""
     return H.duplicate_response_landings(feed_responses(spark, base_dir))
 
 

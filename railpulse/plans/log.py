@@ -10,6 +10,7 @@ from railpulse.sources.tables import log_records
 
 
 def drop_null_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log records with both key and value present."""
     return R.drop_null_records(log_records(spark, base_dir)).select("partition", "offset", "key", "value")
 
 
@@ -19,10 +20,12 @@ def log_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def log_partition_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per log partition: records, offsets, tombstones, null keys, out-of-order records."""
     return L.log_partition_summary(log_records(spark, base_dir))
 
 
 def redelivered_log_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records delivered more than once: same key and value bytes in one partition."""
     return L.redelivered_log_records(log_records(spark, base_dir))
 
 

@@ -12,18 +12,22 @@ from railpulse.sources.tables import disruption_log
 
 
 def approx_distinct_trains_per_stop_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct trains per stop and UTC ingest day."""
     return K.approx_distinct_trains_per_stop_daily(accepted_versions(spark, base_dir, STOP_IDENTITY))
 
 
 def approx_distinct_disruptions_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct disruption ids per UTC ingest day."""
     return K.approx_distinct_disruptions_daily(disruption_log(spark, base_dir))
 
 
 def approx_delay_quantiles_by_stop(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of the corrected delay per stop."""
     return K.approx_delay_quantiles_by_stop(accepted_versions(spark, base_dir))
 
 
 def heavy_hitter_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages holding at least one percent of the accepted versions."""
     return K.heavy_hitter_messages(accepted_versions(spark, base_dir))
 
 

@@ -34,14 +34,17 @@ cause_stats_daily = _stat("cause_stats_daily")
 
 
 def explode_stops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per stop entry of every accepted version: identity and coordinates."""
     return X.explode_stops(accepted_versions(spark, base_dir, X.STOP_IDENTITY))
 
 
 def explode_stop_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stop entries with their version's disruption id, update time and message."""
     return X.explode_stop_messages(accepted_versions(spark, base_dir, X.STOP_IDENTITY))
 
 
 def explode_stop_trains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stop entries with disruption id, update time, message and train."""
     return X.explode_stop_trains(accepted_versions(spark, base_dir, X.STOP_IDENTITY))
 
 

@@ -23,22 +23,27 @@ def accepted_versions(spark: SparkSession, base_dir: str, stop_fields: tuple[str
 
 
 def version_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw-log row with whether the version filter passes it and why."""
     return V.version_verdicts(disruption_log(spark, base_dir))
 
 
 def blocked_disruption_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids whose first version has a malformed time, so that every later version is dropped."""
     return V.blocked_disruption_ids(disruption_log(spark, base_dir))
 
 
 def disruption_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per id: versions received and accepted, accepted update-time span, ingest span."""
     return V.disruption_version_history(disruption_log(spark, base_dir))
 
 
 def current_disruptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The last accepted version of every disruption id."""
     return V.current_disruptions(accepted_versions(spark, base_dir))
 
 
 def require_message(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted versions with a message (the input of the cause statistics)."""
     return V.require_message(accepted_versions(spark, base_dir)).select("seq", "id", "message")
 
 
