@@ -11,13 +11,27 @@ from railpulse.plans.unique_log import accepted_versions
 from railpulse.session import checkpoint_root
 
 
+STAT_DOCS = {
+    "stop_stats": "Stop entries per stop id, with the stop's latest name and coordinates.",
+    "train_stats": "Accepted versions per train id, with the latest train number.",
+    "cause_stats": "Accepted versions per exact customer message (the cause).",
+    "stop_cause_stats": "Stop entries per (stop name, message), with the latest stop id and coordinates.",
+    "stop_train_stats": "Stop entries per (stop name, train number), with the latest stop and train ids.",
+    "train_cause_stats": "Accepted versions per (train number, message), with the latest train id.",
+    "stop_train_cause_stats": "Stop entries per (stop name, train number, message), with latest ids and coordinates.",
+    "stop_stats_daily": "Stop entries per UTC ingest day and stop id.",
+    "train_stats_daily": "Accepted versions per UTC ingest day and train id.",
+    "cause_stats_daily": "Accepted versions per UTC ingest day and exact message.",
+}
+
+
 def _stat(name: str):
     fields = X.STOP_IDENTITY if STATS[name].grain == "stop" else None
 
     def run(spark: SparkSession, base_dir: str) -> DataFrame:
         return statistic(accepted_versions(spark, base_dir, fields), name)
     run.__name__ = name
-    run.__doc__ = f"The {name.replace('_', ' ')} statistic over the accepted versions."
+    run.__doc__ = STAT_DOCS[name]
     return run
 
 
