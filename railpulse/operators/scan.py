@@ -21,6 +21,11 @@ DEFAULT_ROWS_PER_BLOCK = 4_000_000
 # Stored input per block when the size is taken from the input files (compressed
 # columnar bytes; a block of this much input sorts comfortably in one task).
 DEFAULT_BYTES_PER_BLOCK = 256 * 1024 * 1024
+# Upper bound on blocks: beyond it blocks grow in size instead of number, which keeps
+# the quantile sketch (accuracy 20 x blocks) and the split list small.  At 100 TB of
+# input a block then holds about 5 GB, and a key with a third of all rows about
+# 1.7 GB per task, which a sort spills comfortably.
+MAX_BLOCKS = 20_000
 BLOCK = "_blk"
 
 
@@ -53,9 +58,9 @@ def block_count(df: DataFrame, rows_per_block: int | None) -> int:
     if rows_per_block is None:
         size = input_bytes(df)
         if size is not None:
-            return max(1, math.ceil(size / DEFAULT_BYTES_PER_BLOCK))
+            return min(MAX_BLOCKS, max(1, math.ceil(size / DEFAULT_BYTES_PER_BLOCK)))
         rows_per_block = DEFAULT_ROWS_PER_BLOCK
-    return max(1, math.ceil(df.count() / max(1, rows_per_block)))
+    return min(MAX_BLOCKS, max(1, math.ceil(df.count() / max(1, rows_per_block))))
 
 
 def with_order_blocks(df: DataFrame, order_col: str = "seq", rows_per_block: int | None = None,
