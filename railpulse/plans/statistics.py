@@ -155,3 +155,26 @@ SELECT seq, stop_pos, stop_id AS id, stop_name AS name, latitude, longitude,
        count(*) OVER (PARTITION BY stop_id ORDER BY seq, stop_pos
                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS number_disruption
 FROM entries"""
+
+
+def _long_sql() -> str:
+    """The ten statistics' SQL in the long form of ``all_stats``."""
+    from railpulse.operators.stats import LONG_COLUMNS, STATS as SPECS
+    parts = []
+    for name, spec in SPECS.items():
+        sql = globals()[f"{name.upper()}_SQL"]
+        cols = [f"'{name}' AS statistic"]
+        for c in LONG_COLUMNS[1:]:
+            if c in spec.columns:
+                cols.append(c)
+            elif c in ("window_start", "window_end"):
+                cols.append(f"CAST(NULL AS TIMESTAMP) AS {c}")
+            elif c == "number_disruption":
+                cols.append(c)
+            else:
+                cols.append(f"CAST(NULL AS VARCHAR) AS {c}")
+        parts.append(f"SELECT {', '.join(cols)} FROM ({sql}) q_{name}")
+    return "\nUNION ALL\n".join(parts)
+
+
+ALL_STATS_SQL = _long_sql()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railpulse.plans.unique_log import accepted_versions
+from railpulse.plans.unique_log import KEEP_NEWER_VERSIONS_SQL, accepted_versions
 from railpulse.session import scratch_path
 from railpulse.sinks.avro import read_avro, write_avro
 from railpulse.sinks.log import raw_log_records, write_log
@@ -31,3 +31,7 @@ def rekey(spark: SparkSession, base_dir: str) -> DataFrame:
     from railpulse.plans.statistics import stop_cause_stats
     from railpulse.sinks.log import keyed_records
     return keyed_records(stop_cause_stats(spark, base_dir), ["name", "text"], "stop-cause-stats")
+
+
+# Equivalent SQL (DuckDB): the round trip returns the unique log unchanged.
+AVRO_ROUNDTRIP_SQL = KEEP_NEWER_VERSIONS_SQL
