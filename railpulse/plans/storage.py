@@ -33,5 +33,6 @@ def rekey(spark: SparkSession, base_dir: str) -> DataFrame:
     return keyed_records(stop_cause_stats(spark, base_dir), ["name", "text"], "stop-cause-stats")
 
 
-# Equivalent SQL (DuckDB): the round trip returns the unique log unchanged.
+# Equivalent SQL (DuckDB): each round trip returns its input unchanged.
 AVRO_ROUNDTRIP_SQL = KEEP_NEWER_VERSIONS_SQL
+LOG_SINK_SQL = "SELECT * FROM disruption_log WHERE id IS NOT NULL"
