@@ -16,7 +16,7 @@ from railpulse.session import scratch_path
 # Text handled at once inside a task.  Working arrays take some 50 times as much
 # memory, so a slice stays near 100 MB whatever the batch holds.
 SLICE_BYTES = 2 << 20
-ROWS_PER_CELL = 200_000
+ROWS_PER_CELL = 20_000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

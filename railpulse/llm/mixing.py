@@ -111,12 +111,13 @@ def mixture(sizes: DataFrame, weights: dict | None = None, block: int = BLOCK_WO
                            .withColumn("_key", F.struct(F.col("_source").isNull(), F.coalesce("_source", F.lit("")))),
                            ["_key"], "_row", F.col("_size"), "_at")
     first = F.lit(block) * F.col("_block")
+    # Spark takes the exploded slots for as small as their ranges, so it may not choose the join.
     blocks = (placed.select("_row", "_source", "_size", "_at", F.explode(F.sequence(
                   F.expr(f"_at DIV {block}"), F.expr(f"(_at + _size - 1) DIV {block}"))).alias("_block"))
               .select("_row", "_source", "_block", F.greatest(first - F.col("_at"), F.lit(0)).alias("first_word"),
                       (F.least(first + F.lit(block), F.col("_at") + F.col("_size"))
                        - F.greatest(first, F.col("_at"))).alias("n_words")))
-    pieces = (blocks.join(slots, F.col("_source").eqNullSafe(F.col("_slot_source"))
+    pieces = (blocks.join(slots.hint("merge"), F.col("_source").eqNullSafe(F.col("_slot_source"))
                           & (F.col("_block") == F.col("_slot_block")))
               .select("_row", "first_word", "n_words", "shard", "repeat"))
     sources = spark.createDataFrame([(s, int(totals[s]), target[s]) for s in order],

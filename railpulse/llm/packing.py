@@ -16,37 +16,87 @@ its own; an empty table gives no pieces.
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.llm.common import byte_texts, in_slices, running_total, stored
+from railpulse.llm.common import in_slices, ragged, running_total, stored
 
 WINDOW = 2048
 END_TOKEN = 1
 # Third lengths of a triple are multiples of this share of the window.
 TRIPLE_STEPS = 16
+# Characters that never join a letter or digit before them in one token.
+CLOSING = ".,;:!?|#$%&*)"
+# Encoded words a task keeps, some 200 bytes each.
+KNOWN_WORDS = 500_000
+WORDS_PER_CALL = 500
 
 
 def _encoder(definition: str):
-    """Token ids of texts.  White space always separates tokens, so each distinct word is encoded once."""
+    """Token ids of texts, as 32-bit little-endian bytes and their number per text.
+
+    White space always separates tokens and letters are lower-cased, so each distinct word
+    is encoded once; so do letters or digits and closing punctuation, so a word shares its
+    tokens with the same word before a full stop.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
     known: dict[str, bytes] = {}
-
-    def encode(texts: list[bytes]) -> list[bytes]:
-        split = [t.decode().replace("\n", " ").split(" ") for t in texts]
-        new = list({w for words in split for w in words if w not in known})
-        if len(known) + len(new) > 400_000:
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    closes = np.zeros(tokenizer.get_vocab_size(), bool)
+    if suffix:
+        closes[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def add(parts: list[str]) -> None:
+        """Encode parts one by one, except where many can share a call.
+
+        A run of letters is one unit whose last token, and no other, closes a word.
+        """
+        letters = [p for p in parts if closes.any() and (
+            p.isalpha() and (p.isascii() or unicodedata.normalize("NFC", p).lower().isalpha()))]
+        for at in range(0, len(letters), WORDS_PER_CALL):
+            some = letters[at:at + WORDS_PER_CALL]
+            ids = np.array(tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
+            ends = (4 * np.flatnonzero(closes[ids]) + 4).tolist()
+            data = ids.tobytes()
+            if len(ends) == len(some):  # else a letter unknown to the tokenizer's tables: one by one
+                known.update(zip(some, [data[a:b] for a, b in zip([0, *ends], ends)]))
+        rest = [p for p in parts if p not in known]
+        for part, found in zip(rest, tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            known[part] = np.array(found.ids, "<u4").tobytes()
+
+    def learn(words: list[str]) -> None:
+        stems = [w.rstrip(CLOSING) for w in words]
+        stems = [s if s and s[-1].isalnum() else w for s, w in zip(stems, words)]
+        ends = [w[len(s):] for s, w in zip(stems, words)]
+        add([p for p in {*stems, *ends} if p not in known])
+        for word, stem, end in zip(words, stems, ends):
+            if end:
+                known[word] = known[stem] + known[end]
+
+    def encode(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
+        words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(known) > KNOWN_WORDS:
             known.clear()
-            new = list({w for words in split for w in words})
-        for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(found.ids, np.uint32).tobytes()
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        learn([w for w in distinct if w not in known])
+        ids = [known[w] for w in distinct]
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), "<u4")
+        codes = coded.indices.to_numpy()
+        spread = flat[ragged((np.cumsum(size) - size)[codes], size[codes])] if len(codes) else flat
+        before = np.concatenate([[0], np.cumsum(size[codes])]) if len(codes) else np.zeros(1, np.int64)
+        cuts = before[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        data = spread.tobytes()
+        return [data[4 * a:4 * b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())], np.diff(cuts)
 
     return encode
 
@@ -69,10 +119,10 @@ def tokenized(docs: DataFrame, tokenizer_path: str | None = None, text_col: str
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encode = _encoder(definition)
         for part in in_slices(batches, text_col):
-            ids = [t + end for t in encode(byte_texts(part[text_col]))]
+            ids, size = encode(part[text_col])
             rest = part.drop_columns([text_col])
             yield pa.RecordBatch.from_arrays(
-                [*rest.columns, pa.array(ids, pa.binary()), pa.array([len(t) // 4 for t in ids], pa.int64())],
+                [*rest.columns, pa.array([t + end for t in ids], pa.binary()), pa.array(size + 1)],
                 [*rest.schema.names, "tokens", "n_tokens"])
 
     return docs.mapInArrow(run, f"{fields}, tokens binary, n_tokens long")
