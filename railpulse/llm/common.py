@@ -49,6 +49,33 @@ def in_slices(batches: Iterable[pa.RecordBatch], column: str,
             yield batch.slice(a, b - a)
 
 
+def coded_words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """The words of all texts: each word's text number and code, and the distinct words by code.
+
+    Words are runs of anything but ASCII white space; ``lower`` folds A-Z.
+    """
+    texts = pc.fill_null(texts, "")
+    words = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
+    coded = words.flatten().dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+    doc = np.repeat(np.arange(len(texts)), pc.list_value_length(words).to_numpy(zero_copy_only=False))
+    if "" in distinct:  # before a leading or after a closing blank
+        full = codes != distinct.index("")
+        doc, codes = doc[full], codes[full]
+    return doc, codes, distinct
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, limit: int) -> DataFrame:
+    """``docs`` joined with the ``limit`` labelled rows that have the smallest hash of their id.
+
+    ``labels`` has ``id_col`` and what to learn.  The bound keeps models that are fitted on one
+    machine, and the side that is broadcast, at the same size however many labels there are.
+    """
+    chosen = labels.orderBy(F.xxhash64(id_col), *labels.columns).limit(limit)
+    return docs.join(F.broadcast(chosen), id_col)
+
+
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Indexes of the ranges ``[start, start + length)``, one after the other."""
     total = int(lengths.sum())

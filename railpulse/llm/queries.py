@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.llm import fertility, mixing, packing, simhash
+from railpulse.llm import fertility, grading, language, mixing, packing, simhash, toxicity
 from railpulse.llm.common import stored
 from railpulse.sources.tables import read_table
 
@@ -44,3 +44,30 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """The pieces of all documents, packed into sequences of 2048 tokens."""
     return packing.packed(documents(spark, base_dir)).select(
         "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of each document; a fixed quarter of the documents is never learnt from."""
+    docs, labels = documents(spark, base_dir), read_table(spark, base_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = toxicity.fit(docs, labels.filter(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"))
+
+
+def quality_grades(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected grade of each document: 0 poor, 1 good but toxic, 2 good; kept if likely 1 or more."""
+    docs, labels = documents(spark, base_dir), read_table(spark, base_dir, "labels")
+    rating = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("toxic") == 0, 2)
+    model = grading.fit(docs, labels.select("doc_id", rating.alias("grade")))
+    return grading.grade(docs, model).select(
+        "doc_id", "expected_grade", F.get("at_least", F.lit(0)).alias("at_least_1"),
+        F.get("at_least", F.lit(1)).alias("at_least_2"), (F.get("at_least", F.lit(0)) >= 0.5).alias("kept"))
+
+
+def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of each web page, with a letter model learnt from documents of known language."""
+    languages = ["de", "en", "es", "fr"]
+    model = language.letter_model(documents(spark, base_dir), languages)
+    return language.identify(read_table(spark, base_dir, "pages"), model, languages)
