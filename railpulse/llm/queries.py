@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.llm import fertility, grading, language, mixing, packing, simhash, toxicity
+from railpulse.llm import fertility, grading, language, mixing, ngrams, packing, simhash, toxicity
 from railpulse.llm.common import stored
 from railpulse.sources.tables import read_table
 
@@ -71,3 +71,10 @@ def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     languages = ["de", "en", "es", "fr"]
     model = language.letter_model(documents(spark, base_dir), languages)
     return language.identify(read_table(spark, base_dir, "pages"), model, languages)
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """N-gram scores of each document; a fixed fifth of the documents is never learnt from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return ngrams.score(documents(spark, base_dir), ~held_out).select(
+        "doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
