@@ -29,7 +29,7 @@ from railpulse.llm.chunks import Chunk, answered, bucket_count, look_up, packed_
 from railpulse.llm.common import coded_words
 from railpulse.llm.elias_fano import EliasFano, mapped
 
-TRUST = 500.0
+TRUST = 1000.0
 STEP = 1e-3  # of a stored log10 probability
 MIX = np.uint64(0x9E3779B97F4A7C15)
 ONE = np.uint64(1)

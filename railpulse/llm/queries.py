@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.llm import fertility, grading, language, mixing, ngrams, packing, simhash, toxicity
+from railpulse.llm import fertility, grading, language, mixing, ngrams, packing, passages, simhash, toxicity
 from railpulse.llm.common import stored
 from railpulse.sources.tables import read_table
 
@@ -78,3 +78,10 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return ngrams.score(documents(spark, base_dir), ~held_out).select(
         "doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What remains of each document without runs of 50 bytes that an earlier document has."""
+    return passages.remove_repeats(documents(spark, base_dir)).select(
+        "doc_id", "n_bytes", F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["first"])
+        .alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
