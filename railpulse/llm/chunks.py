@@ -9,19 +9,22 @@ broadcast, a very frequent key costs one entry per chunk, and memory is bounded
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from railpulse.llm.common import byte_texts, stored
+from railpulse.session import scratch_path
 
 CHUNK_BYTES = 8 << 20
 # Chunks' worth of keys that one bucket takes in.
 CHUNKS_PER_BUCKET = 2
+MOST_TASKS = 20_000
 CHUNK = "chunk long, ids binary, flags binary, ends binary, text binary, n_bytes long"
 
 
@@ -41,7 +44,10 @@ class Chunk:
 
 
 def packed_chunks(docs: DataFrame, id_col: str, text_col: str, flag: Column, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Pack ``docs`` into a stored table of chunks; ``id_col`` holds integers, null texts become empty."""
+    """Pack ``docs`` into a stored table of chunks; ``id_col`` holds integers, null texts become empty.
+
+    The table is bucketed by chunk, so joining answers to it moves the answers, not the texts.
+    """
     def row(number: int, ids: list, flags: list, texts: list[bytes]) -> pa.RecordBatch:
         data = b"".join(texts)
         ends = np.cumsum(np.fromiter(map(len, texts), "<i8", len(texts)), dtype="<i8")
@@ -67,7 +73,10 @@ def packed_chunks(docs: DataFrame, id_col: str, text_col: str, flag: Column, chu
             yield row(number, ids, flags, texts)
 
     texts = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"), flag.alias("_flag"))
-    return stored(texts.mapInArrow(run, CHUNK), "chunks")
+    spark, name = docs.sparkSession, f"chunks_{uuid.uuid4().hex}"
+    (texts.mapInArrow(run, CHUNK).write.option("path", scratch_path(spark, "llm", "chunks")).format("parquet")
+     .bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "chunk").saveAsTable(name))
+    return spark.table(name)
 
 
 def pack_sorted(keys: np.ndarray) -> bytes:
@@ -104,6 +113,11 @@ def bucket_count(packed: DataFrame) -> int:
     return max(1, -(-packed.count() // CHUNKS_PER_BUCKET))
 
 
+def by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
+    """Rows grouped by bucket, about one bucket per task: buckets cost time, not bytes."""
+    return rows.repartition(min(buckets, MOST_TASKS), "bucket").groupBy("bucket")
+
+
 def look_up(packed: DataFrame, ask: Callable[[Chunk], tuple[np.ndarray, np.ndarray]],
             answer: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, list[int]]], buckets: int) -> DataFrame:
     """One row per (chunk, bucket) with the ``answers`` for the chunk's keys of that bucket.
@@ -138,8 +152,8 @@ def look_up(packed: DataFrame, ask: Callable[[Chunk], tuple[np.ndarray, np.ndarr
                          "found": pa.array(parts, pa.binary()),
                          "summary": pa.array([summary, *[None] * (len(parts) - 1)], pa.list_(pa.int64()))})
 
-    return stored(packed.mapInArrow(requests, "bucket int, chunk long, n int, keys binary, numbers binary")
-                  .groupBy("bucket").applyInArrow(answers, "bucket int, chunk long, n int, found binary, summary array<long>"), "answers")
+    asked = packed.mapInArrow(requests, "bucket int, chunk long, n int, keys binary, numbers binary")
+    return stored(by_bucket(asked, buckets).applyInArrow(answers, "bucket int, chunk long, n int, found binary, summary array<long>"), "answers")
 
 
 def with_answers(packed: DataFrame, found: DataFrame) -> DataFrame:

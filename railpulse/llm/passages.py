@@ -26,9 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.llm.chunks import (Chunk, answered, bucket_count, bucket_edges, look_up, pack, pack_sorted, packed_chunks,
-                                  unpack, unpack_sorted, with_answers)
-from railpulse.llm.common import ragged, stored
+from railpulse.llm.chunks import (Chunk, answered, bucket_count, bucket_edges, by_bucket, look_up, pack, pack_sorted,
+                                  packed_chunks, unpack, unpack_sorted, with_answers)
+from railpulse.llm.common import ragged
 from railpulse.llm.run_index import RunIndex
 
 LENGTH = 50
@@ -37,8 +37,9 @@ GRAM = 16
 STRETCH = 61
 HASH = 0x9E3779B97F4A7C15
 SLICE = 1 << 20
-# Text that one index holds; its working arrays take some 100 times as much.
-INDEX_BYTES = 1 << 20
+# Text that one index holds; its working arrays take some 100 times as much
+# and are fastest where they fit a processor's cache.
+INDEX_BYTES = 1 << 18
 NONE = np.iinfo(np.int64).max
 PIECES = "bucket int, chunk long, n int, anchors binary, sizes binary, firsts binary, data binary"
 
@@ -104,7 +105,10 @@ def _shared(keys: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, list[int
 
 
 def _pieces(buckets: int):
-    """For each chunk its distinct shared stretches by bucket, and in bucket -1 where they stand."""
+    """For each chunk its distinct shared stretches by bucket.
+
+    Where they stand travels along in a bucket beyond the last one.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
@@ -124,7 +128,8 @@ def _pieces(buckets: int):
                 _, once = np.unique(text, return_index=True)
                 edges = bucket_edges(anchor[once], buckets)
                 texts, sizes = list(seen), size[once]
-                rows = [(-1, row["chunk"], len(text), b"", pack(text.astype("<u4")), pack(start.astype("<u4")), b"")]
+                rows = [(buckets + row["chunk"] % buckets, row["chunk"], len(text), None, pack(text.astype("<u4")),
+                         pack(start.astype("<u4")), None)]
                 for b, (x, y) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist())):
                     if y > x:
                         rows.append((b, row["chunk"], y - x, pack_sorted(anchor[once[x:y]]), pack(sizes[x:y].astype("u1")),
@@ -151,6 +156,9 @@ def first_documents(texts: list[bytes], ids: np.ndarray) -> np.ndarray:
 
 def _find(asked: pa.Table) -> pa.Table:
     """The first documents of all windows of a bucket's stretches, packed per chunk."""
+    if asked["data"].null_count:  # the places of stretches
+        return asked.select(["chunk", "bucket", "n", "sizes", "firsts"]).rename_columns(
+            ["chunk", "bucket", "n", "sizes", "found"])
     seen, which, firsts, anchors = {}, [], [], []
     for row in asked.to_pylist():
         sizes = unpack(row["sizes"], row["n"], "u1").astype(np.int64) + LENGTH - 1
@@ -182,11 +190,12 @@ def _find(asked: pa.Table) -> pa.Table:
 def _removed(chunk: Chunk, row: dict) -> tuple[np.ndarray, np.ndarray]:
     """Begin and end of every removed run of bytes, cut where documents meet."""
     gone = np.zeros(len(chunk.data) + 1, np.int32)
-    if row["n_places"]:
-        text, start = unpack(row["texts"], row["n_places"], "<u4"), unpack(row["starts"], row["n_places"], "<u4")
-        sizes = np.concatenate([unpack(a["sizes"], a["n"], "u1") for a in row["answers"]]).astype(np.int64)
-        parts = np.split(sizes, np.cumsum([a["n"] for a in row["answers"]])[:-1])
-        first = np.concatenate([unpack(a["found"], int(p.sum()), "<i8") for a, p in zip(row["answers"], parts)])
+    *answers, places = row["answers"]
+    if answers:
+        text, start = unpack(places["sizes"], places["n"], "<u4"), unpack(places["found"], places["n"], "<u4")
+        parts = [unpack(a["sizes"], a["n"], "u1").astype(np.int64) for a in answers]
+        first = np.concatenate([unpack(a["found"], int(p.sum()), "<i8") for a, p in zip(answers, parts)])
+        sizes = np.concatenate(parts)
         begins = np.cumsum(sizes) - sizes
         for at in range(0, len(text), 50_000):
             some = text[at:at + 50_000]
@@ -228,15 +237,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     character), ``removed``.
     """
     packed = packed_chunks(docs, id_col, text_col, F.lit(False))
-    buckets = bucket_count(packed)
+    buckets = 2 * bucket_count(packed)
     shared = look_up(packed, _ask, _shared, buckets)
-    pieces = stored(with_answers(packed, shared).mapInArrow(_pieces(buckets), PIECES), "stretches")
-    found = (pieces.filter("bucket >= 0").groupBy("bucket")
-             .applyInArrow(_find, "chunk long, bucket int, n int, sizes binary, found binary"))
+    pieces = with_answers(packed, shared).mapInArrow(_pieces(buckets), PIECES)
+    found = by_bucket(pieces, buckets).applyInArrow(_find, "chunk long, bucket int, n int, sizes binary, found binary")
     answers = found.groupBy("chunk").agg(
         F.sort_array(F.collect_list(F.struct("bucket", "n", "sizes", "found"))).alias("answers"))
-    places = pieces.filter("bucket = -1").select("chunk", F.col("n").alias("n_places"), F.col("sizes").alias("texts"),
-                                                 F.col("firsts").alias("starts"))
-    return (packed.join(places, "chunk").join(answers, "chunk", "left")
+    return (packed.join(answers, "chunk")
             .mapInArrow(_cut, "id long, n_bytes long, kept binary, removed array<struct<first:long,end:long>>")
             .withColumnRenamed("id", id_col))
