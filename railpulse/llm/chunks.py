@@ -43,6 +43,14 @@ class Chunk:
         return [self.data[a:b] for a, b in zip(self.starts.tolist(), self.ends.tolist())]
 
 
+def single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one by one, so that a task holds one unpacked chunk at a time."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+            pa.default_memory_pool().release_unused()
+
+
 def packed_chunks(docs: DataFrame, id_col: str, text_col: str, flag: Column, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Pack ``docs`` into a stored table of chunks; ``id_col`` holds integers, null texts become empty.
 
@@ -128,17 +136,16 @@ def look_up(packed: DataFrame, ask: Callable[[Chunk], tuple[np.ndarray, np.ndarr
     row of each bucket carries its ``summary``.
     """
     def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for one in batch.to_pylist():
-                keys, numbers = ask(Chunk(one))
-                edges = bucket_edges(keys, buckets)
-                cuts = [(b, x, y) for b, (x, y) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist())) if y > x]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([b for b, _, _ in cuts], pa.int32()), pa.array([one["chunk"]] * len(cuts), pa.int64()),
-                    pa.array([y - x for _, x, y in cuts], pa.int32()),
-                    pa.array([pack_sorted(keys[x:y]) for _, x, y in cuts], pa.binary()),
-                    pa.array([pack(numbers[x:y].astype("<u4")) for _, x, y in cuts], pa.binary())],
-                    ["bucket", "chunk", "n", "keys", "numbers"])
+        for row in single_rows(batches):
+            keys, numbers = ask(Chunk(row))
+            edges = bucket_edges(keys, buckets)
+            cuts = [(b, x, y) for b, (x, y) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist())) if y > x]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([b for b, _, _ in cuts], pa.int32()), pa.array([row["chunk"]] * len(cuts), pa.int64()),
+                pa.array([y - x for _, x, y in cuts], pa.int32()),
+                pa.array([pack_sorted(keys[x:y]) for _, x, y in cuts], pa.binary()),
+                pa.array([pack(numbers[x:y].astype("<u4")) for _, x, y in cuts], pa.binary())],
+                ["bucket", "chunk", "n", "keys", "numbers"])
 
     def answers(asked: pa.Table) -> pa.Table:
         sizes = asked["n"].to_pylist()

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.llm.chunks import Chunk, answered, bucket_count, look_up, packed_chunks, with_answers
+from railpulse.llm.chunks import Chunk, answered, bucket_count, look_up, packed_chunks, single_rows, with_answers
 from railpulse.llm.common import coded_words
 from railpulse.llm.elias_fano import EliasFano, mapped
 
@@ -141,25 +141,24 @@ def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
     total, distinct = total or 0, distinct or 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                chunk = Chunk(row)
-                t = tokens(chunk)
-                pairs, which = t.pairs()
-                counts = np.empty(len(t.hashes) + len(pairs), np.int64)
-                counts[_keys(t, pairs)[1]] = answered(row)
-                count, pair_count = counts[:len(t.hashes)], counts[len(t.hashes):]
-                seen = pair_count > 0
-                trie = Trie(count, pairs[seen], pair_count[seen], total, distinct, trust)
-                logs = trie.logs(pairs // trie.words, pairs % trie.words)
-                base = np.log10((count + 0.5) / (total + 0.5 * (distinct + 1)))
-                n = len(chunk.ids)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(chunk.ids), pa.array(chunk.flags), pa.array(np.bincount(t.doc, minlength=n)),
-                     pa.array(np.bincount(t.doc, count[t.word] > 0, n).astype(np.int64)),
-                     pa.array(np.full(n, total, np.int64)), pa.array(np.bincount(t.doc, base[t.word], n)),
-                     pa.array(np.bincount(t.doc, logs[which], n))],
-                    ["id", "learnt", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        for row in single_rows(batches):
+            chunk = Chunk(row)
+            t = tokens(chunk)
+            pairs, which = t.pairs()
+            counts = np.empty(len(t.hashes) + len(pairs), np.int64)
+            counts[_keys(t, pairs)[1]] = answered(row)
+            count, pair_count = counts[:len(t.hashes)], counts[len(t.hashes):]
+            seen = pair_count > 0
+            trie = Trie(count, pairs[seen], pair_count[seen], total, distinct, trust)
+            logs = trie.logs(pairs // trie.words, pairs % trie.words)
+            base = np.log10((count + 0.5) / (total + 0.5 * (distinct + 1)))
+            n = len(chunk.ids)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(chunk.ids), pa.array(chunk.flags), pa.array(np.bincount(t.doc, minlength=n)),
+                 pa.array(np.bincount(t.doc, count[t.word] > 0, n).astype(np.int64)),
+                 pa.array(np.full(n, total, np.int64)), pa.array(np.bincount(t.doc, base[t.word], n)),
+                 pa.array(np.bincount(t.doc, logs[which], n))],
+                ["id", "learnt", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return (with_answers(packed, found).mapInArrow(
         run, "id long, learnt boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

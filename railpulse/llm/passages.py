@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.llm.chunks import (Chunk, answered, bucket_count, bucket_edges, by_bucket, look_up, pack, pack_sorted,
-                                  packed_chunks, unpack, unpack_sorted, with_answers)
+                                  packed_chunks, single_rows, unpack, unpack_sorted, with_answers)
 from railpulse.llm.common import ragged
 from railpulse.llm.run_index import RunIndex
 
@@ -110,33 +110,32 @@ def _pieces(buckets: int):
     Where they stand travels along in a bucket beyond the last one.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                chunk = Chunk(row)
-                start, size, anchor, doc = stretches(chunk)
-                keys = np.unique(anchor)
-                shared = keys[answered(row) > 0]
-                keep = np.flatnonzero(np.isin(anchor, shared))
-                keep = keep[np.argsort(anchor[keep], kind="stable")]
-                start, size, anchor, doc = start[keep], size[keep], anchor[keep], doc[keep]
-                seen: dict[bytes, int] = {}
-                data = chunk.data
-                text = np.fromiter((seen.setdefault(data[a:b], len(seen)) for a, b in zip(
-                    start.tolist(), (start + size + LENGTH - 1).tolist())), np.int64, len(start))
-                first = np.full(len(seen), NONE)
-                np.minimum.at(first, text, chunk.ids[doc])
-                _, once = np.unique(text, return_index=True)
-                edges = bucket_edges(anchor[once], buckets)
-                texts, sizes = list(seen), size[once]
-                rows = [(buckets + row["chunk"] % buckets, row["chunk"], len(text), None, pack(text.astype("<u4")),
-                         pack(start.astype("<u4")), None)]
-                for b, (x, y) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist())):
-                    if y > x:
-                        rows.append((b, row["chunk"], y - x, pack_sorted(anchor[once[x:y]]), pack(sizes[x:y].astype("u1")),
-                                     pack(first[x:y]), pa.compress(b"".join(texts[x:y]), codec="zstd", asbytes=True)))
-                kinds = [pa.int32(), pa.int64(), pa.int32(), *[pa.binary()] * 4]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                                 ["bucket", "chunk", "n", "anchors", "sizes", "firsts", "data"])
+        for row in single_rows(batches):
+            chunk = Chunk(row)
+            start, size, anchor, doc = stretches(chunk)
+            keys = np.unique(anchor)
+            shared = keys[answered(row) > 0]
+            keep = np.flatnonzero(np.isin(anchor, shared))
+            keep = keep[np.argsort(anchor[keep], kind="stable")]
+            start, size, anchor, doc = start[keep], size[keep], anchor[keep], doc[keep]
+            seen: dict[bytes, int] = {}
+            data = chunk.data
+            text = np.fromiter((seen.setdefault(data[a:b], len(seen)) for a, b in zip(
+                start.tolist(), (start + size + LENGTH - 1).tolist())), np.int64, len(start))
+            first = np.full(len(seen), NONE)
+            np.minimum.at(first, text, chunk.ids[doc])
+            _, once = np.unique(text, return_index=True)
+            edges = bucket_edges(anchor[once], buckets)
+            texts, sizes = list(seen), size[once]
+            rows = [(buckets + row["chunk"] % buckets, row["chunk"], len(text), None, pack(text.astype("<u4")),
+                     pack(start.astype("<u4")), None)]
+            for b, (x, y) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist())):
+                if y > x:
+                    rows.append((b, row["chunk"], y - x, pack_sorted(anchor[once[x:y]]), pack(sizes[x:y].astype("u1")),
+                                 pack(first[x:y]), pa.compress(b"".join(texts[x:y]), codec="zstd", asbytes=True)))
+            kinds = [pa.int32(), pa.int64(), pa.int32(), *[pa.binary()] * 4]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
+                                             ["bucket", "chunk", "n", "anchors", "sizes", "firsts", "data"])
 
     return run
 
@@ -213,21 +212,20 @@ def _removed(chunk: Chunk, row: dict) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            chunk = Chunk(row)
-            begin, end = _removed(chunk, row)
-            edges = np.searchsorted(begin, np.append(chunk.starts, len(chunk.data) + 1))
-            kept, spans = [], []
-            for a, b, i, j in zip(chunk.starts.tolist(), chunk.ends.tolist(), edges[:-1].tolist(), edges[1:].tolist()):
-                i = j if a == b else i  # an empty text shares its place with the next one
-                gaps = zip([a, *end[i:j].tolist()], [*begin[i:j].tolist(), b])
-                kept.append(b"".join(chunk.data[x:y] for x, y in gaps))
-                spans.append([{"first": x - a, "end": y - a} for x, y in zip(begin[i:j].tolist(), end[i:j].tolist())])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(chunk.ids), pa.array(chunk.ends - chunk.starts), pa.array(kept, pa.binary()),
-                 pa.array(spans, pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())])))],
-                ["id", "n_bytes", "kept", "removed"])
+    for row in single_rows(batches):
+        chunk = Chunk(row)
+        begin, end = _removed(chunk, row)
+        edges = np.searchsorted(begin, np.append(chunk.starts, len(chunk.data) + 1))
+        kept, spans = [], []
+        for a, b, i, j in zip(chunk.starts.tolist(), chunk.ends.tolist(), edges[:-1].tolist(), edges[1:].tolist()):
+            i = j if a == b else i  # an empty text shares its place with the next one
+            gaps = zip([a, *end[i:j].tolist()], [*begin[i:j].tolist(), b])
+            kept.append(b"".join(chunk.data[x:y] for x, y in gaps))
+            spans.append([{"first": x - a, "end": y - a} for x, y in zip(begin[i:j].tolist(), end[i:j].tolist())])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(chunk.ids), pa.array(chunk.ends - chunk.starts), pa.array(kept, pa.binary()),
+             pa.array(spans, pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())])))],
+            ["id", "n_bytes", "kept", "removed"])
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -237,7 +235,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     character), ``removed``.
     """
     packed = packed_chunks(docs, id_col, text_col, F.lit(False))
-    buckets = 2 * bucket_count(packed)
+    buckets = 4 * bucket_count(packed)
     shared = look_up(packed, _ask, _shared, buckets)
     pieces = with_answers(packed, shared).mapInArrow(_pieces(buckets), PIECES)
     found = by_bucket(pieces, buckets).applyInArrow(_find, "chunk long, bucket int, n int, sizes binary, found binary")

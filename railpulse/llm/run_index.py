@@ -42,6 +42,7 @@ class RunIndex:
         length = (tails - self.heads + 1)[by_letter]
         self.step = np.empty(len(self.heads), np.int64)  # where a run's first row goes
         self.step[by_letter] = np.cumsum(length) - length
+        self.next_run = np.searchsorted(self.heads, self.step, side="right") - 1  # the run it goes to
         self.by_letter = by_letter
         self.letter_keys = self.letter[by_letter] * len(self.heads) + by_letter
 
@@ -102,15 +103,14 @@ class RunIndex:
         out = np.cumsum(sizes) - sizes
         length, rows = np.zeros(int(sizes.sum()), np.int64), np.zeros(int(sizes.sum()), np.int64)
         order = np.argsort(-sizes, kind="stable")
-        row, place, size = (np.zeros(len(sizes), np.int64) for _ in range(3))
+        run, row, place, size = (np.zeros(len(sizes), np.int64) for _ in range(4))
         place += self.rows[0]
         runs = len(self.heads)
         for t in range(int(sizes.max(initial=0))):
             live = order[:np.searchsorted(-sizes[order], -t)]  # queries longer than t
             n = len(live)
-            row, place, size = row[:n], place[:n], size[:n]
+            run, row, place, size = run[:n], row[:n], place[:n], size[:n]
             letter = data[ends[live] - 1 - t].astype(np.int64) + 1
-            run = np.searchsorted(self.heads, row, side="right") - 1
             other = np.flatnonzero(self.letter[run] != letter)
             if len(other):
                 at = np.searchsorted(self.letter_keys, letter[other] * runs + run[other])
@@ -121,10 +121,14 @@ class RunIndex:
                 row[other] = np.where(below, self.heads[target], self.tails[target])
                 place[other] = np.where(below, self.head_place[target], self.tail_place[target])
                 size[other] = np.maximum(up_common, down_common)
-            row = self.step[run] + row - self.heads[run]
+            row, run = self.step[run] + row - self.heads[run], self.next_run[run]
+            ahead = np.flatnonzero(row > self.tails[run])
+            while len(ahead):  # a row deep in its run may go to a later run than the first row
+                run[ahead] += 1
+                ahead = ahead[row[ahead] > self.tails[run[ahead]]]
             place, size = place - 1, size + 1
             lost = np.flatnonzero(size <= 0)  # the index lacks this letter: begin anew anywhere
-            row[lost], place[lost], size[lost] = 0, self.rows[0], 0
+            run[lost], row[lost], place[lost], size[lost] = 0, 0, self.rows[0], 0
             length[out[live] + sizes[live] - 1 - t] = size
             rows[out[live] + sizes[live] - 1 - t] = row
         return length, rows
