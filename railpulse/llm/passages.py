@@ -7,8 +7,9 @@ smaller id; matches never cross documents and are judged on the texts as they ca
    so equal windows have equal anchors wherever they stand.  Neighbouring windows mostly share
    one: a stretch.  A corpus-wide lookup tells each chunk which anchors occur in two documents.
 2. Stretches with such anchors are dealt by anchor, each distinct one once per chunk with the
-   least id it has there.  Every bucket builds a run-length index (``run_index``) over its
-   stretches, streams them through it and so finds, window by window, the first document.
+   least id it has there.  Where an anchor's stretches differ, the bucket builds a run-length
+   index (``run_index``) over them, streams them through it and so finds, window by window, the
+   first document; a stretch that always reads the same is one entry and needs no search.
 3. Each chunk gets these answers back and cuts its texts.
 
 A text that many documents share costs one stretch per chunk, whatever their number.
@@ -68,7 +69,9 @@ def stretches(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
             reach *= 2
         least = np.minimum(least[:len(least) - (width - reach)], least[width - reach:])
         place = np.arange(at, at + len(least))
-        doc = np.searchsorted(chunk.ends, place, side="right")
+        low, high = np.searchsorted(chunk.ends, [at, at + len(least) - 1], side="right")
+        edges = np.concatenate([[at], chunk.ends[low:high], [at + len(least)]])
+        doc = np.repeat(np.arange(low, high + 1), np.diff(edges))
         inside = place + LENGTH <= chunk.ends[doc]
         new = np.concatenate([[True], (least[1:] != least[:-1]) | (doc[1:] != doc[:-1]) | ~inside[:-1]]) & inside
         start = np.flatnonzero(new)
@@ -78,7 +81,8 @@ def stretches(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
         parts = -(-size // STRETCH)
         which = np.repeat(np.arange(len(start)), parts)
         skip = STRETCH * (np.arange(len(which)) - np.repeat(np.cumsum(parts) - parts, parts))
-        found.append((at + start[which] + skip, np.minimum(size[which] - skip, STRETCH), least[start[which]],
+        anchor = least[start[which]] * np.uint64(HASH)  # spreads what is small by choice over all buckets
+        found.append((at + start[which] + skip, np.minimum(size[which] - skip, STRETCH), anchor ^ anchor >> np.uint64(32),
                       doc[start[which]]))
     if not found:
         return *[np.zeros(0, np.int64)] * 2, np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -172,15 +176,16 @@ def _find(asked: pa.Table) -> pa.Table:
     anchor[np.concatenate(which)] = np.concatenate(anchors)
     windows = np.fromiter(map(len, texts), np.int64, len(texts)) - LENGTH + 1
     begins = np.cumsum(windows) - windows
-    found = np.empty(int(windows.sum()), np.int64)
+    # A stretch that reads the same wherever its anchor occurs shares no window with another.
+    _, which_anchor, forms = np.unique(anchor, return_inverse=True, return_counts=True)
+    found = np.repeat(ids, windows)
+    order = np.flatnonzero(forms[which_anchor] > 1)
     # Equal windows have equal anchors, so any cut between anchors gives independent indexes.
-    order = np.argsort(anchor, kind="stable")
+    order = order[np.argsort(anchor[order], kind="stable")]
     block = np.cumsum(windows[order] + LENGTH) // INDEX_BYTES
-    new = np.concatenate([[True], anchor[order][1:] != anchor[order][:-1]])
+    new = np.diff(which_anchor[order], prepend=-1) != 0
     block = np.maximum.accumulate(np.where(new, block, 0))
-    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(order)]
-    for a, b in zip(cuts[:-1], cuts[1:]):
-        some = order[a:b]
+    for some in np.split(order, np.flatnonzero(np.diff(block)) + 1) if len(order) else []:
         found[ragged(begins[some], windows[some])] = first_documents([texts[i] for i in some.tolist()], ids[some])
     return pa.table({"chunk": asked["chunk"], "bucket": asked["bucket"], "n": asked["n"], "sizes": asked["sizes"],
                      "found": pa.array([pack(found[ragged(begins[w], windows[w])]) for w in which], pa.binary())})

@@ -42,6 +42,7 @@ class RunIndex:
         length = (tails - self.heads + 1)[by_letter]
         self.step = np.empty(len(self.heads), np.int64)  # where a run's first row goes
         self.step[by_letter] = np.cumsum(length) - length
+        self.shift = self.step - self.heads
         self.next_run = np.searchsorted(self.heads, self.step, side="right") - 1  # the run it goes to
         self.by_letter = by_letter
         self.letter_keys = self.letter[by_letter] * len(self.heads) + by_letter
@@ -53,18 +54,27 @@ class RunIndex:
         padded = np.concatenate([self.text, np.zeros(FIRST_DEPTH, np.int64)])
         for i in range(FIRST_DEPTH):
             key = key << 9 | np.where(self.left > i, padded[i:i + n], 0)
-        depth = FIRST_DEPTH
+        order = np.argsort(key)
+        depth, place = FIRST_DEPTH, np.arange(n)
         while True:
-            order = np.argsort(key)
             sorted_key = key[order]
             rank = np.empty(n, np.int64)
             rank[order] = np.cumsum(np.concatenate([[True], sorted_key[1:] != sorted_key[:-1]]))
             self.ranks = {d: r for d, r in self.ranks.items() if d == 4 * FIRST_DEPTH} | {depth: rank}
             if depth >= longest:
-                return np.argsort(rank * n + np.arange(n))
-            key = rank * (n + 1) + self.rank_at(rank, np.arange(n), depth)
+                return self._by(rank, place)
+            key = rank * (n + 1) + self.rank_at(rank, place, depth)
+            order = self._by(key, place)
             depth *= 2
 
+    @staticmethod
+    def _by(key: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Places by key, then place; sorting both as one number is fastest where it holds them."""
+        bits = len(place).bit_length()
+        if 3 * bits > 62:
+            return np.argsort(key, kind="stable")
+        return np.sort(key << bits | place) & ((1 << bits) - 1)
+
     def rank_at(self, rank: np.ndarray, place: np.ndarray, ahead: int) -> np.ndarray:
         """The rank ``ahead`` characters on, 0 beyond the text's end."""
         inside = self.left[place] > ahead
@@ -106,8 +116,9 @@ class RunIndex:
         run, row, place, size = (np.zeros(len(sizes), np.int64) for _ in range(4))
         place += self.rows[0]
         runs = len(self.heads)
-        for t in range(int(sizes.max(initial=0))):
-            live = order[:np.searchsorted(-sizes[order], -t)]  # queries longer than t
+        longer = np.searchsorted(-sizes[order], -np.arange(int(sizes.max(initial=0))))
+        for t, many in enumerate(longer.tolist()):
+            live = order[:many]  # queries longer than t
             n = len(live)
             run, row, place, size = run[:n], row[:n], place[:n], size[:n]
             letter = data[ends[live] - 1 - t].astype(np.int64) + 1
@@ -121,7 +132,7 @@ class RunIndex:
                 row[other] = np.where(below, self.heads[target], self.tails[target])
                 place[other] = np.where(below, self.head_place[target], self.tail_place[target])
                 size[other] = np.maximum(up_common, down_common)
-            row, run = self.step[run] + row - self.heads[run], self.next_run[run]
+            row, run = row + self.shift[run], self.next_run[run]
             ahead = np.flatnonzero(row > self.tails[run])
             while len(ahead):  # a row deep in its run may go to a later run than the first row
                 run[ahead] += 1
