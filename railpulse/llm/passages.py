@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from railpulse.llm.chunks import (Chunk, answered, bucket_count, bucket_edges, by_bucket, look_up, pack, pack_sorted,
                                   packed_chunks, single_rows, unpack, unpack_sorted, with_answers)
@@ -233,6 +234,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["id", "n_bytes", "kept", "removed"])
 
 
+@F.arrow_udf(T.StringType())
+def whole_characters(kept: pa.Array) -> pa.Array:
+    """Remaining bytes as text, without the halves of characters that a cut went through."""
+    return pa.array([k and k.decode("utf-8", "ignore") for k in kept.to_pylist()], pa.string())
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document's remaining bytes, ``kept``, and its ``removed`` runs (first byte, end).
 

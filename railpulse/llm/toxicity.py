@@ -50,7 +50,7 @@ class Model:
         return -math.expm1(-0.1 * n_words * math.exp(-self.decay * score))
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(np.clip(-self.level - self.slope * evidence, -50, 700)))
+        return 1 / (1 + np.exp(np.maximum(-self.level - self.slope * evidence, -50)))
 
 
 def maximal_segments(places: list[int], weights: list[float], drift: float) -> list[tuple[int, int, float]]:

@@ -31,3 +31,9 @@ def odd_texts(rng: random.Random) -> list[str | None]:
     long_text = prose(rng, 6000)
     return [None, "", "   \n\t ", "word", "word", "two words", "é\U0001f600 café 日本語",
             "Same Text Here again", "same text here AGAIN", long_text, long_text, long_text + " end", "a\x00b \x1c c"]
+
+
+def varied(rng: random.Random, n: int) -> str:
+    """Words of two or three random syllables, so that windows of words hardly repeat."""
+    syllables = ["ba", "ter", "lo", "min", "sa", "ron", "ki", "vel", "du", "pen", "ga", "lis"]
+    return " ".join("".join(rng.choices(syllables, k=rng.choice((2, 3)))) for _ in range(n))
