@@ -13,8 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UPDATED_AT_PATTERN = "yyyyMMdd'T'HHmmss"
-UPDATED_AT_SHAPE = r"^[0-9]{8}T[0-9]{6}$"
-STOP_TIME_SHAPE = r"^[0-9]{6}$"
+UPDATED_AT_SHAPE = r"^[0-9]{8}T[0-9]{6}\z"
+STOP_TIME_SHAPE = r"^[0-9]{6}\z"
 DAY_MICROS = 86_400_000_000
 
 

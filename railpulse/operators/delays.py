@@ -92,4 +92,4 @@ def malformed_stop_times(log: DataFrame) -> DataFrame:
         F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col("stop.times")[f].alias("value"))
                             for f in fields])).alias("cell"))
     return (cells.select("seq", "stop_pos", "cell.field", "cell.value")
-            .filter(F.col("value").isNotNull() & ~F.col("value").rlike(r"^[0-9]{6}$")))
+            .filter(F.col("value").isNotNull() & ~F.col("value").rlike(r"^[0-9]{6}\z")))

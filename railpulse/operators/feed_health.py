@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from railpulse.functions.times import parse_updated_at, utc_day
 from railpulse.operators.scan import prefix_aggregate
-from railpulse.schemas import FEED_PAGE_RAW
+from railpulse.sources.feed_pages import parsed_page
 
 
 
@@ -63,7 +63,7 @@ def fetch_attempt_summary(responses: DataFrame) -> DataFrame:
 
 def page_cap_hits(responses: DataFrame, cap: int = 500) -> DataFrame:
     """Pages that reached the request limit or report more results than they hold."""
-    page = F.from_json("body", FEED_PAGE_RAW)
+    page = parsed_page()
     p = (responses.filter(_ok())
          .select("response_id", "since", "until", page.alias("p"))
          .filter(F.col("p.disruptions").isNotNull())

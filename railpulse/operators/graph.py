@@ -80,7 +80,9 @@ def stationary_rank(edges: DataFrame, damping: float = 0.85, tolerance: float =
              .join(out_weight, "src")
              .select("src", "dst", (F.col("weight") / F.col("_w")).alias("p"))
              .checkpoint())
-    rank = nodes.withColumn("rank", F.lit(1.0 / n)).persist()
+    rank = nodes.withColumn("rank", F.lit(1.0 / max(1, n))).persist()
+    if n == 0:
+        return rank
     for round_no in range(1, max_rounds + 1):
         flow = (moves.join(rank.withColumnRenamed("node", "src"), "src")
                 .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
@@ -94,5 +96,5 @@ def stationary_rank(edges: DataFrame, damping: float = 0.85, tolerance: float =
         rank.unpersist()
         rank = nxt
         if delta < tolerance:
-            break
-    return rank
+            return rank
+    raise RuntimeError(f"ranks did not settle in {max_rounds} rounds")

@@ -120,7 +120,8 @@ checked AS (
               WHEN coalesce(json_array_length(e, '$.impacted_objects'), 0) = 0 THEN 'no_impacted_object'
               WHEN coalesce(json_type(e, '$.impacted_objects[0].pt_object.trip'), 'NULL') = 'NULL'
                 THEN 'missing_trip'
-              WHEN EXISTS (SELECT 1 FROM range(CAST(coalesce(json_array_length(e,
+              WHEN json_extract_string(e, '$.messages[0].text') IS NOT NULL AND
+                   EXISTS (SELECT 1 FROM range(CAST(coalesce(json_array_length(e,
                              '$.impacted_objects[0].impacted_stops'), 0) AS BIGINT)) r(i)
                            WHERE coalesce(json_type(e, '$.impacted_objects[0].impacted_stops[' || r.i
                                           || '].stop_point.coord'), 'NULL') = 'NULL')

@@ -4,14 +4,15 @@ The feed API answers ``[since, until)`` slices of update time with at most ``cou
 records and no paging.  This source cuts time into adjoining slices of
 ``slice_seconds``; each micro-batch covers the slices between the last offset and
 now, one input partition per slice, fetched on the executors in parallel.  A failed
-request is retried on the same slice (up to ``max_attempts``, pausing
-``retry_pause_ms``), and every attempt is landed as a row, in the layout of the
+request is retried on the same slice until it succeeds (pausing ``retry_pause_ms``; with
+``max_attempts`` set the slice is left after so many failures), a slice whose page is full is
+fetched again in halves, so that no record beyond the limit is lost, and every attempt is landed as a row, in the layout of the
 stored ``feed_responses`` table, so the feed queries apply unchanged.  The offset
 is the ``until`` of the last slice, so a restart resumes where it stopped.
 
 Options: ``url_template`` (with ``{since}``, ``{until}`` and ``{count}``), ``start``
 (``yyyyMMdd'T'HHmmss``, default one slice before now), ``end`` (stop there; for
-backfills), ``slice_seconds`` (120), ``count`` (500), ``max_attempts`` (5),
+backfills), ``slice_seconds`` (120), ``count`` (500), ``max_attempts`` (none),
 ``retry_pause_ms`` (550), ``user`` and ``password`` (basic auth), ``timeout_seconds``.
 """
 
@@ -19,6 +20,8 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
+import itertools
+import json
 import sys
 import time
 import urllib.error
@@ -51,19 +54,30 @@ class SliceRange(InputPartition):
         self.until = until
 
 
+def _is_full(body: str, count: int) -> bool:
+    """Whether a page holds as many records as were asked for."""
+    try:
+        return len(json.loads(body)["disruptions"]) >= count
+    except (ValueError, KeyError, TypeError):
+        return False
+
+
 def fetch_slice(options: dict, since: str, until: str, clock=None, sleep=time.sleep):
     """Fetch one slice with retries; yields one landed row per attempt."""
     clock = clock or (lambda: dt.datetime.now(dt.timezone.utc))
-    url = options["url_template"].format(since=since, until=until, count=int(options.get("count", 500)))
+    count = int(options.get("count", 500))
+    url = options["url_template"].format(since=since, until=until, count=count)
     headers = {}
     if options.get("user"):
         token = base64.b64encode(f"{options['user']}:{options.get('password', '')}".encode()).decode()
         headers["Authorization"] = f"Basic {token}"
-    attempts = int(options.get("max_attempts", 5))
+    attempts = range(int(options["max_attempts"])) if options.get("max_attempts") else itertools.count()
     pause = int(options.get("retry_pause_ms", 550)) / 1000.0
     timeout = float(options.get("timeout_seconds", 30))
-    base_id = int(_parse(since).timestamp()) * 64
-    for attempt in range(attempts):
+    first, last = _parse(since), _parse(until)
+    # Attempts on slices with one start are told apart by their length.
+    base_id = (int(first.timestamp()) * 100_000 + int((last - first).total_seconds()) % 100_000) * 1000
+    for attempt in attempts:
         requested = clock()
         status, body = None, None
         try:
@@ -75,8 +89,12 @@ def fetch_slice(options: dict, since: str, until: str, clock=None, sleep=time.sl
             body = err.read().decode("utf-8", errors="replace")
         except (urllib.error.URLError, OSError):
             status, body = None, None
-        yield (base_id + attempt, since, until, requested.replace(tzinfo=None), status, body)
+        yield (base_id + min(attempt, 999), since, until, requested.replace(tzinfo=None), status, body)
         if status == 200:
+            half = first + dt.timedelta(seconds=int((last - first).total_seconds()) // 2)
+            if half > first and _is_full(body, count):
+                yield from fetch_slice(options, since, _text(half), clock, sleep)
+                yield from fetch_slice(options, _text(half), until, clock, sleep)
             return
         sleep(pause)
 
@@ -94,7 +112,9 @@ class FeedStreamReader(DataSourceStreamReader):
 
     def latestOffset(self) -> dict:
         now = dt.datetime.now(dt.timezone.utc)
-        limit = min(now, self.end) if self.end else now
+        if self.end and now >= self.end:
+            return {"until": _text(self.end)}  # the last slice may be shorter
+        limit = now
         whole = int((limit - self.start) / self.step)
         return {"until": _text(self.start + whole * self.step)}
 

@@ -1,8 +1,8 @@
 """Landed feed responses to normalised disruption records.
 
 A status-200 response body is a JSON page ``{"pagination": ..., "disruptions": [...]}``.
-The page is parsed once with an explicit schema (``schemas.FEED_DISRUPTION``); the
-elements are then mapped field by field to the disruption record:
+Its elements are parsed one by one with an explicit schema (``schemas.FEED_DISRUPTION``) and
+mapped field by field to the disruption record:
 
 * name and priority come from ``severity``; priority is kept as text whether the
   feed sends a number or a string;
@@ -25,10 +25,6 @@ from pyspark.sql import types as T
 
 from railpulse.schemas import FEED_DISRUPTION, FEED_PAGE_RAW, FEED_STOP
 
-TYPED_PAGE = T.StructType([
-    T.StructField("pagination", T.StructType([T.StructField("total_result", T.StringType())])),
-    T.StructField("disruptions", T.ArrayType(FEED_DISRUPTION)),
-])
 # Largest page the feed API returns (``count`` per request); used to build ``seq``.
 MAX_PAGE_ITEMS = 1000
 
@@ -37,41 +33,53 @@ def successful(responses: DataFrame) -> DataFrame:
     return responses.filter(F.col("http_status") == 200)
 
 
+def parsed_page(body: str = "body") -> Column:
+    """The page of a response, elements as JSON text; null unless the body is one JSON object.
+
+    The body is read as the only entry of a list, so text after its closing brace is an error.
+    """
+    listed = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), T.ArrayType(FEED_PAGE_RAW))
+    return F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
+
+
+def _elements(responses: DataFrame) -> DataFrame:
+    return (successful(responses)
+            .select("response_id", "since", "until", "requested_at", parsed_page()["disruptions"].alias("d"))
+            .select("response_id", "since", "until", "requested_at", F.posexplode("d").alias("pos", "element")))
+
+
 def unnest_pages(responses: DataFrame) -> DataFrame:
     """One row per disruption element of each status-200 page, as raw JSON text."""
-    page = F.from_json("body", FEED_PAGE_RAW)
-    return (successful(responses)
-            .select("response_id", page["disruptions"].alias("d"))
-            .select("response_id", F.posexplode("d").alias("pos", "element")))
+    return _elements(responses).select("response_id", "pos", "element")
 
 
 def page_elements(responses: DataFrame) -> DataFrame:
     """Typed elements of every status-200 page with a disruptions array.
 
-    Columns: response_id, since, until, requested_at, pos, e (the typed element).
+    Columns: response_id, since, until, requested_at, pos, e (the typed element).  Each element
+    is read on its own, so one that is no object costs only itself.
     """
-    page = F.from_json("body", TYPED_PAGE)
-    return (successful(responses)
-            .select("response_id", "since", "until", "requested_at", page["disruptions"].alias("d"))
-            .select("response_id", "since", "until", "requested_at", F.posexplode("d").alias("pos", "e")))
+    return _elements(responses).withColumn("e", F.from_json("element", FEED_DISRUPTION)).drop("element")
 
 
 def reject_reason(e: Column) -> Column:
-    """First failing check of an element, or null when it can be normalised."""
+    """First failing check of an element, or null when it can be normalised.
+
+    Stops are read, and checked, only when the first message has a text.
+    """
     first_object = F.get(e["impacted_objects"], 0)
     stops = first_object["impacted_stops"]
     return (F.when(e["severity"].isNull(), F.lit("missing_severity"))
             .when(F.coalesce(F.size(e["impacted_objects"]), F.lit(-1)) <= 0, F.lit("no_impacted_object"))
             .when(first_object["pt_object"]["trip"].isNull(), F.lit("missing_trip"))
-            .when(F.coalesce(F.exists(stops, lambda s: s["stop_point"]["coord"].isNull()), F.lit(False)),
+            .when(F.get(e["messages"], 0)["text"].isNotNull() & F.coalesce(F.exists(stops, lambda s: s["stop_point"]["coord"].isNull()), F.lit(False)),
                   F.lit("missing_coord")))
 
 
 def feed_rejects(responses: DataFrame) -> DataFrame:
     """Status-200 bodies and elements that cannot be normalised, with a reason."""
-    page = F.from_json("body", FEED_PAGE_RAW)
     bad_bodies = (successful(responses)
-                  .filter(page["disruptions"].isNull())
+                  .filter(parsed_page()["disruptions"].isNull())
                   .select("response_id", F.lit(None).cast("int").alias("pos"),
                           F.lit("body_not_json").alias("reason")))
     bad_elements = (page_elements(responses)
@@ -99,6 +107,12 @@ def stop_times(s: Column, independent_times: bool = False) -> Column:
         F.when(detour == "true", F.lit(True)).when(detour == "false", F.lit(False)).alias("is_detour"))
 
 
+def plain_number(c: Column) -> Column:
+    """Numbers written with an exponent, such as ``-3.05E-4``, in plain decimal form."""
+    plain = F.regexp_replace(c.try_cast("decimal(38,20)").cast("string"), r"\.?0+\z", "")
+    return F.when(c.rlike(r"^-?[0-9.]+[eE][+-]?[0-9]+\z"), F.coalesce(plain, c)).otherwise(c)
+
+
 def normalize_disruptions(responses: DataFrame, independent_times: bool = False) -> DataFrame:
     """Normalised disruption records of all status-200 pages (rejects left out).
 
@@ -119,7 +133,8 @@ def normalize_disruptions(responses: DataFrame, independent_times: bool = False)
     def stop(s: Column) -> Column:
         point = s["stop_point"]
         return F.struct(point["id"].alias("id"), point["name"].alias("name"),
-                        point["coord"]["lat"].alias("latitude"), point["coord"]["lon"].alias("longitude"),
+                        plain_number(point["coord"]["lat"]).alias("latitude"),
+                        plain_number(point["coord"]["lon"]).alias("longitude"),
                         stop_times(s, independent_times).alias("times"))
 
     return el.select(

@@ -12,11 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from railpulse.schemas import DISRUPTION, LOG_KEY
 
 # Upper bound on partitions of one topic; ``seq`` = offset * MAX_PARTITIONS + partition.
-MAX_PARTITIONS = 1024
+MAX_PARTITIONS = 1 << 20
+# Where the parser puts a value that is not a JSON record.
+CORRUPT = "_not_json"
+VALUE = T.StructType([*DISRUPTION.fields, T.StructField(CORRUPT, T.StringType())])
 
 
 def drop_null_records(records: DataFrame) -> DataFrame:
@@ -39,7 +43,7 @@ def decode_records(records: DataFrame) -> DataFrame:
         F.from_json(utf8_text("key"), LOG_KEY)["id"].alias("key_id"),
         seq.cast("long").alias("seq"),
         F.col("timestamp").alias("ingest_ts"),
-        F.from_json(utf8_text("value"), DISRUPTION).alias("v"))
+        F.from_json(utf8_text("value"), VALUE, {"columnNameOfCorruptRecord": CORRUPT}).alias("v"))
 
 
 def raw_log_from_records(records: DataFrame) -> DataFrame:
@@ -47,11 +51,11 @@ def raw_log_from_records(records: DataFrame) -> DataFrame:
 
     Records whose value does not parse are left out; see ``undecodable_records``.
     """
-    d = decode_records(records).filter(F.col("v").isNotNull())
-    return d.select("seq", "ingest_ts", "v.*")
+    d = decode_records(records).filter(F.col("v").isNotNull() & F.col(f"v.{CORRUPT}").isNull())
+    return d.select("seq", "ingest_ts", "v.*").drop(CORRUPT)
 
 
 def undecodable_records(records: DataFrame) -> DataFrame:
     """Non-null records whose value is not a JSON disruption record."""
-    return (decode_records(records).filter(F.col("v").isNull())
+    return (decode_records(records).filter(F.col("v").isNull() | F.col(f"v.{CORRUPT}").isNotNull())
             .select("partition", "offset", F.lit("value_not_json").alias("reason")))

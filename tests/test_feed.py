@@ -137,3 +137,45 @@ def test_slice_selection(spark, responses):
     n = len(CASES)
     assert rows[("sz", "uz")] == (n + 2, 2, 1)
     assert ("sw", "uw") not in rows
+
+
+def page(response_id, body):
+    t0 = dt.datetime(2019, 7, 1, tzinfo=dt.timezone.utc)
+    return (response_id, "s", "u", t0, 200, body)
+
+
+def test_one_bad_element_costs_only_itself(spark):
+    far = variant(lambda d: stop0(d)["stop_point"].update(coord={"lat": 48.5, "lon": -0.000305}))
+    no_text = variant(lambda d: (d.pop("messages"), stop0(d)["stop_point"].pop("coord")) and None)
+    good = json.dumps({"disruptions": [BASE, "text", far, 7, no_text]})
+    rows = spark.createDataFrame(
+        [page(0, good), page(1, json.dumps({"disruptions": [BASE]}) + " trailing"), page(2, good + "," + good)],
+        "response_id bigint, since string, until string, requested_at timestamp, http_status int, body string")
+    normal = {(r.response_id, r.pos): r for r in P.normalize_disruptions(rows).collect()}
+    assert set(normal) == {(0, 0), (0, 2), (0, 4)}
+    assert normal[0, 2].stops[0].longitude == "-0.000305"
+    assert {(r.response_id, r.pos, r.reason) for r in P.feed_rejects(rows).collect()} == {
+        (0, 1, "missing_severity"), (0, 3, "missing_severity"), (1, None, "body_not_json"), (2, None, "body_not_json")}
+    assert P.unnest_pages(rows).count() == 5
+
+
+def test_values_that_are_no_records_are_set_aside(spark):
+    from railpulse.sources.log_records import raw_log_from_records, undecodable_records
+    t0 = dt.datetime(2019, 7, 1, tzinfo=dt.timezone.utc)
+    values = ['{"id": "D1", "message": "m"}', '{"id": "D2", "mess', "no json", '{"id": "D3", "priority": 4}']
+    rows = spark.createDataFrame([(b'{"id": "D"}', v.encode(), 2000 + i, 5, t0) for i, v in enumerate(values)],
+                                 "key binary, value binary, partition int, offset long, timestamp timestamp")
+    found = raw_log_from_records(rows).collect()
+    assert {r.id for r in found} == {"D1", "D3"} and len({r.seq for r in found}) == 2
+    assert {r.partition for r in undecodable_records(rows).collect()} == {2001, 2002}
+
+
+def test_shapes_end_with_the_text(spark):
+    from pyspark.sql import functions as F
+    from railpulse.functions.text import is_coordinate
+    from railpulse.functions.times import STOP_TIME_SHAPE, parse_updated_at
+    row = spark.range(1).select(
+        F.lit("101500\n").rlike(STOP_TIME_SHAPE), parse_updated_at(F.lit("20240305T100000\n")).isNotNull(),
+        is_coordinate(F.lit("48.85\n"), 90), F.lit("101500").rlike(STOP_TIME_SHAPE),
+        parse_updated_at(F.lit("20240305T100000")).isNotNull(), is_coordinate(F.lit("48.85"), 90)).first()
+    assert tuple(row) == (False, False, False, True, True, True)

@@ -83,3 +83,36 @@ def test_keyed_records_carry_the_composite_key(spark, sf_small):
     keys = [_json.loads(bytes(r.key).decode()) for r in recs]
     assert all(set(k) == {"name", "text"} for k in keys)
     assert len({(k["name"], k["text"]) for k in keys}) == stats
+
+
+def test_failed_and_full_slices_lose_nothing(monkeypatch):
+    """A feed made up for the test: one record a second, two per page, and six failures at first."""
+    import io
+    import json
+    import urllib.error
+    from urllib.parse import parse_qs, urlparse
+
+    from railpulse.sources import feed_api
+
+    asked = []
+
+    def respond(request, timeout):
+        asked.append(request.full_url)
+        if len(asked) <= 6:
+            raise urllib.error.URLError("down")
+        query = {k: v[0] for k, v in parse_qs(urlparse(request.full_url).query).items()}
+        seconds = range(int(query["since"][-2:]), int(query["until"][-2:]))
+        return io.BytesIO(json.dumps({"disruptions": [{"id": s} for s in seconds][:2]}).encode())
+
+    monkeypatch.setattr(feed_api.urllib.request, "urlopen", respond)
+    options = {"url_template": "http://feed.invalid/?since={since}&until={until}", "count": "2"}
+    rows = list(feed_api.fetch_slice(options, "20240304T000000", "20240304T000007", sleep=lambda s: None))
+    found = {d["id"] for r in rows if r[4] == 200 for d in json.loads(r[5])["disruptions"]}
+    assert found == set(range(7)) and len({r[0] for r in rows}) == len(rows)
+
+
+def test_last_slice_reaches_the_end():
+    from railpulse.sources.feed_api import FeedStreamReader
+    reader = FeedStreamReader({"url_template": "x", "start": "20240304T000000", "end": "20240304T000500"})
+    parts = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    assert [p.until for p in parts] == ["20240304T000200", "20240304T000400", "20240304T000500"]
