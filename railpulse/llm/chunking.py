@@ -15,12 +15,12 @@ of them and any other are not (0).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame
 
 from railpulse.llm.common import byte_texts, in_slices
 
@@ -73,14 +73,6 @@ def _hex_prints(texts: list[bytes]) -> list[str]:
     return [records[16 * a:16 * b] for a, b in zip([0, *stop], stop)]
 
 
-@F.arrow_udf(T.StringType())
-def fingerprint(texts: pa.Array) -> pa.Array:
-    """The fingerprint of each text."""
-    batch = pa.RecordBatch.from_arrays([texts], ["text"])
-    return pa.array([p for part in in_slices([batch], "text") for p in _hex_prints(byte_texts(part["text"]))],
-                    pa.string())
-
-
 def containment(a: list[str], b: list[str]) -> np.ndarray:
     """Per pair of fingerprints, common bytes as a share of the shorter text."""
     def records(prints: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,11 +87,23 @@ def containment(a: list[str], b: list[str]) -> np.ndarray:
     return np.where(least > 0, common / np.maximum(least, 1), (total_a == total_b).astype(float))
 
 
-@F.arrow_udf(T.DoubleType())
-def _likeness(a: pa.Array, b: pa.Array) -> pa.Array:
-    return pa.array(containment(a.to_pylist(), b.to_pylist()))
+def compared(docs: DataFrame, prints: dict[str, str], pairs: dict[str, tuple[str, str]]) -> DataFrame:
+    """``docs`` with fingerprints in the place of texts, and how alike they are.
+
+    ``prints`` names the text column of each new fingerprint column, ``pairs`` the two
+    fingerprints of each new likeness column (0 to 1).
+    """
+    kept = docs.drop(*prints.values())
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema]
+    fields += [f"`{c}` string" for c in prints] + [f"`{c}` double" for c in pairs]
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in in_slices(batches, next(iter(prints.values()))):
+            found = {c: _hex_prints(byte_texts(part[text])) for c, text in prints.items()}
+            alike = [pa.array(containment(found[a], found[b])) for a, b in pairs.values()]
+            rest = part.drop_columns(list(prints.values()))
+            yield pa.RecordBatch.from_arrays(
+                [*rest.columns, *(pa.array(f, pa.string()) for f in found.values()), *alike],
+                [*rest.schema.names, *prints, *pairs])
 
-def likeness(a: Column | str, b: Column | str) -> Column:
-    """Containment of two fingerprints, 0 to 1; a null one counts as empty."""
-    return _likeness(F.coalesce(a, F.lit("")), F.coalesce(b, F.lit("")))
+    return docs.mapInArrow(run, ", ".join(fields))

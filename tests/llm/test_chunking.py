@@ -6,7 +6,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from railpulse.llm import chunking
 from tests.llm.builders import odd_texts, varied
@@ -40,8 +39,9 @@ def test_likeness(spark):
     base, other = varied(rng, 500), varied(rng, 500)
     pairs = [(base, base), (base, "moved " + base), (base, base[:len(base) * 3 // 4] + other), (base, other),
              (base, base[:2000]), (None, ""), ("", base)]
-    rows = spark.createDataFrame(pairs, "a string, b string").select(
-        chunking.fingerprint("a").alias("a"), chunking.fingerprint("b").alias("b"))
-    found = [r[0] for r in rows.select(chunking.likeness(F.col("a"), F.col("b"))).collect()]
+    frame = spark.createDataFrame(pairs, "a string, b string").coalesce(1)
+    rows = chunking.compared(frame, {"x": "a", "y": "b"}, {"near": ("x", "y")}).collect()
+    assert rows[0].x == rows[0].y == rows[1].x and rows[5].x == ""
+    found = [r.near for r in rows]
     assert found[0] == 1 and found[5] == 1 and found[6] == 0 and found[3] == pytest.approx(0, abs=0.01)
     assert found[1] > 0.9 and 0.6 < found[2] < 0.8 and found[4] > 0.85
