@@ -31,6 +31,8 @@ PRIOR_WORDS = 1000.0
 # The lexicon holds words at least this many standard deviations above zero that occur in at
 # least this share of toxic documents, so its size is bounded by their length.
 LEAST_Z, LEAST_SHARE, LEAST_DOCS = 3.0, 0.005, 3
+# With many labels a slight preference is certain too; entries need at least this log-odds.
+LEAST_WEIGHT = 2.5
 DRIFT = 0.3
 SIGNIFICANT = 0.01
 BEGINNINGS = (4, 5, 6, 7)
@@ -146,7 +148,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     lexicon = (counts.filter(F.col("docs") >= max(LEAST_DOCS, LEAST_SHARE * n_docs.get(True, 0)))
                .select("word", (odds("toxic", n_toxic) - odds("other", n_other)).alias("weight"), spread.alias("spread"),
                        ((F.col("other") + prior) / (n_other + PRIOR_WORDS)).alias("share"))
-               .filter(F.col("weight") > LEAST_Z * F.col("spread")).collect())
+               .filter(F.col("weight") > F.greatest(F.lit(LEAST_WEIGHT), LEAST_Z * F.col("spread"))).collect())
     weights = {r.word: r.weight for r in lexicon}
     share, weight = np.array([r.share for r in lexicon]), np.array([r.weight for r in lexicon])
     if not weights:
