@@ -45,6 +45,8 @@ SCRIPTS = {0x0370: "greek", 0x0400: "cyrillic", 0x0530: "other", 0x0590: "hebrew
 BAND_WIDTH = 10.0
 LEAST_BAND = {"chars_per_token": 0.1, "byte_share": 0.05, "token_entropy": 0.03}
 BLOCK = 128
+# At this many characters the accepted distance is 1.4 times that of a long text.
+SHORT_CHARS = 120.0
 
 
 def _duplicate_lines(text: bytes) -> int:
@@ -167,7 +169,7 @@ def base_failed() -> Column:
 
 
 def bands(measured: DataFrame, width: float = BAND_WIDTH) -> DataFrame:
-    """One row per ``band`` (a language, or a script): the accepted range of each measure.
+    """One row per ``band`` (a language, or a script): each measure's median and accepted distance.
 
     Only documents that pass the plain counts set the bands; the medians come from mergeable
     sketches, so no group is gathered in one task.
@@ -178,8 +180,7 @@ def bands(measured: DataFrame, width: float = BAND_WIDTH) -> DataFrame:
             .agg(*[F.percentile_approx(F.abs(F.col(m) - F.col(f"{m}_mid")), 0.5, 1000).alias(f"{m}_away")
                    for m in MEASURES]))
     reach = {m: F.greatest(F.lit(width) * F.col(f"{m}_away"), F.lit(LEAST_BAND[m])) for m in MEASURES}
-    return away.select("band", *[(F.col(f"{m}_mid") - reach[m]).alias(f"{m}_low") for m in MEASURES],
-                       *[(F.col(f"{m}_mid") + reach[m]).alias(f"{m}_high") for m in MEASURES])
+    return away.select("band", *[f"{m}_mid" for m in MEASURES], *[reach[m].alias(f"{m}_reach") for m in MEASURES])
 
 
 def judge(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_id", text_col: str = "text",
@@ -193,8 +194,10 @@ def judge(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc
                       .withColumn("band", F.coalesce(F.concat(F.lit("language "), "language"),
                                                      F.concat(F.lit("script "), "script"))), "fertility")
     inside = F.lit(True)
+    # The measures of few words vary more by chance.
+    short = F.sqrt(1 + SHORT_CHARS / F.greatest(F.col("word_chars"), F.lit(1)))
     for m in MEASURES:
-        inside = inside & F.col(m).between(F.col(f"{m}_low"), F.col(f"{m}_high"))
+        inside = inside & (F.abs(F.col(m) - F.col(f"{m}_mid")) <= F.col(f"{m}_reach") * short)
     return (measured.join(bands(measured, width), "band", "left")
             .withColumn("base_failed", base_failed())
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False))))
