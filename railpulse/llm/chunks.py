@@ -51,7 +51,8 @@ def single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             pa.default_memory_pool().release_unused()
 
 
-def packed_chunks(docs: DataFrame, id_col: str, text_col: str, flag: Column, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def packed_chunks(docs: DataFrame, id_col: str, text_col: str, flag: Column,
+                  chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Pack ``docs`` into a stored table of chunks; ``id_col`` holds integers, null texts become empty.
 
     The table is bucketed by chunk, so joining answers to it moves the answers, not the texts.
@@ -69,7 +70,8 @@ def packed_chunks(docs: DataFrame, id_col: str, text_col: str, flag: Column, chu
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, held, ids, flags, texts = 0, 0, [], [], []
         for batch in batches:
-            for i, flagged, text in zip(batch["_id"].to_pylist(), batch["_flag"].to_pylist(), byte_texts(batch["_text"])):
+            columns = batch["_id"].to_pylist(), batch["_flag"].to_pylist(), byte_texts(batch["_text"])
+            for i, flagged, text in zip(*columns):
                 ids.append(i)
                 flags.append(bool(flagged))
                 texts.append(text)
