@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from railpulse.functions import delays as D
 from railpulse.functions.times import utc_day
-from railpulse.operators.explode import stop_entries, stop_values
+from railpulse.operators.explode import stop_values
 
 
 def arrival_departure_delays(versions: DataFrame) -> DataFrame:
     """Arrival and departure delay (clock mode) of every stop entry."""
-    return stop_entries(versions).select(
-        "seq", F.col("disruption_id").alias("id"), "stop_pos", "stop_id",
-        D.arrival_delay(F.col("times"), "clock").alias("arrival_delay"),
-        D.departure_delay(F.col("times"), "clock").alias("departure_delay"))
+    both = stop_values(versions, lambda s: F.struct(
+        D.arrival_delay(s["times"], "clock").alias("arrival_delay"),
+        D.departure_delay(s["times"], "clock").alias("departure_delay")), "_both")
+    return both.select("seq", "id", "stop_pos", "stop_id", "_both.*")
 
 
 def stop_delays(versions: DataFrame, mode: str = "clock", *extra: str) -> DataFrame:

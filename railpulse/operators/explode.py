@@ -57,6 +57,7 @@ def version_rows(versions: DataFrame) -> DataFrame:
                            F.col("train.id").alias("train_id"), F.col("train.name").alias("train_name"))
 
 
+CLOCK_TIMES = ("base_departure_time", "base_arrival_time", "new_departure_time", "new_arrival_time")
 STOP_IDENTITY = ("id", "name", "latitude", "longitude")
 
 
@@ -70,6 +71,16 @@ def narrow_stops(df: DataFrame, fields: tuple[str, ...] | list[str] = STOP_IDENT
     return df.withColumn("stops", zipped)
 
 
+def timed_stops(df: DataFrame) -> DataFrame:
+    """Keep only each stop's id and its four clock times, all that a delay needs.
+
+    Like ``narrow_stops``, to be applied before the version filter.
+    """
+    flat = F.arrays_zip(F.col("stops.id").alias("id"), *[F.col(f"stops.times.{t}").alias(t) for t in CLOCK_TIMES])
+    return df.withColumn("stops", F.transform(flat, lambda s: F.struct(
+        s["id"].alias("id"), F.struct(*[s[t].alias(t) for t in CLOCK_TIMES]).alias("times"))))
+
+
 def stop_values(versions: DataFrame, value, name: str, *extra: str) -> DataFrame:
     """One row per stop entry with a value computed from the stop (e.g. its delay).
 

@@ -7,23 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from railpulse.operators import delays as D
 from railpulse.plans.sql_common import (ACCEPTED_VERSIONS_CTE, STOP_ENTRIES_CTE, UTC_DAY, clock_delay, clock_pair,
                                         elapsed_delay)
-from railpulse.plans.unique_log import accepted_versions
+from railpulse.plans.unique_log import accepted_versions, timed_versions
 from railpulse.sources.tables import disruption_log
 
 
 def arrival_departure_delays(spark: SparkSession, base_dir: str) -> DataFrame:
     """Arrival and departure delay of every stop entry, in the report's clock arithmetic."""
-    return D.arrival_departure_delays(accepted_versions(spark, base_dir))
+    return D.arrival_departure_delays(timed_versions(spark, base_dir))
 
 
 def stop_delays(spark: SparkSession, base_dir: str) -> DataFrame:
     """One delay per stop entry: the larger of arrival and departure, after the minute remainder."""
-    return D.stop_delays(accepted_versions(spark, base_dir), "clock")
+    return D.stop_delays(timed_versions(spark, base_dir), "clock")
 
 
 def stop_delays_elapsed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Corrected delay per stop entry: elapsed minutes on a 24-hour clock, across midnight."""
-    return D.stop_delays(accepted_versions(spark, base_dir), "elapsed")
+    return D.stop_delays(timed_versions(spark, base_dir), "elapsed")
 
 
 def delay_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -38,17 +38,17 @@ def delay_report_elapsed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stop_delay_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per stop id: entries, mean, maximum and minimum corrected delay, late entries."""
-    return D.stop_delay_summary(accepted_versions(spark, base_dir))
+    return D.stop_delay_summary(timed_versions(spark, base_dir))
 
 
 def cause_delay_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per message: delayed stop entries with their mean and maximum corrected delay."""
-    return D.cause_delay_summary(accepted_versions(spark, base_dir))
+    return D.cause_delay_summary(timed_versions(spark, base_dir))
 
 
 def train_day_max_delay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per train id and UTC ingest day: accepted versions and the worst corrected delay."""
-    return D.train_day_max_delay(accepted_versions(spark, base_dir))
+    return D.train_day_max_delay(timed_versions(spark, base_dir))
 
 
 def malformed_stop_times(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from railpulse.operators import sketches as K
 from railpulse.plans.sql_common import ACCEPTED_VERSIONS_CTE
 from railpulse.operators.explode import STOP_IDENTITY
-from railpulse.plans.unique_log import accepted_versions
+from railpulse.plans.unique_log import accepted_versions, timed_versions
 from railpulse.sources.tables import disruption_log
 
 
@@ -23,7 +23,7 @@ def approx_distinct_disruptions_daily(spark: SparkSession, base_dir: str) -> Dat
 
 def approx_delay_quantiles_by_stop(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of the corrected delay per stop."""
-    return K.approx_delay_quantiles_by_stop(accepted_versions(spark, base_dir))
+    return K.approx_delay_quantiles_by_stop(timed_versions(spark, base_dir))
 
 
 def heavy_hitter_messages(spark: SparkSession, base_dir: str) -> DataFrame:

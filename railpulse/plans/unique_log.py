@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railpulse.operators import versions as V
-from railpulse.operators.explode import narrow_stops
+from railpulse.operators.explode import narrow_stops, timed_stops
 from railpulse.plans.sql_common import ACCEPTED_VERSIONS_CTE
 from railpulse.sources.tables import disruption_log
 
@@ -22,6 +22,11 @@ def accepted_versions(spark: SparkSession, base_dir: str, stop_fields: tuple[str
     return V.keep_newer_versions(log)
 
 
+def timed_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The unique log with only what delays need of each stop: its id and clock times."""
+    return V.keep_newer_versions(timed_stops(disruption_log(spark, base_dir)))
+
+
 def version_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every raw-log row with whether the version filter passes it and why."""
     return V.version_verdicts(disruption_log(spark, base_dir))

@@ -39,3 +39,15 @@ def test_blocked_version_filter_shuffles_rows_once(spark, sf_small):
     # Exchanges: partial summary, summary by id, and the wide rows by (id, block);
     # a shuffle join of the summary would add one more of the small side.
     assert sum("Exchange hashpartitioning" in ln for ln in lines) <= 4
+
+
+def test_delay_scans_read_only_ids_and_clock_times(spark, sf_small):
+    from railpulse.plans import delays, service
+    for query in (delays.arrival_departure_delays, delays.stop_delays_elapsed, delays.stop_delay_summary,
+                  delays.cause_delay_summary, delays.train_day_max_delay, service.segment_delay_changes):
+        spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+        plan = plan_text(query(spark, sf_small))
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+        stops = plan[plan.index("ReadSchema"):]
+        stops = stops[stops.index("stops:"):].split("\n")[0]
+        assert not any(field in stops for field in ("latitude", "status", "is_detour", "name:"))
