@@ -59,8 +59,8 @@ def _encoder(definition: str):
 
         A run of letters is one unit whose last token, and no other, closes a word.
         """
-        letters = [p for p in parts if closes.any() and (
-            p.isalpha() and (p.isascii() or unicodedata.normalize("NFC", p).lower().isalpha()))]
+        letters = [p for p in parts if p.isalpha() and (
+            p.isascii() or unicodedata.normalize("NFC", p).lower().isalpha())] if suffix else []
         for at in range(0, len(letters), WORDS_PER_CALL):
             some = letters[at:at + WORDS_PER_CALL]
             ids = np.array(tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
