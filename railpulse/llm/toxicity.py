@@ -2,7 +2,8 @@
 
 Labelled documents give each word, and each word beginning (so that inflected forms share
 what is known of their stem), a log-odds weight with an informative Dirichlet prior (its
-share in all labelled documents); those clearly above zero form the lexicon.  A word counts
+share in all labelled documents).  The lexicon holds those that toxic documents clearly
+prefer by a likelihood-ratio test, which also judges words that clean text never has.  A word counts
 with its best entry, a word without one costs a little.  A linear scan finds all maximal segments of
 the running score (Ruzzo and Tompa), so each toxic passage of a long document stands by
 itself.  The best score that clean text of the same length reaches by chance follows an
@@ -28,8 +29,8 @@ from railpulse.llm.common import coded_words, in_slices, labelled_sample, stored
 
 MAX_LABELLED = 20_000
 PRIOR_WORDS = 1000.0
-# The lexicon holds words at least this many standard deviations above zero that occur in at
-# least this share of toxic documents, so its size is bounded by their length.
+# The lexicon holds words whose preference for toxic documents has at least this many standard
+# deviations and that occur in at least this share of them, so its size is bounded by their length.
 LEAST_Z, LEAST_SHARE, LEAST_DOCS = 3.0, 0.005, 3
 # With many labels a slight preference is certain too; entries need at least this log-odds.
 LEAST_WEIGHT = 2.5
@@ -142,13 +143,17 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     n_toxic, n_other = float(totals[0] or 0), float(totals[1] or 0)
     if not n_toxic or not n_other:
         return Model({}, 1.0)
-    prior = F.lit(PRIOR_WORDS / (n_toxic + n_other)) * (F.col("toxic") + F.col("other"))
-    odds = lambda c, n: F.log((F.col(c) + prior) / (n + PRIOR_WORDS - F.col(c) - prior))
-    spread = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("other") + prior))
+    both = F.col("toxic") + F.col("other")
+    prior = F.lit(PRIOR_WORDS / (n_toxic + n_other)) * both
+    # A word that clean text lacks may still turn up there, so it counts as seen once.
+    seen = {"toxic": F.col("toxic") + prior, "other": F.greatest(F.col("other") + prior, F.lit(1.0))}
+    odds = lambda c, n: F.log(seen[c] / (n + PRIOR_WORDS - seen[c]))
+    surprise = lambda c, n: F.col(c) * F.log(F.greatest(F.col(c), F.lit(1)) * (n_toxic + n_other) / (n * both))
+    z = F.sqrt(F.greatest(2 * (surprise("toxic", n_toxic) + surprise("other", n_other)), F.lit(0.0)))
     lexicon = (counts.filter(F.col("docs") >= max(LEAST_DOCS, LEAST_SHARE * n_docs.get(True, 0)))
-               .select("word", (odds("toxic", n_toxic) - odds("other", n_other)).alias("weight"), spread.alias("spread"),
-                       ((F.col("other") + prior) / (n_other + PRIOR_WORDS)).alias("share"))
-               .filter(F.col("weight") > F.greatest(F.lit(LEAST_WEIGHT), LEAST_Z * F.col("spread"))).collect())
+               .select("word", (odds("toxic", n_toxic) - odds("other", n_other)).alias("weight"), z.alias("z"),
+                       (seen["other"] / (n_other + PRIOR_WORDS)).alias("share"))
+               .filter((F.col("weight") > LEAST_WEIGHT) & (F.col("z") > LEAST_Z)).collect())
     weights = {r.word: r.weight for r in lexicon}
     share, weight = np.array([r.share for r in lexicon]), np.array([r.weight for r in lexicon])
     if not weights:

@@ -47,6 +47,19 @@ def test_toxic_passages_are_found(spark):
     assert {r.score for r in toxicity.score(docs, nothing).collect()} == {0.0}
 
 
+def test_rare_insults_count_however_much_clean_text_is_labelled(spark):
+    rng = random.Random(8)
+    texts = [varied(rng, 300) for _ in range(1200)]
+    rare = [f"{a}{b}" for a in ("snarf", "grubn", "plonk", "zwick") for b in ("le", "ik", "ard")]  # made-up insults
+    for i in range(0, 1200, 20):
+        texts[i] += " " + " ".join(rng.sample(rare, 4))
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, int(i % 20 == 0)) for i in range(1200)], "doc_id long, toxic int")
+    model = toxicity.fit(docs, labels)
+    assert sum(w in model.weights for w in rare) >= 10
+    assert not [w for w in model.weights if w.strip("*")[:4] not in {r[:4] for r in rare}]
+
+
 def test_grades_follow_ratings(spark):
     rng = random.Random(5)
     spoil = [lambda w: w, lambda w: w + rng.choice(["", "", "!!"]), lambda w: w + "###"]
