@@ -86,22 +86,23 @@ def _scripts(vocabulary: list[str], codes: np.ndarray, doc: np.ndarray, n_docs:
     return [names[i] for i in votes.argmax(axis=1)]
 
 
-def _block_entropy(ids: np.ndarray, doc: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+def _block_entropy(ids: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """Mean entropy of each document's blocks of tokens, from 0 (all equal) to 1 (all distinct).
 
-    A last part shorter than a block counts only where it is the whole document.
+    The last block ends with the document and overlaps the one before, so that every token
+    counts and all blocks are equally long; only a shorter document has a shorter block.
     """
-    blocks = np.maximum(1, tokens // BLOCK)
-    block_start = np.cumsum(blocks) - blocks
-    place = np.arange(len(ids)) - (np.cumsum(tokens) - tokens)[doc]
-    inside = (place // BLOCK) < blocks[doc]
-    block = (block_start[doc] + place // BLOCK)[inside]
-    keys, repeats = np.unique(block * (1 << 32) + ids[inside], return_counts=True)
-    n_log_n = np.bincount(keys >> 32, repeats * np.log2(repeats), int(blocks.sum()))
-    size = np.bincount(block, minlength=int(blocks.sum()))
+    blocks = np.maximum(1, -(-tokens // BLOCK))
+    first = np.cumsum(blocks) - blocks
+    size = np.repeat(np.minimum(tokens, BLOCK), blocks)
+    place = (np.arange(len(size)) - np.repeat(first, blocks)) * BLOCK
+    start = np.repeat(np.cumsum(tokens) - tokens, blocks) + np.minimum(place, np.repeat(tokens, blocks) - size)
+    block = np.repeat(np.arange(len(size)), size)
+    keys, repeats = np.unique(block * (1 << 32) + ids[ragged(start, size)], return_counts=True)
+    n_log_n = np.bincount(keys >> 32, repeats * np.log2(repeats), len(size))
     log_size = np.log2(np.maximum(size, 2))
     entropy = np.where(size > 1, (log_size - n_log_n / np.maximum(size, 1)) / log_size, 0.0)
-    return np.add.reduceat(entropy, block_start) / blocks
+    return np.add.reduceat(entropy, first) / blocks
 
 
 def measure(texts: list[bytes], tokenizer: sentencepiece.SentencePieceProcessor) -> dict[str, object]:
@@ -133,7 +134,7 @@ def measure(texts: list[bytes], tokenizer: sentencepiece.SentencePieceProcessor)
             "script": _scripts(vocabulary, codes, doc, len(texts)) if len(codes) else ["latin"] * len(texts),
             "chars_per_token": np.where(tokens > 0, per_doc(letters) / tokens, 0.0),
             "byte_share": np.where(tokens > 0, np.bincount(token_doc, is_byte[ids], len(texts)) / tokens, 0.0),
-            "token_entropy": _block_entropy(ids, token_doc, tokens),
+            "token_entropy": _block_entropy(ids, tokens),
         }
 
 

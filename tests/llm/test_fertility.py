@@ -39,5 +39,26 @@ def test_counts_and_verdicts(spark):
     assert not any(rows[at + len(clean) + i].kept for i in range(len(junk)))
 
 
+class WholeWords:
+    """A tokeniser with one piece for each distinct word."""
+
+    def encode(self, words, num_threads):
+        return [[i] for i in range(len(words))]
+
+    def get_piece_size(self):
+        return 1000
+
+    def is_byte(self, piece):
+        return False
+
+
+def test_entropy_covers_closing_tokens():
+    varied = [f"w{i}" for i in range(128)]
+    texts = [varied, varied + ["x"] * 127, varied + ["x"], ["x"] * 127 + varied, varied[:9], ["x"] * 300, []]
+    found = fertility.measure([" ".join(t).encode() for t in texts], WholeWords())["token_entropy"]
+    assert found[0] == found[2] == found[4] == 1 and found[5] == found[6] == 0
+    assert 0.5 <= found[1] < 0.6 and 0.5 <= found[3] < 0.6
+
+
 def test_empty_table(spark):
     assert fertility.judge(documents(spark, [])).count() == 0
