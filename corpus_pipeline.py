@@ -11,8 +11,8 @@ the last return the columns of ``documents``.
    to three times.
 5. ``pack_sequences`` cuts the tokens of all documents into sequences of 2048.
 
-Rows without an id are kept or dropped by their text like any other; rows with equal ids are
-taken for one document until the mix.  An empty table passes through.
+Every row is a document of its own, also without an id or with one that others have: it is
+kept, dropped or cut by its text like any other.  An empty table passes through.
 """
 
 from __future__ import annotations
@@ -21,31 +21,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.llm import fertility, mixing, packing, passages, simhash
+from railpulse.llm.common import stored
 from railpulse.session import scratch_path
 from railpulse.sources.tables import read_table
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is among ``ids``."""
-    wanted = ids.select(F.col("doc_id").alias("_wanted"))
-    return docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_wanted")), "left_semi")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``_key`` in the order of ``doc_id``, rows without an id last.
+
+    Only where ids are missing or repeated are the documents sorted and written to number them.
+    """
+    unclear = docs.groupBy("doc_id").count().filter(F.col("doc_id").isNull() | (F.col("count") > 1))
+    if unclear.isEmpty():
+        return docs.withColumn("_key", F.col("doc_id"))
+    ordered = (docs.withColumn("_at", F.monotonically_increasing_id())
+               .orderBy(F.col("doc_id").asc_nulls_last(), "_at").drop("_at"))
+    return stored(ordered.withColumn("_key", F.monotonically_increasing_id()), "keyed")
+
+
+def _only(keyed: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents whose key is among ``chosen``."""
+    return keyed.join(chosen.select("_key"), "_key", "left_semi").drop("_key")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return _only(docs, fertility.judge(docs).filter("kept"))
+    keyed = _keyed(docs)
+    return _only(keyed, fertility.judge(keyed, id_col="_key").filter("kept"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    groups = simhash.near_duplicates(docs, shingle=3, radius=3)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return _only(docs, first).dropDuplicates(["doc_id"])
+    keyed = _keyed(docs)
+    groups = simhash.near_duplicates(keyed, id_col="_key", shingle=3, radius=3)
+    return _only(keyed, groups.filter(F.col("_key") == F.col("component_id")))
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    cut = (passages.remove_repeats(docs).filter(F.size("removed") > 0).dropDuplicates(["doc_id"])
-           .select(F.col("doc_id").alias("_cut_id"), passages.whole_characters("kept").alias("_left")))
+    keyed = _keyed(docs)
+    cut = (passages.remove_repeats(keyed, id_col="_key").filter(F.size("removed") > 0)
+           .select("_key", passages.whole_characters("kept").alias("_left")))
     text = F.when(F.col("_left").isNull(), F.col("text")).otherwise(F.col("_left"))
-    return (docs.join(cut, F.col("doc_id") == F.col("_cut_id"), "left")
+    return (keyed.join(cut, "_key", "left")
             .filter(F.col("_left").isNull() | F.col("_left").rlike(mixing.WORD))
             .withColumns({"text": text, "n_chars": F.length(text).cast("long")})
             .select(*docs.columns))
