@@ -96,6 +96,15 @@ def late_rows_report(versions: DataFrame, rows_per_block: int | None = None,
                     F.datediff(seen, own).alias("lag_days")))
 
 
+def on_time_versions(versions: DataFrame, rows_per_block: int | None = None,
+                     bounds_from: DataFrame | None = None) -> DataFrame:
+    """Accepted versions without those that ``late_rows_report`` lists."""
+    scanned = prefix_aggregate(versions, [], ["seq"], "ingest_ts", "max", "_seen_ts", inclusive=False,
+                               rows_per_block=rows_per_block, bounds_from=bounds_from)
+    late = F.coalesce(utc_day("ingest_ts") < utc_day("_seen_ts"), F.lit(False))
+    return scanned.filter(~late).drop("_seen_ts")
+
+
 def stage_row_counts(log: DataFrame, marked: DataFrame) -> DataFrame:
     """Rows passing each stage: log, non-null id, accepted, stop entries, delays, reports.
 

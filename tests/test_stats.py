@@ -97,3 +97,13 @@ def test_changelog_bounds_from_the_log_change_nothing(spark, sf_small):
     whole = S.stop_stats_changelog(versions)
     split = S.stop_stats_changelog(versions, rows_per_block=200, bounds_from=log)
     assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
+
+
+def test_late_daily_statistics_leave_out_late_rows(spark, sf_small):
+    from railpulse.plans import quality, statistics, streams
+    late = quality.late_rows_report(spark, sf_small).count()
+    rows = streams.late_daily_stats(spark, sf_small).groupBy("statistic").agg({"number_disruption": "sum"}).collect()
+    counted = {r[0]: r[1] for r in rows}
+    everything = statistics.train_stats_daily(spark, sf_small).agg({"number_disruption": "sum"}).first()[0]
+    assert set(counted) == {"stop_stats_daily", "train_stats_daily", "cause_stats_daily"}
+    assert late > 0 and counted["train_stats_daily"] == everything - late
