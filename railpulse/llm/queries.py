@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.llm import fertility, grading, language, mixing, ngrams, packing, passages, simhash, toxicity
+from railpulse.llm import fertility, grading, importance, language, mixing, ngrams, packing, passages, simhash, toxicity
 from railpulse.llm.common import stored
 from railpulse.sources.tables import read_table
 
@@ -85,3 +85,8 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     return passages.remove_repeats(documents(spark, base_dir)).select(
         "doc_id", "n_bytes", F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["first"])
         .alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def target_draw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A tenth of the longer documents, drawn towards the word distribution of the benchmark texts."""
+    return importance.resample(documents(spark, base_dir), read_table(spark, base_dir, "benchmark"))
