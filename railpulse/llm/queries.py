@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.llm import fertility, grading, importance, language, mixing, ngrams, packing, passages, simhash, toxicity
+from railpulse.llm import (fertility, grading, importance, jaccard, language, mixing, ngrams, packing, passages,
+                           simhash, toxicity)
 from railpulse.llm.common import stored
 from railpulse.sources.tables import read_table
 
@@ -90,3 +91,8 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def target_draw(spark: SparkSession, base_dir: str) -> DataFrame:
     """A tenth of the longer documents, drawn towards the word distribution of the benchmark texts."""
     return importance.resample(documents(spark, base_dir), read_table(spark, base_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share 85 in a hundred of their four-word shingles."""
+    return jaccard.near_duplicates(documents(spark, base_dir), shingle=4, percent=85)
