@@ -38,14 +38,16 @@ from railpulse.session import checkpoint_root
 SHINGLE = 4
 PERCENT = 85
 # Counters for token frequencies, in parts that are summed separately.
-COUNTER_BITS, PART_BITS = 24, 16
-# A token is frequent above this count plus four times the average counter.
-FREQUENT = 32
+COUNTER_BITS, PART_BITS = 25, 16
+# A token is frequent where its counter is so much above the average, and above what chance gives.
+FREQUENT = 6
 # Two linked sets share one token more among the first ones for each so many tokens.
 STEP = 20
 LOOKUP_PARTS = 8
 GROUP_SETS = 1024
 PAIRS_AT_ONCE = 1 << 20
+# Bits of the table that tells which texts are read again.
+ID_BITS = 25
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -94,7 +96,8 @@ def frequent_tokens(texts: DataFrame, size: int) -> np.ndarray:
             yield bits(part, total)
 
     def bits(part: int, total: np.ndarray) -> pa.RecordBatch:
-        marked = np.packbits(total > FREQUENT + 4 * total.mean(), bitorder="little").tobytes()
+        usual = total.mean()
+        marked = np.packbits(total > usual + 6 * usual ** 0.5 + FREQUENT, bitorder="little").tobytes()
         return pa.RecordBatch.from_arrays([pa.array([part]), pa.array([marked])], ["part", "bits"])
 
     out = np.zeros((parts, width // 8), np.uint8)
@@ -272,6 +275,20 @@ def _open_groups(size: int, percent: int):
     return run
 
 
+def _only(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``_id`` may be among ``first`` of ``ids``.
+
+    A bitmap of fixed size decides, so that the join that follows moves few other texts.
+    """
+    slot = lambda c: F.pmod(F.col(c), F.lit(1 << ID_BITS)) + 1
+    bits = (ids.groupBy(F.bitmap_bucket_number(slot("first")).alias("_bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot("first"))).alias("_bits")))
+    at = F.bitmap_bit_position(slot("_id"))
+    byte = F.conv(F.hex(F.substring("_bits", (F.shiftright(at, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (texts.withColumn("_bucket", F.bitmap_bucket_number(slot("_id"))).join(F.broadcast(bits), "_bucket")
+            .filter(F.getbit(byte, (at % 8).cast("int")) == 1).select(*texts.columns))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE,
                     percent: int = PERCENT) -> DataFrame:
     """``id_col``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
@@ -302,7 +319,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     columns = ("home", "block", "asks", "sig", "first")
     read = stored(members.withColumn("asks", F.lit(False)).select(*columns)
                   .unionByName(later.unionByName(others.select(later.columns)).withColumn("asks", F.lit(True)).select(*columns)), "read")
-    links = (read.join(texts.filter("_id IS NOT NULL"), F.col("first") == F.col("_id")).drop("_id")
+    links = (read.join(_only(texts, read), F.col("first") == F.col("_id")).drop("_id")
              .repartition("home", "block").sortWithinPartitions("home", "block", "asks")
              .mapInArrow(_open_groups(shingle, percent), "u long, v long").distinct().checkpoint())
 
