@@ -43,7 +43,8 @@ def _encoder(definition: str):
 
     White space always separates tokens and letters are lower-cased, so each distinct word
     is encoded once; so do letters or digits and closing punctuation, so a word shares its
-    tokens with the same word before a full stop.
+    tokens with the same word before a full stop.  A capital dotted I leaves a combining dot when
+    lower-cased, which the tokenizer joins with what follows; such a word is encoded whole.
     """
     from tokenizers import Tokenizer
 
@@ -74,7 +75,7 @@ def _encoder(definition: str):
 
     def learn(words: list[str]) -> None:
         stems = [w.rstrip(CLOSING) for w in words]
-        stems = [s if s and s[-1].isalnum() else w for s, w in zip(stems, words)]
+        stems = [s if s and s.lower()[-1].isalnum() else w for s, w in zip(stems, words)]
         ends = [w[len(s):] for s, w in zip(stems, words)]
         add([p for p in {*stems, *ends} if p not in known])
         for word, stem, end in zip(words, stems, ends):
@@ -82,7 +83,10 @@ def _encoder(definition: str):
                 known[word] = known[stem] + known[end]
 
     def encode(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
-        words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+        texts = pc.fill_null(texts, "")
+        # A capital and a small letter may combine differently with an accent that follows.
+        marked = pc.match_substring_regex(texts, "[\u0300-\u036f]")
+        words = pc.ascii_split_whitespace(pc.if_else(marked, texts, pc.ascii_lower(texts)))
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(known) > KNOWN_WORDS:

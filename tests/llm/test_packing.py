@@ -25,6 +25,21 @@ def test_repeat_counts_never_overdraw():
     assert used.sum() > 0.8 * histogram.sum()
 
 
+def test_ids_are_the_tokenizers_own():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    tokenizer, encode = Tokenizer.from_str(definition), packing._encoder(definition)
+    rng = random.Random(12)
+    signs = "aZiIİıßẞŒéñΩσς日한٣५7" + "\u0301\u0307\u0327\u200d\u00a0" + ".,;:!?|#$%&*)(-'\"/" + "  \n"
+    texts = ["BELGESİ!", "İ.", "İi̇,"] + ["".join(rng.choices(signs, k=rng.randrange(1, 30))) for _ in range(20_000)]
+    ids, sizes = encode(pa.array(texts))
+    for text, found, size in zip(texts, ids, sizes.tolist()):
+        want = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        assert found == want.tobytes() and size == len(want), repr(text)
+
+
 def test_pieces_cover_every_token_once(spark):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
