@@ -10,6 +10,9 @@ and blocks meet in a join on (source, block); only sizes travel until then.
 Targets: sources share the size of all documents by weight, but none gets more than
 ``max_repeats`` times what it has; the excess goes to the others by weight.
 
+The order of a source's documents follows a hash of their rows, so a rerun on other machines or
+with other file splits gives the same mix.
+
 Edge cases: a null source is a source of its own; null and blank texts have size 0 and
 contribute nothing; repeated rows count each on its own; an empty table gives no pieces.
 """
@@ -29,13 +32,20 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLANK = r"[\x20\x09-\x0D]+"
 BLOCK_WORDS = 128
 SHARDS = 64
+# Slots that one row lists before they are dealt out.
+SLOTS_PER_ROW = 1 << 16
 MAX_REPEATS = 3
 
 
 def sized(docs: DataFrame, source_col: str = "source", text_col: str = "text") -> DataFrame:
-    """``docs`` as a stored table with a row number and each text's number of words."""
+    """Each row of ``docs`` as ``_doc``, with its ``_source``, number of words ``_size`` and place ``_order``.
+
+    ``_row`` is a unique number that differs between runs; store the table before using it twice.
+    """
     size = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
-    return docs.withColumns({"_size": size, "_source": F.col(source_col), "_row": F.monotonically_increasing_id()})
+    return docs.select(F.struct(*docs.columns).alias("_doc"), size.alias("_size"), F.col(source_col).alias("_source"),
+                       F.struct(F.xxhash64(*docs.columns), F.hash(*docs.columns)).alias("_order"),
+                       F.monotonically_increasing_id().alias("_row"))
 
 
 def targets(sizes: dict, weights: dict, max_repeats: float = MAX_REPEATS) -> dict:
@@ -77,7 +87,7 @@ def mixture(sizes: DataFrame, weights: dict | None = None, block: int = BLOCK_WO
             max_repeats: int = MAX_REPEATS, seed: int = 1) -> tuple[DataFrame, DataFrame]:
     """The pieces of the mix, and one row per source.
 
-    ``sizes`` is a stored table of ``_row`` (unique), ``_source`` and ``_size``.  Pieces have
+    ``sizes`` is a stored table of ``_row``, ``_order``, ``_source`` and ``_size``.  Pieces have
     ``_row``, ``first_word``, ``n_words``, ``shard`` and ``repeat`` (how often the source had
     been used up before).  Sources have ``_source``, ``source_size`` and ``target``.  Without
     ``weights`` the sources, in code-point order with null last, weigh 1, 2, 3, repeating.
@@ -102,14 +112,16 @@ def mixture(sizes: DataFrame, weights: dict | None = None, block: int = BLOCK_WO
                 plan.append((source, shard, at, at + count - 1, n, a, b))
             at += count
     planned = spark.createDataFrame(plan, "_source string, shard int, low long, high long, n long, a long, b long")
-    slots = (planned.repartition(F.col("shard"), F.col("_source"))
-             .select("*", F.explode(F.sequence("low", "high")).alias("slot"))
+    slots = (planned.select("_source", "shard", "n", "a", "b", "high", F.explode(F.sequence(
+                 F.col("low"), F.col("high"), F.lit(SLOTS_PER_ROW).cast("long"))).alias("low"))
+             .repartition("shard", "_source", "low")
+             .select("*", F.explode(F.sequence(F.col("low"), F.least("high", F.col("low") + (SLOTS_PER_ROW - 1)))).alias("slot"))
              .select(F.col("_source").alias("_slot_source"), "shard",
                      F.expr("(a * (slot % n) + b) % n").alias("_slot_block"),
                      F.expr("CAST(slot DIV n AS INT)").alias("repeat")))
-    placed = running_total(sizes.filter("_size > 0").select("_row", "_source", "_size")
+    placed = running_total(sizes.filter("_size > 0").select("_row", "_order", "_source", "_size")
                            .withColumn("_key", F.struct(F.col("_source").isNull(), F.coalesce("_source", F.lit("")))),
-                           ["_key"], "_row", F.col("_size"), "_at")
+                           ["_key"], "_order", F.col("_size"), "_at")
     first = F.lit(block) * F.col("_block")
     # Spark takes the exploded slots for as small as their ranges, so it may not choose the join.
     blocks = (placed.select("_row", "_source", "_size", "_at", F.explode(F.sequence(
@@ -142,13 +154,14 @@ def mix(docs: DataFrame, weights: dict | None = None, source_col: str = "source"
     text; of a part, the taken words follow one another, separated by spaces.
     """
     kept = stored(sized(docs, source_col, text_col), "mixing")
-    pieces, _ = mixture(kept.select("_row", "_source", "_size"), weights, block, SHARDS, max_repeats, seed)
+    pieces, _ = mixture(kept.select("_row", "_order", "_source", "_size"), weights, block, SHARDS, max_repeats, seed)
     copies = pieces.groupBy("_row", "repeat").agg(
         F.sum("n_words").alias("_taken"), F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("_parts"))
-    words = F.split(F.regexp_replace(text_col, f"^{BLANK}", ""), BLANK)
+    text = F.col("_doc")[text_col]
+    words = F.split(F.regexp_replace(text, f"^{BLANK}", ""), BLANK)
     part = F.array_join(F.flatten(F.transform("_parts", lambda p: F.slice(
         F.col("_words"), (p["first_word"] + 1).cast("int"), p["n_words"].cast("int")))), " ")
     return (kept.join(copies, "_row")
             .withColumn("_words", F.when(F.col("_taken") < F.col("_size"), words))
-            .withColumn(text_col, F.when(F.col("_taken") < F.col("_size"), part).otherwise(F.col(text_col)))
-            .select(*docs.columns))
+            .withColumn("_part", F.when(F.col("_taken") < F.col("_size"), part).otherwise(text))
+            .select(*[F.col("_part").alias(c) if c == text_col else F.col("_doc")[c].alias(c) for c in docs.columns]))

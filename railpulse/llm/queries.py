@@ -29,7 +29,7 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document a mix with source weights 1, 2, 3, ... takes."""
-    sizes = stored(mixing.sized(documents(spark, base_dir)).select("doc_id", "_row", "_source", "_size"), "sizes")
+    sizes = stored(mixing.sized(documents(spark, base_dir)).select("_doc.doc_id", "_row", "_order", "_source", "_size"), "sizes")
     pieces, sources = mixing.mixture(sizes)
     return (mixing.taken_words(sizes, pieces, sources)
             .select("doc_id", F.col("_size").alias("size"), "source_size", "target", "taken"))

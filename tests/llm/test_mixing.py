@@ -29,7 +29,7 @@ def test_mix_comes_near_its_targets(spark):
     texts = odd_texts(rng) + [prose(rng, rng.randrange(1, 900)) for _ in range(120)]
     sources = [rng.choice(["a", "a", "a", "b", "c", None]) for _ in texts]
     docs = documents(spark, texts, sources)
-    sizes = stored(mixing.sized(docs).select("doc_id", "_row", "_source", "_size"), "test")
+    sizes = stored(mixing.sized(docs).select("_doc.doc_id", "_row", "_order", "_source", "_size"), "test")
     runs = []
     for _ in range(2):
         pieces, per_source = mixing.mixture(sizes, block=32)
@@ -50,7 +50,7 @@ def test_mix_comes_near_its_targets(spark):
 def test_mixed_texts_hold_the_taken_words(spark):
     rng = random.Random(4)
     texts = odd_texts(rng) + [prose(rng, rng.randrange(1, 400)) for _ in range(30)]
-    docs = documents(spark, texts, [rng.choice("ab") for _ in texts]).withColumnRenamed("n_chars", "_at")
+    docs = documents(spark, texts, [rng.choice("ab") for _ in texts]).withColumnRenamed("n_chars", "_taken").withColumnRenamed("lang", "_row")
     rows = mixing.mix(docs, {"a": 1, "b": 3}, block=16).collect()
     copies = defaultdict(list)
     for r in rows:
@@ -63,5 +63,14 @@ def test_mixed_texts_hold_the_taken_words(spark):
         assert sum(t == texts[i] for t in found) >= len(found) - 1
 
 
+def test_mix_does_not_depend_on_file_splits(spark, monkeypatch):
+    rng = random.Random(9)
+    texts = [prose(rng, rng.randrange(1, 120)) for _ in range(150)]
+    docs = documents(spark, texts, [rng.choice("abc") for _ in texts])
+    monkeypatch.setattr(mixing.running_total, "__defaults__", (20,))
+    mixed = [Counter(tuple(r) for r in mixing.mix(docs.repartition(n, "text"), block=16).collect()) for n in (1, 7)]
+    assert mixed[0] == mixed[1]
+
+
 def test_empty_table(spark):
     assert mixing.mix(documents(spark, [])).count() == 0
