@@ -26,42 +26,46 @@ from railpulse.session import scratch_path
 from railpulse.sources.tables import read_table
 
 
+# Added to the documents while a stage works; their own columns keep other names.
+KEY = "_pipeline_key"
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``_key`` in the order of ``doc_id``, rows without an id last.
+    """``docs`` with a unique ``KEY`` in the order of ``doc_id``, rows without an id last.
 
     Only where ids are missing or repeated are the documents sorted and written to number them.
     """
     unclear = docs.groupBy("doc_id").count().filter(F.col("doc_id").isNull() | (F.col("count") > 1))
     if unclear.isEmpty():
-        return docs.withColumn("_key", F.col("doc_id"))
-    ordered = (docs.withColumn("_at", F.monotonically_increasing_id())
-               .orderBy(F.col("doc_id").asc_nulls_last(), "_at").drop("_at"))
-    return stored(ordered.withColumn("_key", F.monotonically_increasing_id()), "keyed")
+        return docs.withColumn(KEY, F.col("doc_id"))
+    ordered = (docs.withColumn("_pipeline_at", F.monotonically_increasing_id())
+               .orderBy(F.col("doc_id").asc_nulls_last(), "_pipeline_at").drop("_pipeline_at"))
+    return stored(ordered.withColumn(KEY, F.monotonically_increasing_id()), "keyed")
 
 
 def _only(keyed: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents whose key is among ``chosen``."""
-    return keyed.join(chosen.select("_key"), "_key", "left_semi").drop("_key")
+    return keyed.join(chosen.select(KEY), KEY, "left_semi").drop(KEY)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     keyed = _keyed(docs)
-    return _only(keyed, fertility.judge(keyed, id_col="_key").filter("kept"))
+    return _only(keyed, fertility.judge(keyed, id_col=KEY).filter("kept"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     keyed = _keyed(docs)
-    groups = simhash.near_duplicates(keyed, id_col="_key", shingle=3, radius=3)
-    return _only(keyed, groups.filter(F.col("_key") == F.col("component_id")))
+    groups = simhash.near_duplicates(keyed, id_col=KEY, shingle=3, radius=3)
+    return _only(keyed, groups.filter(F.col(KEY) == F.col("component_id")))
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     keyed = _keyed(docs)
-    cut = (passages.remove_repeats(keyed, id_col="_key").filter(F.size("removed") > 0)
-           .select("_key", passages.whole_characters("kept").alias("_left")))
-    text = F.when(F.col("_left").isNull(), F.col("text")).otherwise(F.col("_left"))
-    return (keyed.join(cut, "_key", "left")
-            .filter(F.col("_left").isNull() | F.col("_left").rlike(mixing.WORD))
+    cut = (passages.remove_repeats(keyed, id_col=KEY).filter(F.size("removed") > 0)
+           .select(KEY, passages.whole_characters("kept").alias("_pipeline_left")))
+    text = F.when(F.col("_pipeline_left").isNull(), F.col("text")).otherwise(F.col("_pipeline_left"))
+    return (keyed.join(cut, KEY, "left")
+            .filter(F.col("_pipeline_left").isNull() | F.col("_pipeline_left").rlike(mixing.WORD))
             .withColumns({"text": text, "n_chars": F.length(text).cast("long")})
             .select(*docs.columns))
 
