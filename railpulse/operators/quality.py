@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,11 +99,15 @@ def late_rows_report(versions: DataFrame, rows_per_block: int | None = None,
 
 
 def on_time_versions(versions: DataFrame, rows_per_block: int | None = None,
-                     bounds_from: DataFrame | None = None) -> DataFrame:
-    """Accepted versions without those that ``late_rows_report`` lists."""
+                     bounds_from: DataFrame | None = None, seen: dt.datetime | None = None) -> DataFrame:
+    """Accepted versions without those that ``late_rows_report`` lists.
+
+    ``seen`` is the latest ingest time among versions that came before all of these.
+    """
     scanned = prefix_aggregate(versions, [], ["seq"], "ingest_ts", "max", "_seen_ts", inclusive=False,
                                rows_per_block=rows_per_block, bounds_from=bounds_from)
-    late = F.coalesce(utc_day("ingest_ts") < utc_day("_seen_ts"), F.lit(False))
+    before = F.col("_seen_ts") if seen is None else F.greatest("_seen_ts", F.lit(seen))
+    late = F.coalesce(utc_day("ingest_ts") < utc_day(before), F.lit(False))
     return scanned.filter(~late).drop("_seen_ts")
 
 

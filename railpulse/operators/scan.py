@@ -137,3 +137,24 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order: list[str], value, ho
     return (blocked.join(carry, cond)
             .withColumn(out, running)
             .drop("_scan_value", BLOCK, "_carry", "_carry_blk", *carry_keys))
+
+
+def previous_row(df: DataFrame, key: str, order: str, record, out: str, rows_per_block: int | None = None,
+                 bounds_from: DataFrame | None = None) -> DataFrame:
+    """Add ``out``: the struct ``record`` of the row before this one with the same ``key``, null for the first.
+
+    Rows are cut into blocks along ``order`` as in ``prefix_aggregate``; a block's first row of a
+    key gets the last record of the key's block before.
+    """
+    from pyspark.sql import Window
+
+    blocked, blocks = with_order_blocks(df.withColumn("_record", record), order, rows_per_block, bounds_from)
+    inside = F.lag("_record").over(Window.partitionBy(key, BLOCK).orderBy(order))
+    if blocks == 1:
+        return blocked.withColumn(out, inside).drop("_record", BLOCK)
+    last = blocked.groupBy(key, BLOCK).agg(F.max_by("_record", order).alias("_last"))
+    carry = last.select(F.col(key).alias("_carry_key"), F.col(BLOCK).alias("_carry_blk"),
+                        F.lag("_last").over(Window.partitionBy(key).orderBy(BLOCK)).alias("_carry"))
+    return (blocked.join(carry, (blocked[BLOCK] == carry["_carry_blk"]) & blocked[key].eqNullSafe(carry["_carry_key"]))
+            .withColumn(out, F.coalesce(inside, F.col("_carry")))
+            .drop("_record", BLOCK, "_carry", "_carry_blk", "_carry_key"))

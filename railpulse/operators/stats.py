@@ -234,3 +234,40 @@ def stop_stats_changelog(versions: DataFrame, rows_per_block: int | None = None,
                                inclusive=True, rows_per_block=rows_per_block, bounds_from=bounds_from)
     return counted.select("seq", "stop_pos", F.col("stop_id").alias("id"), F.col("stop_name").alias("name"),
                           "latitude", "longitude", F.col("number_disruption").cast("long"))
+
+
+def all_stats_changes(versions: DataFrame, rows_per_block: int | None = None,
+                      bounds_from: DataFrame | None = None) -> DataFrame:
+    """The update streams of all ten statistics: a key's values after every row that changes it.
+
+    Columns: ``seq``, ``stop_pos`` (null for statistics that count versions), the long form's columns
+    without ``updated``, and ``key``, a digest of the statistic's key columns.  Descriptive columns are
+    the changing row's own.  One running count serves all ten kinds of key; it is a blocked prefix sum,
+    so a message or stop that most rows have is spread over many tasks.
+    """
+    from railpulse.functions.times import utc_day_start
+    from railpulse.operators.scan import prefix_aggregate
+
+    day = utc_day_start("ingest_ts")
+    windows = {"window_start": day, "window_end": day + F.expr("INTERVAL 1 DAY")}
+
+    def entry(spec: StatSpec) -> Column:
+        source = dict(spec.keys + spec.latest)
+        key = F.to_json(F.struct(*([day] if spec.daily else []), *[F.col(src) for _, src in spec.keys]),
+                        {"ignoreNullFields": "false"})
+        cols = [F.lit(spec.name).alias("statistic")]
+        for c in LONG_COLUMNS[1:-2]:
+            value = windows[c] if spec.daily and c in windows else F.col(source[c]) if c in source else F.lit(None)
+            cols.append(value.cast(_LONG_TYPES.get(c, "string")).alias(c))
+        return F.struct(*cols, F.md5(key).alias("key"))
+
+    parts = []
+    for grain in ("stop", "version"):
+        rows = grain_rows(versions, grain)
+        pos = F.col("stop_pos") if grain == "stop" else F.lit(None).cast("int")
+        entries = F.array(*[entry(s) for s in STATS.values() if s.grain == grain])
+        parts.append(rows.select("seq", pos.alias("stop_pos"), F.inline(entries)))
+    worded = [s.name for s in STATS.values() if s.require_message]
+    changes = parts[0].unionByName(parts[1]).filter(F.col("text").isNotNull() | ~F.col("statistic").isin(worded))
+    return prefix_aggregate(changes, ["statistic", "key"], ["seq", "stop_pos"], F.lit(1).cast("long"), "sum",
+                            "number_disruption", inclusive=True, rows_per_block=rows_per_block, bounds_from=bounds_from)

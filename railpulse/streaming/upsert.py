@@ -4,7 +4,8 @@ Each micro-batch is reduced to a delta per key (count, latest values and their
 order).  The stored table after batch ``b`` is written as version ``b``: the union of
 version ``b-1`` and the delta, re-aggregated by key.  Replaying batch ``b`` rebuilds
 the same version from the same inputs, so a replay is a no-op.  Counts add up;
-latest values keep the row with the greater (seq, stop_pos).
+latest values keep the row with the greater (seq, stop_pos).  ``changed`` marks the keys that a
+batch touched, which are its updates.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from railpulse.operators.stats import STATS, StatSpec, grain_rows
 from railpulse.streaming.sinks import latest_version_before, version_folder
 
 COUNT = "number_disruption"
+CHANGED = "changed"
 
 
 def delta(rows: DataFrame, spec: StatSpec) -> DataFrame:
@@ -37,8 +39,10 @@ def delta(rows: DataFrame, spec: StatSpec) -> DataFrame:
 def merge(previous: DataFrame | None, batch_delta: DataFrame, spec: StatSpec) -> DataFrame:
     """Union of the stored table and a delta, re-aggregated by key."""
     keys = (["_window"] if spec.daily else []) + [out for out, _ in spec.keys]
-    both = batch_delta if previous is None else previous.unionByName(batch_delta)
-    aggs = [F.sum(COUNT).alias(COUNT), F.max("_order").alias("_order")]
+    both = batch_delta.withColumn(CHANGED, F.lit(True))
+    if previous is not None:
+        both = previous.withColumn(CHANGED, F.lit(False)).unionByName(both)
+    aggs = [F.sum(COUNT).alias(COUNT), F.max("_order").alias("_order"), F.max(CHANGED).alias(CHANGED)]
     if spec.latest:
         aggs.append(F.max_by("_latest", "_order").alias("_latest"))
     return both.groupBy(*keys).agg(*aggs)
@@ -111,3 +115,11 @@ def current_table(spark: SparkSession, folder: str, name: str, updated: Column |
     if path is None:
         raise FileNotFoundError(f"no stored version of {name} under {folder}")
     return finish(spark.read.parquet(path), STATS[name], updated if updated is not None else processing_time_text())
+
+
+def batch_updates(spark: SparkSession, folder: str, name: str, batch_id: int) -> DataFrame:
+    """The rows of statistic ``name`` that batch ``batch_id`` changed, with their new values."""
+    from railpulse.operators.stats import finish
+
+    stored = spark.read.parquet(f"{folder}/{name}/{version_folder(batch_id)}")
+    return finish(stored.filter(CHANGED), STATS[name], processing_time_text())
