@@ -22,7 +22,7 @@ def avro_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 def log_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw log appended as key/value records of its topic, and decoded back."""
     path = scratch_path(spark, "log_sink")
-    write_log(raw_log_records(disruption_log(spark, base_dir).filter("id IS NOT NULL")), path)
+    write_log(raw_log_records(disruption_log(spark, base_dir)), path)
     return raw_log_from_records(spark.read.parquet(path))
 
 
@@ -35,4 +35,4 @@ def rekey(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Equivalent SQL (DuckDB): each round trip returns its input unchanged.
 AVRO_ROUNDTRIP_SQL = KEEP_NEWER_VERSIONS_SQL
-LOG_SINK_SQL = "SELECT * FROM disruption_log WHERE id IS NOT NULL"
+LOG_SINK_SQL = "SELECT * FROM disruption_log"

@@ -55,8 +55,11 @@ DISRUPTION_LOG = T.StructType(
     [T.StructField("seq", T.LongType()), T.StructField("ingest_ts", T.TimestampType())]
     + list(DISRUPTION.fields))
 
-# Key of the raw log topic.
-LOG_KEY = T.StructType([T.StructField("id", S)])
+# A key/value log as Kafka's source and its dumps lay it out.
+LOG_RECORD = T.StructType([
+    T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()), T.StructField("topic", S),
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()), T.StructField("timestampType", T.IntegerType())])
 
 # The fields of a feed page that the normaliser reads.
 FEED_STOP = T.StructType([

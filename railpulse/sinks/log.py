@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railpulse.operators.scan import prefix_aggregate
 from railpulse.sinks.documents import JSON_OPTIONS
-from railpulse.sources.log_records import MAX_PARTITIONS
+from railpulse.sources.log_records import SEQ_HEADER
+from railpulse.streaming.files import exists
 
+PARTITIONS = 12
 DISRUPTION_FIELDS = ("id", "status", "updated_at", "name", "message", "cause", "priority", "train", "stops")
 
 
@@ -26,28 +29,40 @@ def to_log_records(df: DataFrame, key_cols: list[str], value_cols: list[str] | t
         F.lit(topic).alias("topic"))
 
 
-def raw_log_records(log: DataFrame, topic: str = "disruptions-raw") -> DataFrame:
-    """The raw log as records of its topic, with partition, offset and timestamp from ``seq``.
+def raw_log_records(log: DataFrame, topic: str = "disruptions-raw", partitions: int = PARTITIONS,
+                    rows_per_block: int | None = None) -> DataFrame:
+    """The raw log as records of its topic.
 
-    ``seq`` encodes offset and partition (see ``sources.log_records``), so decoding
-    the records gives back the same rows.
+    A record's partition follows from its key, so all versions of a disruption lie in one, in
+    arrival order.  Offsets are counted in blocks of the log at once, from 0 and without gaps.
+    ``seq`` travels in a header, so decoding the records gives back the same rows.
     """
-    return log.select(
-        F.to_json(F.struct("id"), JSON_OPTIONS).cast("binary").alias("key"),
-        F.to_json(F.struct(*DISRUPTION_FIELDS), JSON_OPTIONS).cast("binary").alias("value"),
-        F.lit(topic).alias("topic"),
-        F.pmod(F.col("seq"), F.lit(MAX_PARTITIONS)).cast("int").alias("partition"),
-        F.expr(f"(seq - pmod(seq, {MAX_PARTITIONS})) div {MAX_PARTITIONS}").alias("offset"),
-        F.col("ingest_ts").alias("timestamp"),
-        F.lit(0).alias("timestampType"))
-
-
-def write_log(records: DataFrame, path_or_servers: str, fmt: str = "parquet", mode: str = "append") -> None:
-    """Append records to files, or to a Kafka topic with ``fmt="kafka"``."""
+    key = F.to_json(F.struct("id"), JSON_OPTIONS).cast("binary")
+    placed = prefix_aggregate(log.withColumn("partition", F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")),
+                              ["partition"], ["seq"], F.lit(1).cast("long"), "sum", "offset", inclusive=False,
+                              rows_per_block=rows_per_block, bounds_from=log)
+    header = F.struct(F.lit(SEQ_HEADER).alias("key"), F.col("seq").cast("string").cast("binary").alias("value"))
+    return placed.select(
+        key.alias("key"), F.to_json(F.struct(*DISRUPTION_FIELDS), JSON_OPTIONS).cast("binary").alias("value"),
+        F.lit(topic).alias("topic"), "partition", "offset", F.col("ingest_ts").alias("timestamp"),
+        F.lit(0).alias("timestampType"), F.array(header).alias("headers"))
+
+
+def write_log(records: DataFrame, path_or_servers: str, fmt: str = "parquet") -> None:
+    """Append records to files, or to a Kafka topic with ``fmt="kafka"``.
+
+    In files the offsets go on where each partition of the stored log ends.
+    """
+    spark = records.sparkSession
     if fmt == "kafka":
-        records.write.format("kafka").option("kafka.bootstrap.servers", path_or_servers).save()
-    else:
-        records.write.format(fmt).mode(mode).save(path_or_servers)
+        records.write.format("kafka").option("kafka.bootstrap.servers", path_or_servers).option("includeHeaders", "true").save()
+        return
+    if exists(spark, path_or_servers):
+        ends = (spark.read.format(fmt).load(path_or_servers).groupBy("partition")
+                .agg((F.max("offset") + 1).alias("_next")))
+        records = (records.join(ends, "partition", "left")
+                   .withColumn("offset", F.col("offset") + F.coalesce("_next", F.lit(0))).select(*records.columns))
+    records.write.format(fmt).mode("append").save(path_or_servers)
 
 
 def rekey(df: DataFrame, key_cols: list[str]) -> DataFrame:

@@ -23,11 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from railpulse.operators.scan import prefix_aggregate
 from railpulse.schemas import FEED_DISRUPTION, FEED_PAGE_RAW, FEED_STOP
 
-# Largest page the feed API returns (``count`` per request); used to build ``seq``.
-MAX_PAGE_ITEMS = 1000
-
 
 def successful(responses: DataFrame) -> DataFrame:
     return responses.filter(F.col("http_status") == 200)
@@ -39,13 +37,23 @@ def parsed_page(body: str = "body") -> Column:
     The body is read as the only entry of a list, so text after its closing brace is an error.
     """
     listed = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), T.ArrayType(FEED_PAGE_RAW))
-    return F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
+    # A filter names the parsed list once, so the body is parsed once.
+    single = F.filter(F.array(listed), lambda pages: F.size(pages) == 1)
+    return F.get(F.get(single, F.lit(0)), F.lit(0))
+
+
+def _once(df: DataFrame, value: Column, out: str) -> DataFrame:
+    """``df`` with ``value`` as ``out``, computed once per row however often it is read.
+
+    Filters move below a plain column and would repeat its parsing; they don't cross an explode.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(out))
 
 
 def _elements(responses: DataFrame) -> DataFrame:
-    return (successful(responses)
-            .select("response_id", "since", "until", "requested_at", parsed_page()["disruptions"].alias("d"))
-            .select("response_id", "since", "until", "requested_at", F.posexplode("d").alias("pos", "element")))
+    pages = _once(successful(responses).select("response_id", "since", "until", "requested_at", "body"),
+                  parsed_page()["disruptions"], "d")
+    return pages.select("response_id", "since", "until", "requested_at", F.posexplode("d").alias("pos", "element"))
 
 
 def unnest_pages(responses: DataFrame) -> DataFrame:
@@ -59,7 +67,7 @@ def page_elements(responses: DataFrame) -> DataFrame:
     Columns: response_id, since, until, requested_at, pos, e (the typed element).  Each element
     is read on its own, so one that is no object costs only itself.
     """
-    return _elements(responses).withColumn("e", F.from_json("element", FEED_DISRUPTION)).drop("element")
+    return _once(_elements(responses), F.from_json("element", FEED_DISRUPTION), "e").drop("element")
 
 
 def reject_reason(e: Column) -> Column:
@@ -110,7 +118,7 @@ def stop_times(s: Column, independent_times: bool = False) -> Column:
 def plain_number(c: Column) -> Column:
     """Numbers written with an exponent, such as ``-3.05E-4``, in plain decimal form."""
     plain = F.regexp_replace(c.try_cast("decimal(38,20)").cast("string"), r"\.?0+\z", "")
-    return F.when(c.rlike(r"^-?[0-9.]+[eE][+-]?[0-9]+\z"), F.coalesce(plain, c)).otherwise(c)
+    return F.when((c.contains("e") | c.contains("E")) & c.rlike(r"^-?[0-9.]+[eE][+-]?[0-9]+\z"), F.coalesce(plain, c)).otherwise(c)
 
 
 def normalize_disruptions(responses: DataFrame, independent_times: bool = False) -> DataFrame:
@@ -169,13 +177,12 @@ def extract_stop_times(normalized: DataFrame) -> DataFrame:
 def to_raw_log(normalized: DataFrame) -> DataFrame:
     """Admitted records as raw-log rows (``seq``, ``ingest_ts`` and the record).
 
-    ``ingest_ts`` is the fetch time of the page; ``seq`` orders by fetch time, then
-    position in the page (pages hold at most ``MAX_PAGE_ITEMS`` elements).
+    ``ingest_ts`` is the fetch time of the page; ``seq`` numbers the records from 0 by fetch time,
+    response and position in the page, so pages of any length and equal fetch times keep apart.
     """
     admitted = normalized.filter(F.col("message").isNotNull() & (F.size("stops") > 0))
-    seq = F.when(F.col("pos") < MAX_PAGE_ITEMS,
-                 F.unix_micros("requested_at") * F.lit(MAX_PAGE_ITEMS) + F.col("pos")) \
-        .otherwise(F.raise_error(F.lit("feed page longer than the supported maximum")))
-    return admitted.select(seq.cast("long").alias("seq"), F.col("requested_at").alias("ingest_ts"),
+    admitted = prefix_aggregate(admitted.withColumn("_at", F.unix_micros("requested_at")), [],
+                                ["_at", "response_id", "pos"], F.lit(1).cast("long"), "sum", "seq", inclusive=False)
+    return admitted.select("seq", F.col("requested_at").alias("ingest_ts"),
                            "id", "status", "updated_at", "name", "message", "cause", "priority",
                            "train", "stops")

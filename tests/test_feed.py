@@ -7,6 +7,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from railpulse.operators.delays import delay_report
 from railpulse.operators.feed_health import select_slice_responses
@@ -120,9 +121,11 @@ def test_chained_and_independent_times(spark, responses):
 def test_admitted_records_and_their_delays(spark, responses):
     raw = P.to_raw_log(P.normalize_disruptions(responses))
     by_seq = {r.seq: r for r in delay_report(raw).collect()}
-    t0 = dt.datetime(2019, 7, 1, tzinfo=dt.timezone.utc)
-    seq_of = {name: (int(t0.timestamp() * 1_000_000) + i) * P.MAX_PAGE_ITEMS for name, i in ids().items()}
-    admitted = {name for name, seq in seq_of.items() if seq in by_seq}
+    t0 = int(dt.datetime(2019, 7, 1, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+    places = {r.at - t0: r.seq for r in raw.select("seq", F.unix_micros("ingest_ts").alias("at")).collect()}
+    assert [places[at] for at in sorted(places)] == list(range(len(places)))
+    seq_of = {name: places[i] for name, i in ids().items() if i in places}
+    admitted = set(seq_of)
     assert admitted == {"base", "extra", "empty_text", "no_base_dep", "no_base_arr", "no_new_dep", "no_new_arr",
                         "text_forms"}
     delays = {name: by_seq[seq_of[name]].delays for name in admitted}
@@ -139,11 +142,25 @@ def test_slice_selection(spark, responses):
     assert ("sw", "uw") not in rows
 
 
+PAGE_COLUMNS = "response_id long, since string, until string, requested_at timestamp, http_status int, body string"
+
+
 def page(response_id, body):
     t0 = dt.datetime(2019, 7, 1, tzinfo=dt.timezone.utc)
     return (response_id, "s", "u", t0, 200, body)
 
 
+def test_pages_are_parsed_once(spark, responses):
+    plan = P.normalize_disruptions(responses)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 2  # the page and its elements
+
+
+def test_long_pages_of_one_moment_keep_apart(spark):
+    long = json.dumps({"disruptions": [BASE] * 1200})
+    raw = P.to_raw_log(P.normalize_disruptions(spark.createDataFrame([page(1, long), page(2, long)], PAGE_COLUMNS)))
+    assert sorted(r.seq for r in raw.select("seq").collect()) == list(range(2400))
+
+
 def test_one_bad_element_costs_only_itself(spark):
     far = variant(lambda d: stop0(d)["stop_point"].update(coord={"lat": 48.5, "lon": -0.000305}))
     no_text = variant(lambda d: (d.pop("messages"), stop0(d)["stop_point"].pop("coord")) and None)

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from railpulse.operators.versions import keep_newer_versions
+from railpulse.schemas import LOG_RECORD
 from railpulse.session import scratch_path
 from railpulse.sinks.avro import read_avro, write_avro
-from railpulse.sinks.log import raw_log_records
+from railpulse.sinks.log import raw_log_records, write_log
 from railpulse.sources.feed_api import fetch_slice, register_feed_source
 from railpulse.sources.log_records import raw_log_from_records
 from railpulse.sources.tables import disruption_log, log_records
+from railpulse.streaming.jobs import run_to_end
+from railpulse.streaming.state_table import start_unique_log_from_records
 
 
 def same(a, b):
@@ -27,10 +33,49 @@ def test_avro_round_trip(spark, sf_small):
 
 
 def test_log_records_round_trip(spark, sf_small):
-    log = disruption_log(spark, sf_small).filter("id IS NOT NULL")
+    log = disruption_log(spark, sf_small).withColumn("id", F.when(F.col("seq") % 9 != 0, F.col("id")))
     assert same(raw_log_from_records(raw_log_records(log)), log)
 
 
+def test_log_keeps_an_id_in_one_partition_without_gaps(spark, sf_small):
+    log, path = disruption_log(spark, sf_small), scratch_path(spark, "test_log")
+    middle = log.approxQuantile("seq", [0.4], 0.01)[0]
+    for part in (log.filter(F.col("seq") < middle), log.filter(F.col("seq") >= middle)):
+        write_log(raw_log_records(part, partitions=5, rows_per_block=100), path)
+    rows = spark.read.parquet(path).select("key", "partition", "offset", F.decode(F.col("headers")[0]["value"], "UTF-8")
+                                           .cast("long").alias("seq")).collect()
+    assert len(rows) == log.count() and len({r.partition for r in rows}) == 5
+    assert len({(bytes(r.key), r.partition) for r in rows}) == len({bytes(r.key) for r in rows})
+    for p in range(5):
+        mine = sorted((r.offset, r.seq) for r in rows if r.partition == p)
+        assert [o for o, _ in mine] == list(range(len(mine))) and mine == sorted(mine, key=lambda m: m[1])
+
+
+def test_scanned_log_follows_time_and_offsets(spark):
+    at = lambda minute: dt.datetime(2019, 7, 1, 10, minute)
+    # Made-up records: partition, offset, timestamp; one of partition 0 is late.
+    places = [(0, 0, at(1)), (0, 1, at(5)), (0, 2, at(2)), (1, 0, at(1)), (1, 1, at(3)), (1, 2, at(9))]
+    records = spark.createDataFrame([(bytearray(b'{"id":null}'), bytearray(f'{{"id":"{p}-{o}"}}'.encode()), "t", p, o, t, 0)
+                                     for p, o, t in places], LOG_RECORD)
+    for rows_per_block in (None, 1, 2):
+        rows = raw_log_from_records(records, rows_per_block).collect()
+        assert [r.id for r in sorted(rows, key=lambda r: r.seq)] == ["0-0", "1-0", "1-1", "0-1", "0-2", "1-2"]
+        assert sorted(r.seq for r in rows) == list(range(6))
+
+
+def test_unique_log_runs_from_the_record_stream(spark, sf_small):
+    records = log_records(spark, sf_small)
+    root = scratch_path(spark, "test_record_stream")
+    # Each file holds the next stretch of every partition.
+    ends = records.agg(F.max("offset")).first()[0]
+    for i in range(3):
+        part = records.filter((F.col("offset") > ends * i // 3 - (i == 0)) & (F.col("offset") <= ends * (i + 1) // 3))
+        part.coalesce(1).write.mode("append").parquet(f"{root}/records")
+    run_to_end(start_unique_log_from_records(spark, f"{root}/records", f"{root}/unique", f"{root}/state", f"{root}/cp"))
+    got = spark.read.parquet(f"{root}/unique").drop("batch_id", "seq")
+    assert same(got, keep_newer_versions(raw_log_from_records(records)).drop("seq"))
+
+
 def test_stored_log_records_decode(spark, sf_small):
     records = log_records(spark, sf_small)
     decoded = raw_log_from_records(records)
