@@ -39,8 +39,7 @@ def feed_slice_coverage(responses: DataFrame, rows_per_block: int | None = None)
     slices in (since, until) order, computed in bounded blocks of ``since``.
     """
     slices = responses.groupBy("since", "until").agg(F.max(F.when(_ok(), 1).otherwise(0)).alias("_ok"))
-    order_key = F.coalesce(F.unix_micros(parse_updated_at("since")).cast("double"), F.lit(float("-inf")))
-    scanned = prefix_aggregate(slices.withColumn("_since_key", order_key), [], ["_since_key", "since", "until"],
+    scanned = prefix_aggregate(slices.withColumn("_since_key", _time_key("since")), [], ["_since_key", "since", "until"],
                                "until", "max", "reach", inclusive=False, rows_per_block=rows_per_block)
     gap = (scanned.filter(F.col("since") > F.col("reach"))
            .select("since", "until", F.lit("gap").alias("kind"), F.col("reach").alias("gap_from"),
@@ -72,6 +71,46 @@ def page_cap_hits(responses: DataFrame, cap: int = 500) -> DataFrame:
     return p.filter((F.col("items") >= cap) | (F.col("total_result") > F.col("items")))
 
 
+def _time_key(c: str) -> F.Column:
+    return F.coalesce(F.unix_micros(parse_updated_at(c)).cast("double"), F.lit(float("-inf")))
+
+
+def backfill_plan(responses: DataFrame, cap: int = 500, rows_per_block: int | None = None) -> DataFrame:
+    """Unbroken periods that no complete response covers, with the number of attempts that touch each.
+
+    A response is complete when its page parsed and was not cut at the request limit.  Periods are what
+    the furthest ``until`` so far leaves open, a blocked prefix maximum.  The attempts that touch a
+    period are those that start before its end less those that end by its start; both are running
+    counts over all slice ends, so no period is compared with every slice.
+    """
+    def running(df: DataFrame, order: list[str], value, how: str, out: str) -> DataFrame:
+        return prefix_aggregate(df, [], order, value, how, out, inclusive=False, rows_per_block=rows_per_block)
+
+    pages = (responses.filter(_ok()).select("response_id", "since", "until", parsed_page()["disruptions"].alias("d"))
+             .filter(F.col("d").isNotNull()))
+    complete = (pages.join(page_cap_hits(responses, cap).select("response_id"), "response_id", "left_anti")
+                .filter(F.col("until") > F.col("since")).select("since", "until"))
+    ends = responses.agg(F.min("since").alias("lo"), F.max("until").alias("hi")).filter(F.col("hi") > F.col("lo"))
+    edges = ends.select(F.inline(F.array(*[F.struct(F.col(c).alias("since"), F.col(c).alias("until")) for c in ("lo", "hi")])))
+    covered = complete.unionByName(edges).distinct().withColumn("_key", _time_key("since"))
+    open_ = (running(covered, ["_key", "since", "until"], "until", "max", "reach").filter(F.col("since") > F.col("reach"))
+             .select(F.col("reach").alias("since"), F.col("since").alias("until")))
+
+    def event(df: DataFrame, at: str, place: int, begun: int, ended: int, period) -> DataFrame:
+        return df.select(F.col(at).alias("at"), F.lit(place).alias("place"), F.lit(begun).cast("long").alias("begun"),
+                         F.lit(ended).cast("long").alias("ended"), period.alias("period"))
+
+    asked, none = responses.filter(F.col("until") > F.col("since")), F.lit(None).cast("string")
+    events = (event(asked, "since", 1, 1, 0, none).unionByName(event(asked, "until", 1, 0, 1, none))
+              .unionByName(event(open_, "until", 0, 0, 0, F.col("since")))
+              .unionByName(event(open_, "since", 2, 0, 0, F.col("since"))).withColumn("_key", _time_key("at")))
+    counted = running(running(events, ["_key", "at", "place"], "begun", "sum", "n_begun"), ["_key", "at", "place"], "ended", "sum", "n_ended")
+    touching = (counted.filter(F.col("period").isNotNull()).groupBy(F.col("period").alias("since"))
+                .agg(F.max("at").alias("until"), (F.max(F.when(F.col("place") == 0, F.col("n_begun")))
+                                                  - F.max(F.when(F.col("place") == 2, F.col("n_ended")))).alias("attempts")))
+    return touching.select("since", "until", "attempts")
+
+
 def exact_repeats(df: DataFrame, group_cols: list[str], payload: str, id_col: str) -> DataFrame:
     """Groups of rows equal in ``group_cols`` and in the (large) ``payload`` column.
 

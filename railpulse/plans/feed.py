@@ -64,6 +64,11 @@ def fetch_attempt_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.fetch_attempt_summary(feed_responses(spark, base_dir))
 
 
+def feed_backfill_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods to request from the feed again, because no complete response covers them."""
+    return H.backfill_plan(feed_responses(spark, base_dir))
+
+
 def page_cap_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pages that reached the request limit or report more results than they hold."""
     return H.page_cap_hits(feed_responses(spark, base_dir))
@@ -147,6 +152,24 @@ sized AS (SELECT response_id, since, until, CAST(json_array_length(body, '$.disr
           FROM pages)
 SELECT * FROM sized WHERE items >= 500 OR total_result > items"""
 
+FEED_BACKFILL_PLAN_SQL = f"""WITH {_PAGES_CTE},
+complete AS (
+  SELECT since, until FROM pages
+  WHERE until > since AND json_array_length(body, '$.disruptions') < 500
+    AND coalesce(TRY_CAST(json_extract_string(body, '$.pagination.total_result') AS BIGINT)
+                 <= json_array_length(body, '$.disruptions'), TRUE)),
+asked AS (SELECT since, until FROM feed_responses WHERE until > since),
+times AS (SELECT since AS t FROM feed_responses UNION SELECT until FROM feed_responses),
+pieces AS (SELECT t AS a, lead(t) OVER (ORDER BY t) AS b FROM times
+           WHERE t BETWEEN (SELECT min(since) FROM feed_responses) AND (SELECT max(until) FROM feed_responses)),
+uncovered AS (SELECT a, b FROM pieces WHERE b IS NOT NULL
+              AND NOT EXISTS (SELECT 1 FROM complete c WHERE c.since <= a AND c.until >= b)),
+marked AS (SELECT a, b, CASE WHEN lag(b) OVER (ORDER BY a) = a THEN 0 ELSE 1 END AS opens FROM uncovered),
+numbered AS (SELECT a, b, sum(opens) OVER (ORDER BY a) AS n FROM marked),
+periods AS (SELECT min(a) AS since, max(b) AS until FROM numbered GROUP BY n)
+SELECT p.since, p.until, count(r.since) AS attempts
+FROM periods p LEFT JOIN asked r ON r.since < p.until AND r.until > p.since GROUP BY p.since, p.until"""
+
 FEED_REJECTS_SQL = f"""WITH {_PAGES_CTE}
 SELECT response_id, CAST(NULL AS INTEGER) AS pos, 'body_not_json' AS reason
 FROM feed_responses WHERE http_status = 200 AND response_id NOT IN (SELECT response_id FROM pages)

@@ -5,10 +5,12 @@ records and no paging.  This source cuts time into adjoining slices of
 ``slice_seconds``; each micro-batch covers the slices between the last offset and
 now, one input partition per slice, fetched on the executors in parallel.  A failed
 request is retried on the same slice until it succeeds (pausing ``retry_pause_ms``; with
-``max_attempts`` set the slice is left after so many failures), a slice whose page is full is
-fetched again in halves, so that no record beyond the limit is lost, and every attempt is landed as a row, in the layout of the
-stored ``feed_responses`` table, so the feed queries apply unchanged.  The offset
-is the ``until`` of the last slice, so a restart resumes where it stopped.
+``max_attempts`` set the slice is left after so many failures).  An answer that a retry won't
+change, such as 401 or 404, leaves the slice at once, so that it doesn't hold up the others.
+A slice whose page is full is fetched again in halves, down to one second.  Every attempt is
+landed as a row in the layout of the stored ``feed_responses`` table, so the feed queries apply
+unchanged; ``feed_health.backfill_plan`` lists slices that were left or are full at one second.
+The offset is the ``until`` of the last slice, so a restart resumes where it stopped.
 
 Options: ``url_template`` (with ``{since}``, ``{until}`` and ``{count}``), ``start``
 (``yyyyMMdd'T'HHmmss``, default one slice before now), ``end`` (stop there; for
@@ -37,6 +39,8 @@ FORMAT = "%Y%m%dT%H%M%S"
 SCHEMA = ("response_id bigint, since string, until string, requested_at timestamp, "
           "http_status int, body string")
 SOURCE_NAME = "disruption_feed"
+# Client errors that may pass: request timeout, too early, too many requests.
+PASSING_ERRORS = (408, 425, 429)
 
 
 def _parse(text: str) -> dt.datetime:
@@ -96,6 +100,8 @@ def fetch_slice(options: dict, since: str, until: str, clock=None, sleep=time.sl
                 yield from fetch_slice(options, since, _text(half), clock, sleep)
                 yield from fetch_slice(options, _text(half), until, clock, sleep)
             return
+        if status is not None and 400 <= status < 500 and status not in PASSING_ERRORS:
+            return
         sleep(pause)
 
 
