@@ -34,6 +34,8 @@ from railpulse.llm.common import byte_texts, in_slices, ragged, stored
 SYMBOLS = b"#*$%&|<>"
 BLANKS = b" \t\n\v\f\r"
 WINDOW = 5
+# Bands that are sent to every task; more of them meet the documents in a shuffle.
+MOST_SENT = 10_000
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 MEASURES = {"chars_per_token": "double", "byte_share": "double", "token_entropy": "double"}
@@ -169,6 +171,12 @@ def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
 
 
+def _small(df: DataFrame) -> DataFrame:
+    """``df`` stored, and sent to every task where it has few rows."""
+    kept = stored(df, "bands")
+    return F.broadcast(kept) if len(kept.head(MOST_SENT + 1)) <= MOST_SENT else kept
+
+
 def bands(measured: DataFrame, width: float = BAND_WIDTH) -> DataFrame:
     """One row per ``band`` (a language, or a script): each measure's median and accepted distance.
 
@@ -177,7 +185,7 @@ def bands(measured: DataFrame, width: float = BAND_WIDTH) -> DataFrame:
     """
     passed = measured.filter(~base_failed())
     middle = passed.groupBy("band").agg(*[F.percentile_approx(m, 0.5, 1000).alias(f"{m}_mid") for m in MEASURES])
-    away = (passed.join(middle, "band").groupBy("band", *[f"{m}_mid" for m in MEASURES])
+    away = (passed.join(_small(middle), "band").groupBy("band", *[f"{m}_mid" for m in MEASURES])
             .agg(*[F.percentile_approx(F.abs(F.col(m) - F.col(f"{m}_mid")), 0.5, 1000).alias(f"{m}_away")
                    for m in MEASURES]))
     reach = {m: F.greatest(F.lit(width) * F.col(f"{m}_away"), F.lit(LEAST_BAND[m])) for m in MEASURES}
@@ -199,6 +207,6 @@ def judge(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc
     short = F.sqrt(1 + SHORT_CHARS / F.greatest(F.col("word_chars"), F.lit(1)))
     for m in MEASURES:
         inside = inside & (F.abs(F.col(m) - F.col(f"{m}_mid")) <= F.col(f"{m}_reach") * short)
-    return (measured.join(bands(measured, width), "band", "left")
+    return (measured.join(_small(bands(measured, width)), "band", "left")
             .withColumn("base_failed", base_failed())
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False))))

@@ -7,7 +7,7 @@ can be trusted is counted against what the texts say, over all pages.  The host'
 smoothed hierarchically: towards its domain, and the domain towards all pages.
 
 Edge cases: a page without text, markup or address goes by what is left, down to the share
-of all pages; a null url has no host of its own; repeated pages count each; an empty table
+of all pages, and has no ``text_language`` without text; a null url has no host of its own; repeated pages count each; an empty table
 gives an empty result.
 """
 
@@ -29,7 +29,8 @@ BUCKETS = 1 << 15
 DOMAIN_WEIGHT, HOST_WEIGHT = 20.0, 10.0
 # A text's letter triples depend on each other; more than this many count as so many.
 MOST_TRIPLES = 60.0
-HIDDEN = re.compile(rb"(?is)<(script|style|template)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;")
+# An element or comment that is never closed hides the rest, as in a browser.
+HIDDEN = re.compile(rb"(?is)<(script|style|template)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[^<>]*>|&#?\w+;")
 DECLARED = r"(?is)<html\b[^>]*?\blang\s*=\s*[\"']?\s*([a-z]{2,3})\b"
 
 
@@ -135,5 +136,5 @@ def identify(pages: DataFrame, model: np.ndarray, languages: list[str], id_col:
     return (read.join(priors, "host").withColumn("fused", _normalised(logs))
             .select(F.col("_id").alias(id_col), F.element_at(codes, best).alias("language"),
                     F.array_max("fused").alias("probability"),
-                    F.element_at(codes, F.array_position("text_logs", F.array_max("text_logs")).cast("int"))
-                    .alias("text_language"), "declared", "address", F.element_at("prior", best).alias("host_share")))
+                    F.when(F.exists("text_logs", lambda x: x < 0), F.element_at(
+                        codes, F.array_position("text_logs", F.array_max("text_logs")).cast("int"))).alias("text_language"), "declared", "address", F.element_at("prior", best).alias("host_share")))

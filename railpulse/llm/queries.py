@@ -68,9 +68,11 @@ def quality_grades(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Language of each web page, with a letter model learnt from documents of known language."""
-    languages = ["de", "en", "es", "fr"]
-    model = language.letter_model(documents(spark, base_dir), languages)
+    """Language of each web page, among the languages of the documents that the letter model is learnt from."""
+    docs = documents(spark, base_dir)
+    known = docs.filter(F.col("lang").rlike(r"^[a-z]{2,3}\z")).select("lang").distinct().collect()
+    languages = sorted(r[0] for r in known) or ["und"]
+    model = language.letter_model(docs, languages)
     return language.identify(read_table(spark, base_dir, "pages"), model, languages)
 
 

@@ -60,8 +60,10 @@ def maximal_segments(places: list[int], weights: list[float], drift: float) -> l
     """All maximal scoring segments (first, last, score) of a text.
 
     ``places`` are the words with the positive ``weights``; every other word costs ``drift``.
+    Each segment knows the nearest earlier one that starts lower, so a search passes over those
+    between them and the scan takes time in proportion to the number of places.
     """
-    found: list[tuple[int, int, float, float]] = []  # first, last, total before, total after
+    found: list[tuple[int, int, float, float, int]] = []  # first, last, total before, total after, nearest lower
     total, last = 0.0, -1
     for place, weight in zip(places, weights):
         total -= drift * (place - last - 1)
@@ -69,14 +71,14 @@ def maximal_segments(places: list[int], weights: list[float], drift: float) -> l
         while True:
             k = len(found) - 1
             while k >= 0 and found[k][2] >= before:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= after:
                 break
             first, before = found[k][0], found[k][2]
             del found[k:]
-        found.append((first, place, before, after))
+        found.append((first, place, before, after, k))
         total, last = after, place
-    return [(a, b, after - before) for a, b, before, after in found]
+    return [(a, b, after - before) for a, b, before, after, _ in found]
 
 
 def _find(texts: pa.Array, model: Model) -> tuple[list[list[tuple]], np.ndarray]:

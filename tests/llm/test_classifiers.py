@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -19,6 +20,37 @@ def test_maximal_segments():
     assert toxicity.maximal_segments([], [], 1.0) == []
 
 
+def plain_segments(scores, offset=0):
+    """The best run, the shortest of equals, then the same left and right of it."""
+    best = max(((sum(scores[a:b]), a - b, -a) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)),
+               default=(0, 0, 0))
+    if best[0] <= 0:
+        return []
+    a, b = -best[2], -best[2] - best[1]
+    return (plain_segments(scores[:a], offset) + [(offset + a, offset + b - 1, best[0])]
+            + plain_segments(scores[b:], offset + b))
+
+
+def test_segments_match_the_definition_and_take_linear_time():
+    rng = random.Random(8)
+    for _ in range(300):
+        scores = [rng.choice([-1, -1, -1, rng.randrange(1, 9) + rng.random()]) for _ in range(rng.randrange(25))]
+        hits = [i for i, s in enumerate(scores) if s > 0]
+        got = toxicity.maximal_segments(hits, [scores[i] for i in hits], 1.0)
+        assert [(a, b, round(s, 6)) for a, b, s in got] == [(a, b, round(s, 6)) for a, b, s in plain_segments(scores)]
+    begin = time.process_time()
+    toxicity.maximal_segments([0, *range(10, 2_000_000, 10)], [1e9] + [2.0] * 199_999, 1.0)
+    toxicity.maximal_segments(list(range(0, 2_000_000, 10)), [2.0] * 200_000, 1.0)
+    assert time.process_time() - begin < 10
+
+
+def test_unclosed_markup_takes_linear_time():
+    begin = time.process_time()
+    for tag in (b"<script>", b"<!-- ", b"<a ", b"<", b"&x"):
+        language.HIDDEN.sub(b" ", tag * 200_000)
+    assert time.process_time() - begin < 10
+
+
 def toxic_corpus(spark, rng, n):
     texts, labels = [], []
     for i in range(n):
