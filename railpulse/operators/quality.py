@@ -44,6 +44,30 @@ def invalid_stop_coordinates(log: DataFrame) -> DataFrame:
             .withColumn("reason", F.when(missing, F.lit("missing")).otherwise(F.lit("invalid"))))
 
 
+def stop_register(versions: DataFrame) -> DataFrame:
+    """One record per stop id: its usual name, its usual valid coordinates and when it was listed.
+
+    Of equally frequent names the first in text order counts, of equally frequent places the one with the
+    least latitude, then longitude.  Every entry votes once for its name and once for its place; votes
+    are counted before they meet, so a stop that most versions list costs little more than others.
+    """
+    e = versions.select("ingest_ts", F.explode("stops").alias("stop")).filter(F.col("stop.id").isNotNull())
+    valid = is_coordinate(F.col("stop.latitude"), 90) & is_coordinate(F.col("stop.longitude"), 180)
+    place = F.when(valid, F.struct(F.col("stop.latitude").try_cast("double").alias("latitude"),
+                                   F.col("stop.longitude").try_cast("double").alias("longitude")))
+    none = F.lit(None)
+    votes = F.array(F.struct(F.col("stop.name").alias("name"), none.cast("struct<latitude:double,longitude:double>").alias("place")),
+                    F.struct(none.cast("string").alias("name"), place.alias("place")))
+    counted = (e.select(F.col("stop.id").alias("stop_id"), "ingest_ts", F.inline(votes))
+               .groupBy("stop_id", "name", "place")
+               .agg((-F.count(F.lit(1))).alias("rank"), F.min("ingest_ts").alias("first"), F.max("ingest_ts").alias("last")))
+    usual = lambda c: F.min_by(c, F.when(F.col(c).isNotNull(), F.struct("rank", c)))
+    return (counted.groupBy("stop_id")
+            .agg(usual("name").alias("name"), usual("place").alias("place"),
+                 F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
+            .select("stop_id", "name", "place.latitude", "place.longitude", "first_seen", "last_seen"))
+
+
 def cause_text_variants(versions: DataFrame) -> DataFrame:
     """Messages that differ only in case or white space, grouped by their folded form."""
     m = versions.filter(F.col("message").isNotNull()).select("message", fold_text("message").alias("folded"))

@@ -6,9 +6,10 @@ import datetime as dt
 
 import pytest
 
-from railpulse.operators.history import stop_episodes, version_changes
+from railpulse.operators.history import incidents, stop_episodes, version_changes
 from railpulse.operators.stats import STATS, all_stats_changes, statistic
 from railpulse.operators.versions import keep_newer_versions
+from railpulse.session import checkpoint_root
 from railpulse.sources.tables import disruption_log
 from tests.builders import UTC, log_frame, stop, times, version
 
@@ -48,6 +49,29 @@ def test_episodes_join_late_rows_and_cross_midnight(spark, rows_per_block):
                    ("S1", plain(60), plain(60), 1, 1, 0)]
 
 
+@pytest.mark.parametrize("rows_per_block", [None, 2])
+def test_incidents_join_trains_with_one_message_and_place(spark, rows_per_block):
+    checkpoint_root(spark)
+    start = dt.datetime(2019, 7, 1, 23, 30, tzinfo=UTC)
+    at = lambda minutes: start + dt.timedelta(minutes=minutes)
+    a, b, c, none = stop("A", "A"), stop("B", "B"), stop("C", "C"), stop(None, "?")
+    rows = [version(0, "D5", ingest=at(0), stops=[c], train=("T1", "1")),
+            version(1, "D5", "20190702T000000", ingest=at(5), stops=[a, a, none], train=("T1", "1")),
+            version(2, "D4", ingest=at(60), stops=[a, b], train=("T2", "2")),  # 60 minutes after D5
+            version(3, "D3", ingest=at(120), stops=[b], train=(None, None)),  # through D4 only
+            version(4, "D6", ingest=at(181), stops=[b]),  # a minute too late
+            version(5, "D7", ingest=at(60), stops=[a], message="signal"),  # another message
+            version(6, "D8", ingest=at(60), stops=[none]), version(7, "D9", ingest=at(60), stops=[]),
+            version(8, "N1", ingest=at(0), stops=[a], message=None), version(9, "N2", ingest=at(0), stops=[a], message=None),
+            version(10, "E2", ingest=at(0), stops=[a], message=""), version(11, "E1", ingest=at(0), stops=[a], message="")]
+    got = {r.incident_id: tuple(r)[1:] for r in incidents(log_frame(spark, rows), rows_per_block=rows_per_block).collect()}
+    plain = lambda minutes: at(minutes).astimezone().replace(tzinfo=None)
+    alone = lambda minutes, stops, message="Signal": (message, plain(minutes), plain(minutes), 1, 1, stops)
+    assert got == {"D3": ("Signal", plain(0), plain(120), 3, 2, 2), "D6": alone(181, 1), "D7": alone(60, 1, "signal"),
+                   "D8": alone(60, 0), "D9": alone(60, 0), "N1": alone(0, 1, None), "N2": alone(0, 1, None),
+                   "E1": ("", plain(0), plain(0), 2, 1, 1)}
+
+
 def test_last_change_of_each_key_is_the_statistic(spark, sf_small):
     from pyspark.sql import functions as F
     accepted = keep_newer_versions(disruption_log(spark, sf_small)).persist()
