@@ -28,6 +28,10 @@ MOST_TASKS = 20_000
 CHUNK = "chunk long, ids binary, flags binary, ends binary, text binary, n_bytes long"
 
 
+# What a missing id becomes in a chunk: it comes after all others.
+NO_ID = np.iinfo(np.int64).max - 1
+
+
 class Chunk:
     """The documents of one chunk: ``ids``, ``flags`` and texts, one after the other in ``data``."""
 
@@ -39,6 +43,9 @@ class Chunk:
         self.starts = np.concatenate([[0], self.ends[:-1]])
         self.data = pa.decompress(row["text"], row["n_bytes"], codec="zstd", asbytes=True) if row["n_bytes"] else b""
 
+    def result_ids(self) -> pa.Array:
+        return pa.array(self.ids, mask=self.ids == NO_ID)
+
     def texts(self) -> list[bytes]:
         return [self.data[a:b] for a, b in zip(self.starts.tolist(), self.ends.tolist())]
 
@@ -55,6 +62,7 @@ def packed_chunks(docs: DataFrame, id_col: str, text_col: str, flag: Column,
                   chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Pack ``docs`` into a stored table of chunks; ``id_col`` holds integers, null texts become empty.
 
+    Missing ids become ``NO_ID``; ``Chunk.result_ids`` has them as nulls again.
     The table is bucketed by chunk, so joining answers to it moves the answers, not the texts.
     """
     def row(number: int, ids: list, flags: list, texts: list[bytes]) -> pa.RecordBatch:
@@ -82,7 +90,7 @@ def packed_chunks(docs: DataFrame, id_col: str, text_col: str, flag: Column,
         if ids:
             yield row(number, ids, flags, texts)
 
-    texts = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"), flag.alias("_flag"))
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("_id"), F.col(text_col).alias("_text"), flag.alias("_flag"))
     spark, name = docs.sparkSession, f"chunks_{uuid.uuid4().hex}"
     (texts.mapInArrow(run, CHUNK).write.option("path", scratch_path(spark, "llm", "chunks")).format("parquet")
      .bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "chunk").saveAsTable(name))

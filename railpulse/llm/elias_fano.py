@@ -11,6 +11,7 @@ import tempfile
 import numpy as np
 
 ONE = np.uint64(1)
+SLICE = 1 << 16
 
 
 def mapped(values: np.ndarray) -> np.ndarray:
@@ -42,7 +43,9 @@ class EliasFano:
         self.upper = mapped(_words(unary))
         self.zeros = mapped(np.cumsum(np.bitwise_count(~np.asarray(self.upper)), dtype=np.int64))
         self.ones = mapped(np.cumsum(np.bitwise_count(np.asarray(self.upper)), dtype=np.int64))
-        low = (values[:, None] >> np.arange(self.width, dtype=np.uint64) & ONE).astype(np.uint8)
+        low = np.empty((self.size, self.width), np.uint8)
+        for at in range(0, self.size, SLICE):
+            low[at:at + SLICE] = values[at:at + SLICE, None] >> np.arange(self.width, dtype=np.uint64) & ONE
         self.low = mapped(_words(low.reshape(-1)))
 
     def _select(self, rank: np.ndarray, counts: np.ndarray, flip: bool) -> np.ndarray:

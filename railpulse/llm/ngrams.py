@@ -1,23 +1,24 @@
 """Language-model scores from an n-gram trie.
 
 Counts come from all training documents.  Each chunk of documents receives the corpus-wide
-counts of the word sequences that occur in it and builds its part of the model: a trie whose
-levels are Elias-Fano sequences.  A context's followers are numbered relative to it, so one
-ascending sequence holds a whole level and a lookup is a successor search in the context's
-range.  Smoothed probabilities are stored as 16-bit steps on a logarithmic scale.
+counts of the word sequences that occur in it and builds its part of the model: a trie of
+words, pairs and triples whose levels are Elias-Fano sequences.  A context's followers are
+numbered relative to it, so one ascending sequence holds a whole level and a lookup is a
+successor search in the context's range.  Smoothed probabilities are stored as 16-bit steps
+on a logarithmic scale.
 
 Probabilities: P(w) = (c(w) + 0.5) / (N + 0.5 * (V + 1)), where all unknown words are one; a
 longer context adds its counts to ``trust`` times the shorter context's probability.  Every
 text ends with an end token, which is also what comes before its first word.
 
 Edge cases: a null or empty text is its end token alone; without training documents every
-token has probability 1 / (V + 1) = 1; repeated rows are scored, and counted, each.
+token has probability 1 / (V + 1) = 1; repeated rows are scored, and counted, each; a row
+without an id is scored like any other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,26 +30,35 @@ from railpulse.llm.chunks import Chunk, answered, bucket_count, look_up, packed_
 from railpulse.llm.common import coded_words
 from railpulse.llm.elias_fano import EliasFano, mapped
 
-TRUST = 1000.0
+# What the shorter context counts for, in occurrences of the longer one: of one word, of two.
+TRUST = (1000.0, 1000.0)
 STEP = 1e-3  # of a stored log10 probability
 MIX = np.uint64(0x9E3779B97F4A7C15)
 ONE = np.uint64(1)
+# Key bits of pairs and triples beyond those that number the corpus's bytes: at most one lookup in
+# 2 ** SPARE_BITS meets another sequence's count.
+SPARE_BITS = 20
 
 
-@dataclass
 class Tokens:
-    """A chunk's texts as word numbers: ``word`` holds each text's words and its end (number 0)."""
-    word: np.ndarray
-    doc: np.ndarray
-    hashes: np.ndarray  # by word number
+    """A chunk's texts as word numbers: ``word`` holds each text's words and its end (number 0).
 
-    @property
-    def before(self) -> np.ndarray:
-        return np.concatenate([[0], self.word[:-1]])
+    ``hashes`` has a hash for each word number.  ``pairs`` are the distinct (word before * words + word),
+    ``triples`` the distinct (index of the pair before * words + word); ``pair`` has each token's index in
+    the one, ``triple`` in the other for the tokens ``inner``, those after a text's first word.
+    """
+
+    def __init__(self, word: np.ndarray, doc: np.ndarray, hashes: np.ndarray):
+        self.word, self.doc, self.hashes = word, doc, hashes
+        before = np.concatenate([[0], word[:-1]])
+        self.pairs, self.pair = np.unique(before * len(hashes) + word, return_inverse=True)
+        self.inner = np.flatnonzero(before)
+        self.triples, self.triple = np.unique(self.pair[self.inner - 1] * len(hashes) + word[self.inner],
+                                              return_inverse=True)
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct (word before, word) pairs, and each token's."""
-        return np.unique(self.before * len(self.hashes) + self.word, return_inverse=True)
+    def split(self, values: np.ndarray) -> list[np.ndarray]:
+        """Values of words, pairs and triples, one after the other, apart."""
+        return np.split(values, [len(self.hashes), len(self.hashes) + len(self.pairs)])
 
 
 def tokens(chunk: Chunk) -> Tokens:
@@ -60,25 +70,36 @@ def tokens(chunk: Chunk) -> Tokens:
     return Tokens(word[order], doc[order], np.concatenate([np.zeros(1, np.uint64), hashes]))
 
 
-def _keys(t: Tokens, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ascending keys of the chunk's words and pairs, and which of them (words first) each is."""
-    n = len(t.hashes)
-    first, second = t.hashes[pairs // n], t.hashes[pairs % n]
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     mixed = (first * MIX ^ first >> np.uint64(32)) + second
     mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-    keys = np.concatenate([t.hashes >> ONE << ONE, (mixed ^ mixed >> np.uint64(32)) | ONE])  # odd: a pair
+    return mixed ^ mixed >> np.uint64(32)
+
+
+def _keys(t: Tokens, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending keys of the chunk's words, pairs and triples, and which of them (in this order) each is.
+
+    Keys of words are even.  The others keep ``bits`` upper bits, so that fewer bytes travel.
+    """
+    n, low = len(t.hashes), np.uint64(64 - bits)
+    pairs = _joined(t.hashes[t.pairs // n], t.hashes[t.pairs % n])
+    triples = _joined(pairs[t.triples // n], t.hashes[t.triples % n])
+    keys = np.concatenate([t.hashes >> ONE << ONE, np.concatenate([pairs, triples]) >> low << low | ONE])
     order = np.argsort(keys, kind="stable")
     return keys[order], order
 
 
-def _ask(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
-    t = tokens(chunk)
-    pairs, which = t.pairs()
-    keys, order = _keys(t, pairs)
-    learnt = chunk.flags[t.doc]
-    counts = np.concatenate([np.bincount(t.word[learnt], minlength=len(t.hashes)),
-                             np.bincount(which[learnt], minlength=len(pairs))])
-    return keys, counts[order]
+def _ask(bits: int):
+    def ask(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+        t = tokens(chunk)
+        keys, order = _keys(t, bits)
+        learnt = chunk.flags[t.doc]
+        counts = np.concatenate([np.bincount(t.word[learnt], minlength=len(t.hashes)),
+                                 np.bincount(t.pair[learnt], minlength=len(t.pairs)),
+                                 np.bincount(t.triple[learnt[t.inner]], minlength=len(t.triples))])
+        return keys, counts[order]
+
+    return ask
 
 
 def _total(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, list[int]]:
@@ -93,50 +114,85 @@ def _total(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, list[int]]
     return np.minimum(out, 0xFFFFFFFF), [int(words.sum()), int((words > 0).sum())]
 
 
-class Trie:
-    """Words and their followers with smoothed probabilities.
+def _steps(p: np.ndarray) -> np.ndarray:
+    return np.minimum(np.rint(-np.log10(p) / STEP), 65535).astype(np.uint16)
 
-    ``count`` has each word's training count, ``pairs`` the ascending (context * words + word)
-    numbers seen in training and ``pair_count`` their counts.
-    """
 
-    def __init__(self, count: np.ndarray, pairs: np.ndarray, pair_count: np.ndarray, total: int, distinct: int,
-                 trust: float):
-        self.words = len(count)
-        single = (count + 0.5) / (total + 0.5 * (distinct + 1))
-        share = trust / (count + trust)
-        context, word = pairs // self.words, pairs % self.words
-        both = (pair_count + trust * single[word]) / (count[context] + trust)
-        self.single, self.share, self.both = (mapped(self._steps(p)) for p in (single, share, both))
-        followers = np.searchsorted(context, np.arange(self.words + 1))
-        self.pointers = EliasFano(followers, len(pairs) + 1)
-        self.followers = EliasFano(pairs, self.words * self.words)
-
-    @staticmethod
-    def _steps(p: np.ndarray) -> np.ndarray:
-        return np.minimum(np.rint(-np.log10(p) / STEP), 65535).astype(np.uint16)
-
-    def logs(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """log10 P(word | context)."""
+class Level:
+    """The followers of each context, ascending numbers (context * words + word), with their probabilities."""
+
+    def __init__(self, words: int, contexts: int, followers: np.ndarray, p: np.ndarray):
+        self.words = words
+        self.pointers = EliasFano(np.searchsorted(followers // words, np.arange(contexts + 1)), len(followers) + 1)
+        self.followers = EliasFano(followers, max(1, contexts) * words)
+        self.steps = mapped(_steps(p))
+
+    def find(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the asked followers there are, and their places in this level."""
         wanted = context * self.words + word
         at = self.followers.successor(wanted)
-        begin, end = self.pointers.get(context), self.pointers.get(context + 1)
-        inside = np.flatnonzero((at >= begin) & (at < end))
+        inside = np.flatnonzero((at >= self.pointers.get(context)) & (at < self.pointers.get(context + 1)))
         hit = inside[self.followers.get(at[inside]) == wanted[inside]]
-        steps = self.share[context].astype(np.int64) + self.single[word]
-        steps[hit] = self.both[at[hit]]
-        return -STEP * steps
+        return hit, at[hit]
+
+
+class Trie:
+    """Words, their followers and the followers of pairs, with smoothed probabilities.
+
+    ``counts`` are the training counts of the words, pairs and triples of ``t``; what training lacks
+    stays out of the trie.
+    """
+
+    def __init__(self, t: Tokens, counts: list[np.ndarray], total: int, distinct: int, trust: tuple[float, float]):
+        n = self.words = len(t.hashes)
+        count, pair_count, triple_count = counts
+        single = (count + 0.5) / (total + 0.5 * (distinct + 1))
+        # Sequences with colliding keys have their counts together: none exceeds its context's.
+        pair_count = np.minimum(pair_count, count[t.pairs // n])
+        seen = np.flatnonzero(pair_count)
+        pairs, times = t.pairs[seen], pair_count[seen]
+        both = (times + trust[0] * single[pairs % n]) / (count[pairs // n] + trust[0])
+        node = np.cumsum(pair_count > 0) - 1
+        context, last = t.triples // n, t.triples % n
+        inner = np.searchsorted(pairs, t.pairs[context] % n * n + last)  # the pair that ends the triple
+        inner = np.minimum(inner, max(0, len(pairs) - 1))
+        kept = np.flatnonzero((triple_count > 0) & (pair_count[context] > 0))
+        kept = kept[pairs[inner[kept]] == t.pairs[context[kept]] % n * n + last[kept]]
+        before = pair_count[context[kept]]
+        three = (np.minimum(triple_count[kept], before) + trust[1] * both[inner[kept]]) / (before + trust[1])
+        self.single = mapped(_steps(single))
+        self.shares = [mapped(_steps(w / (c + w))) for c, w in zip((count, times), trust)]
+        self.pairs = Level(n, n, pairs, both)
+        self.triples = Level(n, len(pairs), node[context[kept]] * n + last[kept], three)
+
+    def after_word(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """-log10 P(word | context) in steps."""
+        steps = self.shares[0][context].astype(np.int64) + self.single[word]
+        hit, at = self.pairs.find(context, word)
+        steps[hit] = self.pairs.steps[at]
+        return steps
+
+    def after_pair(self, first: np.ndarray, second: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """-log10 P(word | first, second) in steps."""
+        steps = self.after_word(second, word)
+        known, node = self.pairs.find(first, second)
+        steps[known] += self.shares[1][node]
+        hit, at = self.triples.find(node, word[known])
+        steps[known[hit]] = self.triples.steps[at]
+        return steps
 
 
 def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text",
-          trust: float = TRUST) -> DataFrame:
+          trust: tuple[float, float] = TRUST) -> DataFrame:
     """Scores of every document by a model of those for which ``learn`` holds.
 
     Columns: ``id_col`` (long), ``learnt``, ``n_tokens``, ``n_known``, ``train_tokens``,
     ``base_score`` (single words only) and ``score``, both log10 probabilities of the text.
     """
     packed = packed_chunks(docs, id_col, text_col, F.coalesce(learn, F.lit(False)))
-    found = look_up(packed, _ask, _total, bucket_count(packed))
+    size = packed.agg(F.sum("n_bytes")).first()[0] or 0
+    bits = min(63, SPARE_BITS + size.bit_length())
+    found = look_up(packed, _ask(bits), _total, 2 * bucket_count(packed))
     total, distinct = found.agg(F.sum(F.get("summary", F.lit(0))), F.sum(F.get("summary", F.lit(1)))).first()
     total, distinct = total or 0, distinct or 0
 
@@ -144,20 +200,20 @@ def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
         for row in single_rows(batches):
             chunk = Chunk(row)
             t = tokens(chunk)
-            pairs, which = t.pairs()
-            counts = np.empty(len(t.hashes) + len(pairs), np.int64)
-            counts[_keys(t, pairs)[1]] = answered(row)
-            count, pair_count = counts[:len(t.hashes)], counts[len(t.hashes):]
-            seen = pair_count > 0
-            trie = Trie(count, pairs[seen], pair_count[seen], total, distinct, trust)
-            logs = trie.logs(pairs // trie.words, pairs % trie.words)
+            counts = np.empty(len(t.hashes) + len(t.pairs) + len(t.triples), np.int64)
+            counts[_keys(t, bits)[1]] = answered(row)
+            count, *longer = t.split(counts)
+            trie, words = Trie(t, [count, *longer], total, distinct, trust), len(t.hashes)
+            steps = trie.after_word(t.pairs // words, t.pairs % words)[t.pair]
+            context = t.pairs[t.triples // words]
+            steps[t.inner] = trie.after_pair(context // words, context % words, t.triples % words)[t.triple]
             base = np.log10((count + 0.5) / (total + 0.5 * (distinct + 1)))
             n = len(chunk.ids)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(chunk.ids), pa.array(chunk.flags), pa.array(np.bincount(t.doc, minlength=n)),
+                [chunk.result_ids(), pa.array(chunk.flags), pa.array(np.bincount(t.doc, minlength=n)),
                  pa.array(np.bincount(t.doc, count[t.word] > 0, n).astype(np.int64)),
                  pa.array(np.full(n, total, np.int64)), pa.array(np.bincount(t.doc, base[t.word], n)),
-                 pa.array(np.bincount(t.doc, logs[which], n))],
+                 pa.array(np.bincount(t.doc, -STEP * steps, n))],
                 ["id", "learnt", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return (with_answers(packed, found).mapInArrow(

@@ -15,7 +15,8 @@ smaller id; matches never cross documents and are judged on the texts as they ca
 A text that many documents share costs one stretch per chunk, whatever their number.
 
 Edge cases: null and empty texts have nothing to remove; texts shorter than ``LENGTH`` stay;
-rows with equal ids count as one document; an empty table gives an empty result.
+rows with equal ids count as one document, and so do all rows without an id, which comes last; an
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -229,7 +230,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept.append(b"".join(chunk.data[x:y] for x, y in gaps))
             spans.append([{"first": x - a, "end": y - a} for x, y in zip(begin[i:j].tolist(), end[i:j].tolist())])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(chunk.ids), pa.array(chunk.ends - chunk.starts), pa.array(kept, pa.binary()),
+            [chunk.result_ids(), pa.array(chunk.ends - chunk.starts), pa.array(kept, pa.binary()),
              pa.array(spans, pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())])))],
             ["id", "n_bytes", "kept", "removed"])
 

@@ -35,19 +35,29 @@ def test_scores_match_direct_counts(spark):
     train = [w for i, w in enumerate(split) if i % 4 != 1]
     single = Counter(x for w in train for x in w)
     pairs = Counter(p for w in train for p in zip([None, *w], w))
+    triples = Counter(p for w in train for p in zip([None, *w], w, w[1:]))
     total, distinct = sum(single.values()), len(single)
+    one, two = ngrams.TRUST
     alone = lambda w: (single[w] + 0.5) / (total + 0.5 * (distinct + 1))
-    after = lambda v, w: (pairs[v, w] + ngrams.TRUST * alone(w)) / (single[v] + ngrams.TRUST)
+    after = lambda v, w: (pairs[v, w] + one * alone(w)) / (single[v] + one)
+    after_pair = lambda u, v, w: (triples[u, v, w] + two * after(v, w)) / (pairs[u, v] + two)
     for i, w in enumerate(split):
         r = rows[i]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(w), sum(single[x] > 0 for x in w), total)
         assert r.learnt == (i % 4 != 1)
         assert r.base_score == pytest.approx(sum(math.log10(alone(x)) for x in w))
-        assert r.score == pytest.approx(sum(math.log10(after(v, x)) for v, x in zip([None, *w], w)),
-                                        abs=1.1e-3 * len(w))
+        want = math.log10(after(None, w[0])) + sum(math.log10(after_pair(*x)) for x in zip([None, *w], w, w[1:]))
+        assert r.score == pytest.approx(want, abs=1.6e-3 * len(w))
 
 
 def test_nothing_to_learn_and_empty_table(spark):
     rows = ngrams.score(documents(spark, ["a b", None]), F.lit(False)).collect()
     assert [r.base_score for r in rows] == [0.0, 0.0]
     assert ngrams.score(documents(spark, []), F.lit(True)).count() == 0
+
+
+def test_rows_without_an_id(spark):
+    docs = documents(spark, ["a b", "a b", "c"]).withColumn("doc_id", F.when(F.col("text") != "a b", F.col("doc_id")))
+    rows = ngrams.score(docs, F.col("doc_id").isNotNull()).collect()
+    assert sorted((r.doc_id is None, r.learnt, r.n_tokens, r.train_tokens) for r in rows) == [
+        (False, True, 2, 2), (True, False, 3, 2), (True, False, 3, 2)]

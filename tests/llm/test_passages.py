@@ -44,3 +44,11 @@ def test_equal_ids_are_one_document_and_empty_table(spark):
     docs = documents(spark, [text]).union(documents(spark, [text]))
     assert [len(r.removed) for r in remove_repeats(docs).collect()] == [0, 0]
     assert remove_repeats(documents(spark, [])).count() == 0
+
+
+def test_rows_without_an_id_come_last(spark):
+    text = "the same words in a document with an id and in two rows that have none, where they go"
+    docs = documents(spark, [text], first_id=9).union(documents(spark, [text, text + "!"]).selectExpr(
+        "CAST(NULL AS LONG)", "text", "lang", "source", "n_chars"))
+    rows = [(r.doc_id, bytes(r.kept)) for r in remove_repeats(docs).collect()]
+    assert sorted(rows, key=str) == [(9, text.encode()), (None, b"!"), (None, b"")]
