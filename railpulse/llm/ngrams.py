@@ -45,7 +45,8 @@ class Tokens:
 
     ``hashes`` has a hash for each word number.  ``pairs`` are the distinct (word before * words + word),
     ``triples`` the distinct (index of the pair before * words + word); ``pair`` has each token's index in
-    the one, ``triple`` in the other for the tokens ``inner``, those after a text's first word.
+    the one, ``triple`` in the other for the tokens ``inner``, those after a text's first word.  ``ending``
+    has for each triple the index of its last two words in ``pairs``.
     """
 
     def __init__(self, word: np.ndarray, doc: np.ndarray, hashes: np.ndarray):
@@ -55,6 +56,8 @@ class Tokens:
         self.inner = np.flatnonzero(before)
         self.triples, self.triple = np.unique(self.pair[self.inner - 1] * len(hashes) + word[self.inner],
                                               return_inverse=True)
+        self.ending = np.empty(len(self.triples), np.int64)
+        self.ending[self.triple] = self.pair[self.inner]
 
     def split(self, values: np.ndarray) -> list[np.ndarray]:
         """Values of words, pairs and triples, one after the other, apart."""
@@ -153,33 +156,31 @@ class Trie:
         pairs, times = t.pairs[seen], pair_count[seen]
         both = (times + trust[0] * single[pairs % n]) / (count[pairs // n] + trust[0])
         node = np.cumsum(pair_count > 0) - 1
-        context, last = t.triples // n, t.triples % n
-        inner = np.searchsorted(pairs, t.pairs[context] % n * n + last)  # the pair that ends the triple
-        inner = np.minimum(inner, max(0, len(pairs) - 1))
-        kept = np.flatnonzero((triple_count > 0) & (pair_count[context] > 0))
-        kept = kept[pairs[inner[kept]] == t.pairs[context[kept]] % n * n + last[kept]]
+        context = t.triples // n
+        kept = np.flatnonzero((triple_count > 0) & (pair_count[context] > 0) & (pair_count[t.ending] > 0))
         before = pair_count[context[kept]]
-        three = (np.minimum(triple_count[kept], before) + trust[1] * both[inner[kept]]) / (before + trust[1])
+        three = (np.minimum(triple_count[kept], before) + trust[1] * both[node[t.ending[kept]]]) / (before + trust[1])
         self.single = mapped(_steps(single))
         self.shares = [mapped(_steps(w / (c + w))) for c, w in zip((count, times), trust)]
         self.pairs = Level(n, n, pairs, both)
-        self.triples = Level(n, len(pairs), node[context[kept]] * n + last[kept], three)
-
-    def after_word(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """-log10 P(word | context) in steps."""
-        steps = self.shares[0][context].astype(np.int64) + self.single[word]
-        hit, at = self.pairs.find(context, word)
-        steps[hit] = self.pairs.steps[at]
-        return steps
-
-    def after_pair(self, first: np.ndarray, second: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """-log10 P(word | first, second) in steps."""
-        steps = self.after_word(second, word)
-        known, node = self.pairs.find(first, second)
-        steps[known] += self.shares[1][node]
-        hit, at = self.triples.find(node, word[known])
-        steps[known[hit]] = self.triples.steps[at]
-        return steps
+        self.triples = Level(n, len(pairs), node[context[kept]] * n + t.triples[kept] % n, three)
+
+    def steps(self, t: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """-log10 P(last word | those before it) of the pairs and triples of ``t``, in steps."""
+        context, word = t.pairs // self.words, t.pairs % self.words
+        pairs = self.shares[0][context].astype(np.int64) + self.single[word]
+        known, node = self.pairs.find(context, word)
+        pairs[known] = self.pairs.steps[node]
+        place = np.full(len(pairs), -1)
+        place[known] = node
+        triples = pairs[t.ending]
+        context = place[t.triples // self.words]
+        known = np.flatnonzero(context >= 0)
+        context = context[known]
+        triples[known] += self.shares[1][context]
+        hit, at = self.triples.find(context, t.triples[known] % self.words)
+        triples[known[hit]] = self.triples.steps[at]
+        return pairs, triples
 
 
 def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -203,10 +204,9 @@ def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
             counts = np.empty(len(t.hashes) + len(t.pairs) + len(t.triples), np.int64)
             counts[_keys(t, bits)[1]] = answered(row)
             count, *longer = t.split(counts)
-            trie, words = Trie(t, [count, *longer], total, distinct, trust), len(t.hashes)
-            steps = trie.after_word(t.pairs // words, t.pairs % words)[t.pair]
-            context = t.pairs[t.triples // words]
-            steps[t.inner] = trie.after_pair(context // words, context % words, t.triples % words)[t.triple]
+            pairs, triples = Trie(t, [count, *longer], total, distinct, trust).steps(t)
+            steps = pairs[t.pair]
+            steps[t.inner] = triples[t.triple]
             base = np.log10((count + 0.5) / (total + 0.5 * (distinct + 1)))
             n = len(chunk.ids)
             yield pa.RecordBatch.from_arrays(
