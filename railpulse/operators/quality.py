@@ -12,7 +12,7 @@ from railpulse.functions.text import fold_text, is_coordinate
 from railpulse.functions.times import utc_day
 from railpulse.operators.explode import explode_stops
 from railpulse.operators.scan import prefix_aggregate
-from railpulse.operators.versions import current_disruptions
+from railpulse.operators.versions import current_disruptions, keep_newer_versions, mark_versions
 
 
 def stop_identity_conflicts(versions: DataFrame) -> DataFrame:
@@ -76,12 +76,16 @@ def cause_text_variants(versions: DataFrame) -> DataFrame:
             .filter(F.col("variants") >= 2))
 
 
-def current_disruptions_by_status(versions: DataFrame) -> DataFrame:
-    """Current disruptions per (status, severity name) with their stop entries."""
-    cur = current_disruptions(versions.select("seq", "id", "status", "name", "stops"))
+def current_disruptions_by_status(log: DataFrame) -> DataFrame:
+    """Current disruptions of a raw log per (status, severity name) with their stop entries.
+
+    Stops are counted before the version filter, so its shuffle carries numbers and not lists.
+    """
+    counted = log.select("seq", "id", "updated_at", "status", "name", F.size("stops").alias("stop_entries"))
+    cur = current_disruptions(keep_newer_versions(counted))
     return (cur.groupBy("status", "name")
             .agg(F.count(F.lit(1)).alias("disruptions"),
-                 F.sum(F.size("stops")).cast("long").alias("stop_entries")))
+                 F.sum("stop_entries").alias("stop_entries")))
 
 
 def top_stops(stop_stats: DataFrame, k: int = 20) -> DataFrame:
@@ -135,18 +139,19 @@ def on_time_versions(versions: DataFrame, rows_per_block: int | None = None,
     return scanned.filter(~late).drop("_seen_ts")
 
 
-def stage_row_counts(log: DataFrame, marked: DataFrame) -> DataFrame:
-    """Rows passing each stage: log, non-null id, accepted, stop entries, delays, reports.
+def stage_row_counts(log: DataFrame) -> DataFrame:
+    """Rows of a raw log passing each stage: log, non-null id, accepted, stop entries, delays, reports.
 
-    ``marked`` is the output of ``mark_versions`` over ``log``.
+    Stops and delays are counted before the version filter, so its shuffle carries numbers and not lists.
     """
     passed = F.col("passed")
     delays = F.filter(F.transform("stops", lambda s: D.stop_delay(s["times"], "clock")), lambda d: d.isNotNull())
-    keyed = marked.agg(
+    counted = log.select("seq", "id", "updated_at", F.size("stops").alias("_stops"), F.size(delays).alias("_delays"))
+    keyed = mark_versions(counted).agg(
         F.count(F.lit(1)).alias("non_null_id"),
         F.count_if(passed).alias("accepted_versions"),
-        F.sum(F.when(passed, F.size("stops"))).cast("long").alias("stop_entries"),
-        F.sum(F.when(passed, F.size(delays))).cast("long").alias("delay_rows"),
+        F.sum(F.when(passed, F.col("_stops"))).alias("stop_entries"),
+        F.sum(F.when(passed, F.col("_delays"))).alias("delay_rows"),
         F.count_if(passed).alias("report_rows"))
     stages = ["non_null_id", "accepted_versions", "stop_entries", "delay_rows", "report_rows"]
     long_keyed = keyed.select(F.explode(F.array(*[

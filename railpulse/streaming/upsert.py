@@ -1,11 +1,10 @@
 """Current statistic tables maintained by merging micro-batch deltas by key.
 
 Each micro-batch is reduced to a delta per key (count, latest values and their
-order).  The stored table after batch ``b`` is written as version ``b``: the union of
-version ``b-1`` and the delta, re-aggregated by key.  Replaying batch ``b`` rebuilds
-the same version from the same inputs, so a replay is a no-op.  Counts add up;
-latest values keep the row with the greater (seq, stop_pos).  ``changed`` marks the keys that a
-batch touched, which are its updates.
+order), merged with the stored rows of those keys and stored as the batch's changes
+(``kept_table``); rows of other keys are not written again.  Replaying a batch rebuilds
+the same rows from the same inputs, so a replay is a no-op.  Counts add up; latest
+values keep the row with the greater (seq, stop_pos).
 """
 
 from __future__ import annotations
@@ -15,10 +14,9 @@ from pyspark.sql import functions as F
 
 from railpulse.functions.times import processing_time_text
 from railpulse.operators.stats import STATS, StatSpec, grain_rows
-from railpulse.streaming.sinks import latest_version_before, version_folder
+from railpulse.streaming.kept_table import VERSION, changes_of, store_changes, table_before
 
 COUNT = "number_disruption"
-CHANGED = "changed"
 
 
 def delta(rows: DataFrame, spec: StatSpec) -> DataFrame:
@@ -36,16 +34,19 @@ def delta(rows: DataFrame, spec: StatSpec) -> DataFrame:
     return rows.groupBy(*group).agg(*aggs)
 
 
+def table_keys(spec: StatSpec) -> list[str]:
+    return (["_window"] if spec.daily else []) + [out for out, _ in spec.keys]
+
+
 def merge(previous: DataFrame | None, batch_delta: DataFrame, spec: StatSpec) -> DataFrame:
-    """Union of the stored table and a delta, re-aggregated by key."""
-    keys = (["_window"] if spec.daily else []) + [out for out, _ in spec.keys]
-    both = batch_delta.withColumn(CHANGED, F.lit(True))
-    if previous is not None:
-        both = previous.withColumn(CHANGED, F.lit(False)).unionByName(both)
-    aggs = [F.sum(COUNT).alias(COUNT), F.max("_order").alias("_order"), F.max(CHANGED).alias(CHANGED)]
+    """Union of stored rows and a delta, re-aggregated by key."""
+    if previous is None:
+        return batch_delta
+    both = previous.drop(VERSION).unionByName(batch_delta)
+    aggs = [F.sum(COUNT).alias(COUNT), F.max("_order").alias("_order")]
     if spec.latest:
         aggs.append(F.max_by("_latest", "_order").alias("_latest"))
-    return both.groupBy(*keys).agg(*aggs)
+    return both.groupBy(*table_keys(spec)).agg(*aggs)
 
 
 def deltas(versions_batch: DataFrame, names: list[str]) -> tuple[dict[str, DataFrame], list[DataFrame]]:
@@ -96,30 +97,26 @@ def upsert_batch(spark: SparkSession, versions_batch: DataFrame, batch_id: int,
     batch_deltas, held = deltas(versions_batch, names)
     try:
         for name in names:
-            spec = STATS[name]
-            table = f"{folder}/{name}"
-            prev_path = latest_version_before(spark, table, batch_id)
-            previous = spark.read.parquet(prev_path) if prev_path else None
-            merged = merge(previous, batch_deltas[name], spec)
-            merged.write.mode("overwrite").parquet(f"{table}/{version_folder(batch_id)}")
+            spec, table = STATS[name], f"{folder}/{name}"
+            previous = table_before(spark, table, table_keys(spec), batch_id, touched=batch_deltas[name])
+            store_changes(spark, table, table_keys(spec), batch_id, merge(previous, batch_deltas[name], spec))
     finally:
         for agg in held:
             agg.unpersist()
 
 
 def current_table(spark: SparkSession, folder: str, name: str, updated: Column | None = None) -> DataFrame:
-    """The newest stored version of statistic ``name`` in its published columns."""
+    """Statistic ``name`` as last stored, in its published columns."""
     from railpulse.operators.stats import finish
 
-    path = latest_version_before(spark, f"{folder}/{name}")
-    if path is None:
+    stored = table_before(spark, f"{folder}/{name}", table_keys(STATS[name]))
+    if stored is None:
         raise FileNotFoundError(f"no stored version of {name} under {folder}")
-    return finish(spark.read.parquet(path), STATS[name], updated if updated is not None else processing_time_text())
+    return finish(stored, STATS[name], updated if updated is not None else processing_time_text())
 
 
 def batch_updates(spark: SparkSession, folder: str, name: str, batch_id: int) -> DataFrame:
     """The rows of statistic ``name`` that batch ``batch_id`` changed, with their new values."""
     from railpulse.operators.stats import finish
 
-    stored = spark.read.parquet(f"{folder}/{name}/{version_folder(batch_id)}")
-    return finish(stored.filter(CHANGED), STATS[name], processing_time_text())
+    return finish(changes_of(spark, f"{folder}/{name}", batch_id), STATS[name], processing_time_text())

@@ -153,3 +153,33 @@ def test_upsert_of_all_ten_statistics(spark, sf_small):
     upsert_batch(spark, accepted.filter(~cut), 1, root, names)
     for name in names:
         assert same(current_table(spark, root, name, F.lit("t")), statistic(accepted, name, F.lit("t"))), name
+
+
+def test_kept_table_writes_only_changed_keys_and_survives_snapshots(spark):
+    from railpulse.streaming import kept_table as K
+    root, schema = scratch_path(spark, "test_kept"), "key string, value int"
+    for batch in range(K.SNAPSHOT_EVERY + 2):
+        rows = spark.createDataFrame([(None, batch), (f"k{batch}", batch)], schema)
+        K.store_changes(spark, root, ["key"], batch, rows)
+        assert K.changes_of(spark, root, batch).count() == 2
+    last = K.SNAPSHOT_EVERY + 1
+    table = lambda **given: {r.key: r.value for r in K.table_before(spark, root, ["key"], **given).collect()}
+    assert table() == {None: last} | {f"k{b}": b for b in range(last + 1)}
+    assert table(batch_id=last) == {None: last - 1} | {f"k{b}": b for b in range(last)}
+    assert table(touched=spark.createDataFrame([(None,), ("k3",), ("new",)], "key string")) == {None: last, "k3": 3}
+    assert K.table_before(spark, root, ["key"], 0) is None
+    assert K.complete_versions(spark, f"{root}/{K.SNAPSHOTS}") == [K.SNAPSHOT_EVERY - 1]
+
+
+def test_slices_of_several_files_are_read_whole(spark, sf_small):
+    from railpulse.streaming.state_table import start_unique_log_tables
+    log = disruption_log(spark, sf_small)
+    root = scratch_path(spark, "test_slices")
+    replay_into_folder(log, f"{root}/raw", 3, files=4)
+    assert len(spark.read.parquet(f"{root}/raw").inputFiles()) == 12
+    J.run_to_end(start_unique_log_tables(spark, f"{root}/raw", f"{root}/unique", f"{root}/state", f"{root}/cp",
+                                         files_per_trigger=4))
+    unique = spark.read.parquet(f"{root}/unique")
+    assert same(unique.drop("batch_id"), keep_newer_versions(log))
+    spans = unique.groupBy("batch_id").agg(F.min("seq").alias("a"), F.max("seq").alias("b")).orderBy("batch_id").collect()
+    assert len(spans) == 3 and all(x.b < y.a for x, y in zip(spans, spans[1:]))
