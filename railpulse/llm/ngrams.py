@@ -50,14 +50,16 @@ class Tokens:
     """
 
     def __init__(self, word: np.ndarray, doc: np.ndarray, hashes: np.ndarray):
-        self.word, self.doc, self.hashes = word, doc, hashes
         before = np.concatenate([[0], word[:-1]])
-        self.pairs, self.pair = np.unique(before * len(hashes) + word, return_inverse=True)
-        self.inner = np.flatnonzero(before)
-        self.triples, self.triple = np.unique(self.pair[self.inner - 1] * len(hashes) + word[self.inner],
-                                              return_inverse=True)
-        self.ending = np.empty(len(self.triples), np.int64)
-        self.ending[self.triple] = self.pair[self.inner]
+        self.pairs, pair = np.unique(before * len(hashes) + word, return_inverse=True)
+        inner = np.flatnonzero(before)
+        self.triples, triple = np.unique(pair[inner - 1] * len(hashes) + word[inner], return_inverse=True)
+        ending = np.empty(len(self.triples), np.int64)
+        ending[triple] = pair[inner]
+        self.hashes = hashes
+        # A chunk has far fewer than 2 ** 31 tokens: half the width does for places in its arrays.
+        self.word, self.doc, self.pair, self.inner, self.triple, self.ending = (
+            a.astype(np.int32) for a in (word, doc, pair, inner, triple, ending))
 
     def split(self, values: np.ndarray) -> list[np.ndarray]:
         """Values of words, pairs and triples, one after the other, apart."""
@@ -67,6 +69,8 @@ class Tokens:
 def tokens(chunk: Chunk) -> Tokens:
     doc, codes, distinct = coded_words(pa.array(chunk.texts(), pa.binary()).cast(pa.string()))
     hashes = np.fromiter((xxhash.xxh64_intdigest(w.encode()) for w in distinct), np.uint64, len(distinct))
+    del distinct
+    pa.default_memory_pool().release_unused()
     ends = np.arange(len(chunk.ids))
     doc, word = np.concatenate([doc, ends]), np.concatenate([codes + 1, np.zeros(len(ends), np.int64)])
     order = np.argsort(doc, kind="stable")
