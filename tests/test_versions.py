@@ -65,3 +65,10 @@ def test_blocked_ids_report(spark):
     rows = {r.id: (r.first_seq, r.first_updated_at, r.blocked_rows)
             for r in V.blocked_disruption_ids(_log(spark)).collect()}
     assert rows == {"B": (8, "bad", 2), "C": (12, None, 1)}
+
+
+def test_blocks_of_a_large_log_stay_small(spark, monkeypatch):
+    from railpulse.operators import scan
+    log = _log(spark)
+    monkeypatch.setattr(scan, "input_bytes", lambda df: 2 ** 30)
+    assert scan.block_count(log, None) >= 64
