@@ -183,3 +183,20 @@ def test_slices_of_several_files_are_read_whole(spark, sf_small):
     assert same(unique.drop("batch_id"), keep_newer_versions(log))
     spans = unique.groupBy("batch_id").agg(F.min("seq").alias("a"), F.max("seq").alias("b")).orderBy("batch_id").collect()
     assert len(spans) == 3 and all(x.b < y.a for x, y in zip(spans, spans[1:]))
+
+
+def test_unique_log_stream_writes_as_many_files_as_a_trigger_reads(spark, sf_small):
+    from railpulse.streaming.files import move_parts
+    log = disruption_log(spark, sf_small)
+    root = scratch_path(spark, "test_unique_files")
+    replay_into_folder(log, f"{root}/raw", 2)
+    J.run_to_end(J.start_unique_log(spark, f"{root}/raw", f"{root}/unique", f"{root}/cp", counts_folder=f"{root}/counts"))
+    unique = spark.read.parquet(f"{root}/unique")
+    assert len(unique.inputFiles()) == 2
+    counts = {}
+    for row in spark.read.parquet(f"{root}/counts").collect():
+        counts[row.stage] = counts.get(row.stage, 0) + row["rows"]
+    assert counts == {"raw_rows": log.count(), "accepted_versions": unique.count()}
+    # A replayed batch finds nothing left to move.
+    move_parts(spark, f"{root}/cp/accepted/batch_id=000000000001", f"{root}/unique", "000000000001-")
+    assert len(spark.read.parquet(f"{root}/unique").inputFiles()) == 2
