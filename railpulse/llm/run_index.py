@@ -13,6 +13,8 @@ from __future__ import annotations
 import numpy as np
 
 FIRST_DEPTH = 7  # characters, 9 bits each, that one number can hold
+# What a number must reach so that its last 1, 2, ... characters are not all zero.
+LAST_CHARACTERS = np.array([1 << 9 * i for i in range(FIRST_DEPTH)], np.int64)
 
 
 class RunIndex:
@@ -54,6 +56,7 @@ class RunIndex:
         padded = np.concatenate([self.text, np.zeros(FIRST_DEPTH, np.int64)])
         for i in range(FIRST_DEPTH):
             key = key << 9 | np.where(self.left > i, padded[i:i + n], 0)
+        self.opening = key  # the first characters from each place on
         order = np.argsort(key)
         depth, place = FIRST_DEPTH, np.arange(n)
         while True:
@@ -63,7 +66,8 @@ class RunIndex:
             self.ranks = {d: r for d, r in self.ranks.items() if d == 4 * FIRST_DEPTH} | {depth: rank}
             if depth >= longest:
                 return self._by(rank, place)
-            key = rank * (n + 1) + self.rank_at(rank, place, depth)
+            ahead = np.concatenate([rank[depth:], np.zeros(min(depth, n), np.int64)])
+            key = rank * (n + 1) + ahead * (self.left > depth)
             order = self._by(key, place)
             depth *= 2
 
@@ -91,14 +95,14 @@ class RunIndex:
 
     def _common(self, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
         """Common characters of the suffixes at ``a`` and ``b``, ``most`` at most."""
-        out = np.zeros(len(a), np.int64)
-        most = np.minimum(most, np.minimum(self.left[a], self.left[b]))
-        live = np.flatnonzero(most > 0)
+        most = np.minimum(most, np.minimum(self.left.take(a), self.left.take(b)))
+        out, depth, live = np.zeros(len(a), np.int64), 0, np.flatnonzero(most > 0)
         while len(live):
-            live = live[self.text[a[live] + out[live]] == self.text[b[live] + out[live]]]
-            out[live] += 1
-            live = live[out[live] < most[live]]
-        return out
+            differ = self.opening.take(a.take(live) + depth) ^ self.opening.take(b.take(live) + depth)
+            depth += FIRST_DEPTH
+            out[live] = depth - np.searchsorted(LAST_CHARACTERS, differ, side="right")
+            live = live[(differ == 0) & (most.take(live) > depth)]
+        return np.minimum(out, most)
 
     def _nearest(self, choice: np.ndarray, letter: np.ndarray, place: np.ndarray, most: np.ndarray,
                  places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,36 +114,38 @@ class RunIndex:
     def match(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Longest match and its row for every place of the queries ``data[start:end]``, in order."""
         sizes = ends - starts
-        out = np.cumsum(sizes) - sizes
         length, rows = np.zeros(int(sizes.sum()), np.int64), np.zeros(int(sizes.sum()), np.int64)
         order = np.argsort(-sizes, kind="stable")
+        # The last place of each query, the longest query first: those still searched are the first ones.
+        last, out = ends[order] - 1, np.cumsum(sizes)[order] - 1
         run, row, place, size = (np.zeros(len(sizes), np.int64) for _ in range(4))
         place += self.rows[0]
         runs = len(self.heads)
         longer = np.searchsorted(-sizes[order], -np.arange(int(sizes.max(initial=0))))
-        for t, many in enumerate(longer.tolist()):
-            live = order[:many]  # queries longer than t
-            n = len(live)
+        for t, n in enumerate(longer.tolist()):  # queries longer than t
             run, row, place, size = run[:n], row[:n], place[:n], size[:n]
-            letter = data[ends[live] - 1 - t].astype(np.int64) + 1
-            other = np.flatnonzero(self.letter[run] != letter)
+            letter = data.take(last[:n] - t).astype(np.int64) + 1
+            other = np.flatnonzero(self.letter.take(run) != letter)
             if len(other):
-                at = np.searchsorted(self.letter_keys, letter[other] * runs + run[other])
-                up, up_common = self._nearest(at - 1, letter[other], place[other], size[other], self.tail_place)
-                down, down_common = self._nearest(at, letter[other], place[other], size[other], self.head_place)
+                wanted, here, most = letter.take(other), place.take(other), size.take(other)
+                at = np.searchsorted(self.letter_keys, wanted * runs + run.take(other))
+                up, up_common = self._nearest(at - 1, wanted, here, most, self.tail_place)
+                down, down_common = self._nearest(at, wanted, here, most, self.head_place)
                 below = down_common > up_common
                 run[other] = target = np.where(below, down, up)
                 row[other] = np.where(below, self.heads[target], self.tails[target])
                 place[other] = np.where(below, self.head_place[target], self.tail_place[target])
                 size[other] = np.maximum(up_common, down_common)
-            row, run = row + self.shift[run], self.next_run[run]
-            ahead = np.flatnonzero(row > self.tails[run])
+            row, run = row + self.shift.take(run), self.next_run.take(run)
+            ahead = np.flatnonzero(row > self.tails.take(run))
             while len(ahead):  # a row deep in its run may go to a later run than the first row
                 run[ahead] += 1
                 ahead = ahead[row[ahead] > self.tails[run[ahead]]]
             place, size = place - 1, size + 1
-            lost = np.flatnonzero(size <= 0)  # the index lacks this letter: begin anew anywhere
-            run[lost], row[lost], place[lost], size[lost] = 0, 0, self.rows[0], 0
-            length[out[live] + sizes[live] - 1 - t] = size
-            rows[out[live] + sizes[live] - 1 - t] = row
+            if size.min() <= 0:  # the index lacks this letter: begin anew anywhere
+                lost = np.flatnonzero(size <= 0)
+                run[lost], row[lost], place[lost], size[lost] = 0, 0, self.rows[0], 0
+            at = out[:n] - t
+            length[at] = size
+            rows[at] = row
         return length, rows
