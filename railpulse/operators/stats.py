@@ -20,11 +20,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railpulse.functions.times import processing_time_text
 from railpulse.operators.explode import stop_entries, version_rows
+from railpulse.operators.scan import BLOCK, with_order_blocks
 
 DAY_WINDOW = "1 day"
 
@@ -236,38 +237,74 @@ def stop_stats_changelog(versions: DataFrame, rows_per_block: int | None = None,
                           "latitude", "longitude", F.col("number_disruption").cast("long"))
 
 
+# Stored input per block of the changes: a version gives some thirty of them.
+CHANGES_BYTES_PER_BLOCK = 1024 * 1024
+
+
 def all_stats_changes(versions: DataFrame, rows_per_block: int | None = None,
                       bounds_from: DataFrame | None = None) -> DataFrame:
     """The update streams of all ten statistics: a key's values after every row that changes it.
 
     Columns: ``seq``, ``stop_pos`` (null for statistics that count versions), the long form's columns
     without ``updated``, and ``key``, a digest of the statistic's key columns.  Descriptive columns are
-    the changing row's own.  One running count serves all ten kinds of key; it is a blocked prefix sum,
-    so a message or stop that most rows have is spread over many tasks.
+    the changing row's own.
+
+    Versions are dealt by blocks of arrival order and become changes only there, so no change is
+    shuffled.  What a block's keys counted before it comes from the blocks' sums and is the first row
+    of each key's running count.
     """
+    flat = versions.select("seq", "ingest_ts", "message", F.col("train.id").alias("train_id"),
+                           F.col("train.name").alias("train_name"), "stops")
+    blocked, blocks = with_order_blocks(flat, "seq", rows_per_block, bounds_from, CHANGES_BYTES_PER_BLOCK)
+    carried = "struct<statistic:string,key:binary,number_disruption:bigint>"
+    rows = blocked.withColumn("_carry", F.lit(None).cast(carried))
+    keys = ["statistic", "key"]
+    if blocks > 1:
+        sums = (_changes(rows.repartitionById(blocks, F.col(BLOCK))).groupBy(BLOCK, *keys)
+                .agg(F.sum("number_disruption").alias("_sum")))
+        before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+        carry = (sums.withColumn("number_disruption", F.sum("_sum").over(before))
+                 .filter(F.col("number_disruption").isNotNull())
+                 .select(BLOCK, F.struct(*keys, "number_disruption").alias("_carry")))
+        rows = rows.unionByName(carry, allowMissingColumns=True).repartitionById(blocks, F.col(BLOCK))
+    so_far = (Window.partitionBy(BLOCK, *keys).orderBy(F.col("_carried").desc(), "seq", "stop_pos")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (_changes(rows).withColumn("number_disruption", F.sum("number_disruption").over(so_far))
+            .filter(~F.col("_carried"))
+            .withColumn("key", F.lower(F.hex("key")))
+            .select("seq", "stop_pos", "statistic", *LONG_COLUMNS[1:-2], "key", "number_disruption"))
+
+
+def _changes(rows: DataFrame) -> DataFrame:
+    """One row per statistic that a version or one of its stops changes, each counting 1, and the carried counts."""
     from railpulse.functions.times import utc_day_start
-    from railpulse.operators.scan import prefix_aggregate
 
     day = utc_day_start("ingest_ts")
     windows = {"window_start": day, "window_end": day + F.expr("INTERVAL 1 DAY")}
 
+    def record(statistic: Column, values: dict[str, Column], key: Column, number: Column) -> Column:
+        cols = [values.get(c, F.lit(None)).cast(_LONG_TYPES.get(c, "string")).alias(c) for c in LONG_COLUMNS[1:-2]]
+        return F.struct(statistic.alias("statistic"), *cols, key.alias("key"), number.alias("number_disruption"))
+
     def entry(spec: StatSpec) -> Column:
-        source = dict(spec.keys + spec.latest)
-        key = F.to_json(F.struct(*([day] if spec.daily else []), *[F.col(src) for _, src in spec.keys]),
+        key = F.to_json(F.struct(*([day] if spec.daily else []), *[src for _, src in spec.keys]),
                         {"ignoreNullFields": "false"})
-        cols = [F.lit(spec.name).alias("statistic")]
-        for c in LONG_COLUMNS[1:-2]:
-            value = windows[c] if spec.daily and c in windows else F.col(source[c]) if c in source else F.lit(None)
-            cols.append(value.cast(_LONG_TYPES.get(c, "string")).alias(c))
-        return F.struct(*cols, F.md5(key).alias("key"))
-
-    parts = []
-    for grain in ("stop", "version"):
-        rows = grain_rows(versions, grain)
-        pos = F.col("stop_pos") if grain == "stop" else F.lit(None).cast("int")
-        entries = F.array(*[entry(s) for s in STATS.values() if s.grain == grain])
-        parts.append(rows.select("seq", pos.alias("stop_pos"), F.inline(entries)))
+        values = {out: F.col(src) for out, src in spec.keys + spec.latest} | (windows if spec.daily else {})
+        return record(F.lit(spec.name), values, F.unhex(F.md5(key)), F.lit(1).cast("long"))
+
+    # The version itself comes first, then its stops.
+    itself = F.array(F.lit(None).cast(rows.schema["stops"].dataType.elementType))
+    stops = F.coalesce("stops", F.array().cast(rows.schema["stops"].dataType))
+    items = (rows.select("seq", BLOCK, "ingest_ts", "message", "train_id", "train_name", "_carry",
+                         F.posexplode(F.concat(itself, stops)).alias("_item", "_stop"))
+             .select("*", F.col("_stop.id").alias("stop_id"), F.col("_stop.name").alias("stop_name"),
+                     F.col("_stop.latitude").alias("latitude"), F.col("_stop.longitude").alias("longitude")))
+    of_grain = {g: F.array(*[entry(s) for s in STATS.values() if s.grain == g]) for g in ("stop", "version")}
+    carried = F.col("_carry").isNotNull()
+    entries = (F.when(carried, F.array(record(F.col("_carry.statistic"), {}, F.col("_carry.key"), F.col("_carry.number_disruption"))))
+               .when(F.col("_item") == 0, of_grain["version"]).otherwise(of_grain["stop"]))
     worded = [s.name for s in STATS.values() if s.require_message]
-    changes = parts[0].unionByName(parts[1]).filter(F.col("text").isNotNull() | ~F.col("statistic").isin(worded))
-    return prefix_aggregate(changes, ["statistic", "key"], ["seq", "stop_pos"], F.lit(1).cast("long"), "sum",
-                            "number_disruption", inclusive=True, rows_per_block=rows_per_block, bounds_from=bounds_from)
+    placed = items.select("seq", F.when(F.col("_item") > 0, F.col("_item") - 1).alias("stop_pos"), BLOCK,
+                          carried.alias("_carried"), entries.alias("_entries"))
+    return (placed.select("seq", "stop_pos", BLOCK, "_carried", F.inline("_entries"))
+            .filter(F.col("_carried") | F.col("text").isNotNull() | ~F.col("statistic").isin(worded)))

@@ -82,3 +82,10 @@ def test_last_change_of_each_key_is_the_statistic(spark, sf_small):
                 .agg(F.max_by(F.struct(*columns), F.struct("seq", "stop_pos")).alias("v")).select("v.*"))
         want = statistic(accepted, name).select(*columns)
         assert last.exceptAll(want).count() == 0 and last.count() == want.count() > 0, name
+
+
+def test_changes_are_made_after_the_shuffle(spark, sf_small):
+    """Versions are dealt to tasks, not the thirty changes that each of them gives."""
+    changes = all_stats_changes(disruption_log(spark, sf_small), rows_per_block=100)
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Exchange" not in plan.split("Generate inline")[0]
