@@ -72,3 +72,12 @@ def test_blocks_of_a_large_log_stay_small(spark, monkeypatch):
     log = _log(spark)
     monkeypatch.setattr(scan, "input_bytes", lambda df: 2 ** 30)
     assert scan.block_count(log, None) >= 64
+
+
+def test_whole_rows_in_given_partitions_are_shuffled_once_and_keep_repeats(spark):
+    log = spark.createDataFrame([(1, "A", "x"), (1, "A", "x"), (2, "A", "y"), (2, "B", "z")], "seq long, id string, message string")
+    passed = log.filter("message <> 'y'").select("seq", "id")
+    found = V.whole_rows(log, passed, 3)
+    assert found.rdd.getNumPartitions() == 3
+    assert sorted(r.message for r in found.collect()) == ["x", "x", "z"]
+    assert sorted(found.collect()) == sorted(V.whole_rows(log, passed).collect())
