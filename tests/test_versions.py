@@ -81,3 +81,9 @@ def test_whole_rows_in_given_partitions_are_shuffled_once_and_keep_repeats(spark
     assert found.rdd.getNumPartitions() == 3
     assert sorted(r.message for r in found.collect()) == ["x", "x", "z"]
     assert sorted(found.collect()) == sorted(V.whole_rows(log, passed).collect())
+
+
+def test_stop_entries_keep_both_train_fields_through_the_filter(spark, tmp_path):
+    from railpulse.plans.statistics import explode_stop_trains
+    log_frame(spark, [version(1, "A", "20240304T000000")]).write.parquet(f"{tmp_path}/disruption_log.parquet")
+    assert {(r.train_id is not None, r.train_name is not None) for r in explode_stop_trains(spark, str(tmp_path)).collect()} == {(True, True)}
