@@ -200,3 +200,13 @@ def test_unique_log_stream_writes_as_many_files_as_a_trigger_reads(spark, sf_sma
     # A replayed batch finds nothing left to move.
     move_parts(spark, f"{root}/cp/accepted/batch_id=000000000001", f"{root}/unique", "000000000001-")
     assert len(spark.read.parquet(f"{root}/unique").inputFiles()) == 2
+
+
+def test_a_stream_decides_on_few_columns_and_reads_whole_rows_from_odd_file_names(spark, sf_small):
+    from railpulse.streaming.state_table import FILE, deciding_columns, start_unique_log_tables
+    log = disruption_log(spark, sf_small)
+    root = scratch_path(spark, "test_deciding")
+    replay_into_folder(log, f"{root}/raw log", 2)
+    assert deciding_columns(J.read_log_stream(spark, f"{root}/raw log")).columns == ["seq", "id", "updated_at", FILE]
+    J.run_to_end(start_unique_log_tables(spark, f"{root}/raw log", f"{root}/unique", f"{root}/state", f"{root}/cp"))
+    assert same(spark.read.parquet(f"{root}/unique").drop("batch_id"), keep_newer_versions(log))
