@@ -9,6 +9,7 @@ values keep the row with the greater (seq, stop_pos).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,15 +50,15 @@ def merge(previous: DataFrame | None, batch_delta: DataFrame, spec: StatSpec) ->
     return both.groupBy(*table_keys(spec)).agg(*aggs)
 
 
-def deltas(versions_batch: DataFrame, names: list[str]) -> tuple[dict[str, DataFrame], list[DataFrame]]:
-    """Deltas of several statistics from one grouping-sets aggregate per grain.
+def deltas(versions_batch: DataFrame, names: list[str]) -> dict[str, DataFrame]:
+    """Deltas of several statistics, by name, from one grouping-sets aggregate per grain.
 
-    Returns the deltas by name and the aggregates to release after use.
+    The aggregates are computed here and kept on two executors, since a merge reads a delta twice.
     """
     from railpulse.functions.times import utc_day_start
     from railpulse.operators.stats import _GRAIN_LATEST, _GRAIN_SETS
 
-    out, held = {}, []
+    out = {}
     for grain, sets in _GRAIN_SETS.items():
         wanted = {n: k for n, k in sets.items() if n in names}
         if not wanted:
@@ -75,8 +76,7 @@ def deltas(versions_batch: DataFrame, names: list[str]) -> tuple[dict[str, DataF
                .agg(F.count(F.lit(1)).alias(COUNT), F.max(order).alias("_order"),
                     F.max_by(F.struct(*_GRAIN_LATEST[grain]), order).alias("_lat"),
                     F.grouping_id(*columns).alias("_gid"))
-               .persist())
-        held.append(agg)
+               .localCheckpoint(storageLevel=StorageLevel.MEMORY_AND_DISK_2))
         for (name, keys), cols in zip(wanted.items(), sets_cols):
             spec = STATS[name]
             gid = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in cols)
@@ -88,21 +88,17 @@ def deltas(versions_batch: DataFrame, names: list[str]) -> tuple[dict[str, DataF
             if spec.latest:
                 select.append(F.struct(*[F.col(f"_lat.{src}").alias(o) for o, src in spec.latest]).alias("_latest"))
             out[name] = part.select(*select)
-    return out, held
+    return out
 
 
 def upsert_batch(spark: SparkSession, versions_batch: DataFrame, batch_id: int, folder: str,
                  names: list[str]) -> None:
     """Merge one micro-batch of accepted versions into the stored tables ``names``."""
-    batch_deltas, held = deltas(versions_batch, names)
-    try:
-        for name in names:
-            spec, table = STATS[name], f"{folder}/{name}"
-            previous = table_before(spark, table, table_keys(spec), batch_id, touched=batch_deltas[name])
-            store_changes(spark, table, table_keys(spec), batch_id, merge(previous, batch_deltas[name], spec))
-    finally:
-        for agg in held:
-            agg.unpersist()
+    batch_deltas = deltas(versions_batch, names)
+    for name in names:
+        spec, table = STATS[name], f"{folder}/{name}"
+        previous = table_before(spark, table, table_keys(spec), batch_id, touched=batch_deltas[name])
+        store_changes(spark, table, table_keys(spec), batch_id, merge(previous, batch_deltas[name], spec))
 
 
 def current_table(spark: SparkSession, folder: str, name: str, updated: Column | None = None) -> DataFrame:

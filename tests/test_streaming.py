@@ -15,6 +15,7 @@ from railpulse.streaming.replay import replay_into_folder
 from railpulse.streaming.sinks import latest_per_key
 from railpulse.streaming.upsert import current_table, upsert_batch
 from railpulse.streaming.versions import passing_mask
+from tests.builders import log_frame, version
 
 
 def same(a, b, drop=("updated",)):
@@ -70,6 +71,22 @@ def test_update_mode_changelog_ends_at_batch_values(spark, sf_small):
     assert batches == 3
 
 
+def test_upsert_computes_a_batch_once(spark):
+    # Made-up versions.
+    log = log_frame(spark, [version(i, f"D{i}") for i in range(30)])
+    root, read = scratch_path(spark, "test_upsert_once"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    upsert_batch(spark, log, 0, root, ["stop_stats"])
+    upsert_batch(spark, log.mapInArrow(counted, log.schema), 1, root, ["stop_stats"])
+    assert read.value == 30
+    assert [r.number_disruption for r in current_table(spark, root, "stop_stats").collect()] == [60]
+
+
 def test_upsert_replay_is_a_no_op(spark, sf_small):
     accepted = keep_newer_versions(disruption_log(spark, sf_small))
     root = scratch_path(spark, "test_upsert")
