@@ -87,6 +87,13 @@ def test_upsert_computes_a_batch_once(spark):
     assert [r.number_disruption for r in current_table(spark, root, "stop_stats").collect()] == [60]
 
 
+def test_statistics_read_no_stop_times(spark, sf_small):
+    root = scratch_path(spark, "test_narrow")
+    replay_into_folder(disruption_log(spark, sf_small), f"{root}/raw", 1)
+    accepted = J.accepted_stream(spark, f"{root}/raw", f"{root}/cp", True, 1)
+    assert accepted.schema["stops"].dataType.elementType.names == ["id", "name", "latitude", "longitude"]
+
+
 def test_upsert_replay_is_a_no_op(spark, sf_small):
     accepted = keep_newer_versions(disruption_log(spark, sf_small))
     root = scratch_path(spark, "test_upsert")
