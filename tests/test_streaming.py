@@ -87,9 +87,9 @@ def test_upsert_computes_a_batch_once(spark):
     assert [r.number_disruption for r in current_table(spark, root, "stop_stats").collect()] == [60]
 
 
-def test_statistics_read_no_stop_times(spark, sf_small):
+def test_statistics_read_no_stop_times(spark):
     root = scratch_path(spark, "test_narrow")
-    replay_into_folder(disruption_log(spark, sf_small), f"{root}/raw", 1)
+    replay_into_folder(log_frame(spark, [version(1, "D1")]), f"{root}/raw", 1)  # made-up version
     accepted = J.accepted_stream(spark, f"{root}/raw", f"{root}/cp", True, 1)
     assert accepted.schema["stops"].dataType.elementType.names == ["id", "name", "latitude", "longitude"]
 
